@@ -114,12 +114,14 @@ def field_or_default(c: ColumnOrName, path: str, default) -> Column:
 
 
 def json_decode(c: ColumnOrName, schema: StructType | DataType | str) -> Column:
-    """Decode UTF-8 JSON bytes or text into a struct.
+    """Decode UTF-8 JSON bytes or text holding one object into a struct.
 
-    Fields that are missing, null or of the wrong type become NULL; malformed
-    text gives NULL in every field.
+    Fields that are missing, null or of the wrong type become NULL. Text that
+    is not one complete JSON object gives NULL in every field (Spark's parser
+    alone would keep the fields read before a truncation).
     """
-    return F.from_json(_col(c).cast("string"), schema)
+    text = _col(c).cast("string")
+    return F.when(F.json_object_keys(text).isNotNull(), F.from_json(text, schema))
 
 
 def json_object_or_null(c: ColumnOrName) -> Column:

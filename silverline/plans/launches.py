@@ -61,3 +61,28 @@ def crewed_launch_success_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
 def launch_success_by_cohort(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Success rates of launches with and without crew."""
     return success_rate_by(with_crew_flag(read_launches(spark, sf_dir)), "with_crew", "success")
+
+
+# Check SQL (DuckDB, tables as views under their names).
+CREWED_SUCCESS_SQL = """
+SELECT count_if(coalesce(len(crew) > 0, false)) AS crewed_launches,
+       count_if(coalesce(len(crew) > 0, false) AND success) AS successful_launches,
+       CASE WHEN count_if(coalesce(len(crew) > 0, false)) = 0 THEN NULL
+            ELSE CAST(count_if(coalesce(len(crew) > 0, false) AND success) AS DOUBLE) * 100.0
+                 / count_if(coalesce(len(crew) > 0, false)) END AS success_rate
+FROM launches
+"""
+
+SUCCESS_BY_COHORT_SQL = """
+SELECT coalesce(len(crew) > 0, false) AS with_crew, count(*) AS launches,
+       count_if(success) AS successes,
+       CAST(count_if(success) AS DOUBLE) * 100.0 / count(*) AS success_rate
+FROM launches GROUP BY 1
+"""
+
+LAUNCH_ROWS_SQL = """
+SELECT flight_number, name,
+       CAST(try_strptime(date_utc, '%Y-%m-%dT%H:%M:%S.%gZ') AS TIMESTAMP) AS date_utc,
+       details, rocket, success, coalesce(len(crew) > 0, false) AS with_crew
+FROM launches
+"""

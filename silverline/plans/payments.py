@@ -81,3 +81,29 @@ def approx_daily_active_users(spark: SparkSession, sf_dir: str) -> DataFrame:
 def read_payment_csv(spark: SparkSession, path: str) -> DataFrame:
     """Landed transaction CSV files with a header, read with the declared types."""
     return csv_scan_typed(spark, path, PAYMENTS)
+
+
+# Check SQL (DuckDB, tables as views under their names).
+USD_CONVERSION_SQL = """
+SELECT transaction_id, user_id, amount, currency, txn_date,
+       CAST(round(amount * CASE currency WHEN 'USD' THEN 1.0 WHEN 'EUR' THEN 1.1 WHEN 'GBP' THEN 1.3
+                                         WHEN 'UAH' THEN 0.027 WHEN 'JPY' THEN 0.007 END, 2)
+            AS DECIMAL(18,2)) AS amount_usd
+FROM payments
+"""
+
+USD_SPEND_SQL = f"""
+SELECT user_id, CAST(round(sum(amount_usd), 2) AS DECIMAL(20,2)) AS total_amount_usd
+FROM ({USD_CONVERSION_SQL}) c
+WHERE txn_date IN (DATE '2024-12-30', DATE '2024-12-31')
+GROUP BY user_id
+"""
+
+UNCONVERTIBLE_SQL = """
+SELECT transaction_id, user_id, amount, currency, txn_date,
+       CASE WHEN amount IS NULL THEN 'null_amount' ELSE 'unknown_currency' END AS reason
+FROM payments
+WHERE amount IS NULL OR currency IS NULL OR currency NOT IN ('USD', 'EUR', 'GBP', 'UAH', 'JPY')
+"""
+
+PAYMENTS_ROUND_TRIP_SQL = "SELECT transaction_id, user_id, amount, currency, txn_date FROM payments"

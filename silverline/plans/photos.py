@@ -526,3 +526,151 @@ __all__ = [
     "photo_fetch_status_log", "photo_missing_days", "photo_daily_camera_stats",
     "photo_daily_stats_readback", "photo_publish_messages", "photo_medallion_refresh",
 ]
+
+
+# Check SQL (DuckDB, tables as views under their names).
+BRONZE_SQL = """
+WITH m AS (
+  SELECT CASE WHEN msg_value IS NOT NULL AND json_valid(decode(msg_value))
+              AND json_type(decode(msg_value)) = 'OBJECT' THEN decode(msg_value) END AS v
+  FROM photo_messages)
+SELECT TRY_CAST(json_extract(v, '$.id') AS BIGINT) AS id,
+       TRY_CAST(json_extract(v, '$.sol') AS INTEGER) AS sol,
+       TRY_CAST(json_extract(v, '$.camera.id') AS INTEGER) AS camera_id,
+       json_extract_string(v, '$.camera.name') AS camera_name,
+       json_extract_string(v, '$.camera.full_name') AS camera_full_name,
+       json_extract_string(v, '$.img_src') AS img_src,
+       json_extract_string(v, '$.earth_date') AS earth_date,
+       TRY_CAST(json_extract(v, '$.rover.id') AS INTEGER) AS rover_id,
+       json_extract_string(v, '$.rover.name') AS rover_name,
+       json_extract_string(v, '$.rover.landing_date') AS landing_date,
+       json_extract_string(v, '$.rover.launch_date') AS launch_date,
+       json_extract_string(v, '$.rover.status') AS status,
+       json_extract_string(v, '$.sample_type') AS sample_type
+FROM m
+"""
+
+SILVER_SQL = f"""
+SELECT id, sol, camera_name, img_src,
+       CASE WHEN regexp_full_match(earth_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+            THEN try_strptime(earth_date, '%Y-%m-%d') END AS earth_date,
+       rover_name
+FROM ({BRONZE_SQL}) b
+WHERE id IS NOT NULL AND sol IS NOT NULL AND camera_name IS NOT NULL AND img_src IS NOT NULL
+  AND earth_date IS NOT NULL AND rover_name IS NOT NULL AND sol <= 250
+"""
+
+CAMERA_SOL_COUNTS_SQL = f"""
+SELECT camera_name, sol, count(*) AS photo_count FROM ({SILVER_SQL}) s GROUP BY camera_name, sol
+"""
+
+GOLD_CAMERA_SOL_SQL = f"""
+SELECT camera_name, sol, earth_date, count(id) AS photo_count FROM ({SILVER_SQL}) s
+GROUP BY camera_name, sol, earth_date
+"""
+
+GOLD_SOL_TOTALS_SQL = f"""
+SELECT sol, earth_date, count(id) AS total_photos FROM ({SILVER_SQL}) s GROUP BY sol, earth_date
+"""
+
+GOLD_CAMERA_RATE_SQL = f"""
+SELECT camera_name,
+       CASE WHEN max(sol) = 0 THEN NULL
+            ELSE CAST((200 * count(id) + max(sol)) // (2 * max(sol)) AS DOUBLE) / 100.0 END
+         AS avg_photos_per_sol
+FROM ({SILVER_SQL}) s GROUP BY camera_name
+"""
+
+MOST_ACTIVE_SOLS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_photos DESC, sol, earth_date NULLS LAST) AS INTEGER) AS rank,
+       sol, earth_date, total_photos
+FROM ({GOLD_SOL_TOTALS_SQL}) g
+ORDER BY total_photos DESC, sol, earth_date NULLS LAST LIMIT 20
+"""
+
+STAGE_COUNTS_SQL = f"""
+SELECT 'messages' AS stage, count(*) AS row_count FROM photo_messages
+UNION ALL SELECT 'bronze', count(*) FROM ({BRONZE_SQL}) b
+UNION ALL SELECT 'silver', count(*) FROM ({SILVER_SQL}) s
+UNION ALL SELECT 'gold_camera_sol', count(*) FROM ({GOLD_CAMERA_SOL_SQL}) g
+UNION ALL SELECT 'gold_sol_totals', count(*) FROM ({GOLD_SOL_TOTALS_SQL}) t
+"""
+
+UNDECODABLE_SQL = """
+SELECT msg_offset, decode(msg_key) AS msg_key, published_at,
+       CASE WHEN msg_value IS NULL THEN 'null_value' ELSE 'malformed_json' END AS reason
+FROM photo_messages
+WHERE msg_value IS NULL OR NOT json_valid(decode(msg_value)) OR json_type(decode(msg_value)) <> 'OBJECT'
+"""
+
+REPUBLISHED_SQL = """
+SELECT decode(msg_key) AS msg_key, count(*) AS copies, count(DISTINCT msg_value) AS distinct_values,
+       min(published_at) AS first_published, max(published_at) AS last_published
+FROM photo_messages WHERE msg_key IS NOT NULL
+GROUP BY msg_key HAVING count(*) >= 2
+"""
+
+USABLE_REPLIES_SQL = """
+SELECT *, status_code = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+          AND coalesce(json_type(body, '$.photos') = 'ARRAY', false) AS usable
+FROM photo_responses
+"""
+
+RESPONSE_RECORDS_SQL = f"""
+WITH u AS (SELECT request_id, json_extract(body, '$.photos[*]') AS arr FROM ({USABLE_REPLIES_SQL}) r WHERE usable),
+e AS (SELECT request_id, CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS position, unnest(arr) AS rec FROM u)
+SELECT request_id, position,
+       TRY_CAST(json_extract(rec, '$.id') AS BIGINT) AS id,
+       TRY_CAST(json_extract(rec, '$.sol') AS INTEGER) AS sol,
+       TRY_CAST(json_extract(rec, '$.camera.id') AS INTEGER) AS camera_id,
+       json_extract_string(rec, '$.camera.name') AS camera_name,
+       json_extract_string(rec, '$.camera.full_name') AS camera_full_name,
+       json_extract_string(rec, '$.img_src') AS img_src,
+       json_extract_string(rec, '$.earth_date') AS earth_date,
+       TRY_CAST(json_extract(rec, '$.rover.id') AS INTEGER) AS rover_id,
+       json_extract_string(rec, '$.rover.name') AS rover_name,
+       json_extract_string(rec, '$.rover.landing_date') AS landing_date,
+       json_extract_string(rec, '$.rover.launch_date') AS launch_date,
+       json_extract_string(rec, '$.rover.status') AS status
+FROM e
+"""
+
+FETCH_STATUS_SQL = f"""
+WITH u AS ({USABLE_REPLIES_SQL}),
+w AS (SELECT rover, earth_date, arg_max(request_id, (fetched_at, request_id)) AS winner
+      FROM u WHERE usable GROUP BY rover, earth_date)
+SELECT request_id, u.rover,
+       CASE WHEN regexp_full_match(u.earth_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+            THEN CAST(try_strptime(u.earth_date, '%Y-%m-%d') AS DATE) END AS earth_date,
+       status_code, fetched_at, usable,
+       CASE WHEN usable THEN CAST(json_array_length(body, '$.photos') AS INTEGER) END AS record_count,
+       CASE WHEN usable THEN request_id <> w.winner END AS superseded
+FROM u LEFT JOIN w ON u.rover = w.rover AND u.earth_date = w.earth_date
+"""
+
+MISSING_DAYS_SQL = f"""
+WITH u AS (SELECT rover, usable,
+                  CASE WHEN regexp_full_match(earth_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+                       THEN CAST(try_strptime(earth_date, '%Y-%m-%d') AS DATE) END AS d
+           FROM ({USABLE_REPLIES_SQL}) r),
+v AS (SELECT * FROM u WHERE d IS NOT NULL),
+span AS (SELECT rover, min(d) AS lo, max(d) AS hi FROM v GROUP BY rover),
+days AS (SELECT rover, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS earth_date FROM span)
+SELECT rover, earth_date FROM days
+WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.rover = days.rover AND v.d = days.earth_date AND v.usable)
+"""
+
+DAILY_CAMERA_STATS_SQL = f"""
+WITH u AS ({USABLE_REPLIES_SQL}),
+w AS (SELECT arg_max(request_id, (fetched_at, request_id)) AS request_id
+      FROM u WHERE usable AND regexp_full_match(earth_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+        AND try_strptime(earth_date, '%Y-%m-%d') IS NOT NULL
+      GROUP BY rover, earth_date),
+r AS (SELECT u.rover, CAST(strptime(u.earth_date, '%Y-%m-%d') AS DATE) AS earth_date,
+             json_extract(u.body, '$.photos[*]') AS arr FROM u JOIN w USING (request_id)),
+e AS (SELECT rover, earth_date, arr[len(arr)] AS last_rec, unnest(arr) AS rec FROM r)
+SELECT rover, earth_date, json_extract_string(rec, '$.camera.name') AS camera_name, count(*) AS photo_count,
+       coalesce(max(json_extract_string(last_rec, '$.rover.status')), 'unknown') AS rover_status
+FROM e WHERE json_extract_string(rec, '$.camera.name') IS NOT NULL
+GROUP BY 1, 2, 3
+"""

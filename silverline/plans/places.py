@@ -71,3 +71,26 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+# Check SQL (DuckDB, tables as views under their names).
+REGION_INCOME_SQL = """
+SELECT region, CAST(sum(CAST(population AS BIGINT) * CAST(average_income AS BIGINT)) AS BIGINT) AS total_income
+FROM city_stats GROUP BY region
+"""
+
+LARGEST_COUNTRY_SQL = """
+SELECT country, population FROM country_stats WHERE population IS NOT NULL
+ORDER BY population DESC, country LIMIT 1
+"""
+
+SIZE_CLASSES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY population DESC NULLS LAST, country) AS INTEGER) AS position,
+       country, capital, population,
+       CASE WHEN population < 25000000 THEN 'Small'
+            WHEN population BETWEEN 25000000 AND 150000000 THEN 'Medium' ELSE 'Large' END
+         AS population_category
+FROM country_stats
+"""
+
+FIRST_ROWS_SQL = "SELECT country, capital, population FROM country_stats ORDER BY country LIMIT 5"

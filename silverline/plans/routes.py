@@ -55,7 +55,7 @@ def route_change_feed(spark: SparkSession, sf_dir: str, starting_version: int =
     """Change rows of every accepted batch from ``starting_version`` on."""
     table = load_routes(spark, read_batches(spark, sf_dir), run_folder(spark, "routes"))
     return changes_since(table.log(), starting_version).select(
-        *KEYS, *VALUES, "_change_type", "_commit_version", "_commit_timestamp")
+        *KEYS, *VALUES, "_change_type", F.col("_commit_version").cast("long"), "_commit_timestamp")
 
 
 def route_snapshot_as_of(spark: SparkSession, sf_dir: str, version: int = 4) -> DataFrame:
@@ -68,3 +68,37 @@ def route_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The table's versions, newest first, with operation and inserted and updated rows."""
     table = load_routes(spark, read_batches(spark, sf_dir), run_folder(spark, "routes"))
     return version_history(table.log()).select("version", "operation", "inserted_rows", "updated_rows")
+
+
+# Check SQL (DuckDB, tables as views under their names).
+ACCEPTED_ROWS_SQL = """
+WITH sizes AS (
+  SELECT batch, count_if(batch IS NULL OR route_id IS NULL OR route_version IS NULL OR count_vehicles IS NULL
+                         OR vehicle_type IS NULL OR timetables_id IS NULL OR sum_delay IS NULL
+                         OR mean_delay IS NULL) AS null_rows
+  FROM route_batches GROUP BY batch),
+rep AS (SELECT DISTINCT batch FROM route_batches GROUP BY batch, route_id, vehicle_type HAVING count(*) > 1),
+ok AS (SELECT batch FROM sizes WHERE null_rows = 0 AND batch NOT IN (SELECT batch FROM rep))
+SELECT r.* FROM route_batches r JOIN ok USING (batch)
+"""
+
+STATE_AS_OF_SQL = f"""
+SELECT route_id, vehicle_type, route_version, count_vehicles, timetables_id, sum_delay, mean_delay FROM (
+  SELECT *, row_number() OVER (PARTITION BY route_id, vehicle_type ORDER BY batch DESC) AS rn
+  FROM ({ACCEPTED_ROWS_SQL}) a WHERE batch <= {{version}}) r
+WHERE rn = 1
+"""
+
+CURRENT_STATE_SQL = STATE_AS_OF_SQL.replace("{version}", "2147483647")
+SNAPSHOT_AS_OF_SQL = STATE_AS_OF_SQL.replace("{version}", "4")
+
+VERSION_HISTORY_SQL = f"""
+WITH a AS ({ACCEPTED_ROWS_SQL}),
+f AS (SELECT route_id, vehicle_type, min(batch) AS first_batch FROM a GROUP BY 1, 2)
+SELECT CAST(a.batch AS INTEGER) AS version,
+       CASE WHEN a.batch = (SELECT min(batch) FROM a) THEN 'write' ELSE 'merge' END AS operation,
+       count_if(a.batch = f.first_batch) AS inserted_rows,
+       count_if(a.batch > f.first_batch) AS updated_rows
+FROM a JOIN f USING (route_id, vehicle_type)
+GROUP BY a.batch
+"""

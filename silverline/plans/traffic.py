@@ -108,3 +108,73 @@ def traffic_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     load = TrafficLoad(spark, read_batches(spark, sf_dir), run_folder(spark, "traffic"))
     return version_history(load.log()).select(
         "version", "operation", F.col("committed_at").alias("loaded_at"), "inserted_rows", "updated_rows")
+
+
+# Check SQL (DuckDB, tables as views under their names).
+VALIDATED_LOAD_SQL = """
+WITH sizes AS (
+  SELECT batch, count(*) AS row_count,
+         count_if(site_id IS NULL OR traffic_source IS NULL OR visits IS NULL OR avg_duration IS NULL)
+           AS null_rows
+  FROM site_traffic GROUP BY batch),
+rep AS (
+  SELECT batch, count(*) AS repeated_keys FROM (
+    SELECT batch, site_id, traffic_source FROM site_traffic GROUP BY 1, 2, 3 HAVING count(*) > 1) d
+  GROUP BY batch)
+SELECT CAST(s.batch AS INTEGER) AS batch, row_count, null_rows,
+       CAST(coalesce(repeated_keys, 0) AS BIGINT) AS repeated_keys,
+       null_rows = 0 AND coalesce(repeated_keys, 0) = 0 AS accepted
+FROM sizes s LEFT JOIN rep r USING (batch)
+"""
+
+ACCEPTED_ROWS_SQL = f"""
+SELECT t.* FROM site_traffic t JOIN ({VALIDATED_LOAD_SQL}) v ON t.batch = v.batch AND v.accepted
+"""
+
+SNAPSHOT_SQL = f"""
+SELECT site_id, traffic_source, visits, avg_duration FROM (
+  SELECT *, row_number() OVER (PARTITION BY site_id, traffic_source ORDER BY batch DESC) AS rn
+  FROM ({ACCEPTED_ROWS_SQL}) a WHERE batch <= {{version}}) r
+WHERE rn = 1
+"""
+
+UPSERT_SQL = SNAPSHOT_SQL.replace("{version}", "2147483647")
+SNAPSHOT_AS_OF_SQL = SNAPSHOT_SQL.replace("{version}", "5")
+
+NEW_KEYS_SQL = f"""
+WITH a AS ({ACCEPTED_ROWS_SQL}),
+f AS (SELECT site_id, traffic_source, min(batch) AS first_batch FROM a GROUP BY 1, 2)
+SELECT CAST(a.batch AS INTEGER) AS batch, a.site_id, a.traffic_source, a.visits, a.avg_duration
+FROM a JOIN f USING (site_id, traffic_source)
+WHERE a.batch = f.first_batch AND a.batch > (SELECT min(batch) FROM a)
+"""
+
+METRIC_CHANGES_SQL = f"""
+WITH a AS ({ACCEPTED_ROWS_SQL}),
+vers AS (SELECT DISTINCT batch AS v FROM a),
+f AS (SELECT site_id, traffic_source, min(batch) AS first_batch FROM a GROUP BY 1, 2),
+pairs AS (SELECT f.site_id, f.traffic_source, vers.v FROM f JOIN vers ON vers.v > f.first_batch),
+aft AS (SELECT p.site_id, p.traffic_source, p.v, a.visits, a.avg_duration,
+               row_number() OVER (PARTITION BY p.site_id, p.traffic_source, p.v ORDER BY a.batch DESC) AS rn
+        FROM pairs p JOIN a ON a.site_id = p.site_id AND a.traffic_source = p.traffic_source AND a.batch <= p.v),
+bef AS (SELECT p.site_id, p.traffic_source, p.v, a.visits, a.avg_duration,
+               row_number() OVER (PARTITION BY p.site_id, p.traffic_source, p.v ORDER BY a.batch DESC) AS rn
+        FROM pairs p JOIN a ON a.site_id = p.site_id AND a.traffic_source = p.traffic_source AND a.batch < p.v)
+SELECT CAST(aft.v AS INTEGER) AS batch, aft.site_id, aft.traffic_source,
+       aft.visits - bef.visits AS visit_change,
+       round(CAST(aft.avg_duration AS DOUBLE) - CAST(bef.avg_duration AS DOUBLE), 1) AS avg_duration_change
+FROM aft JOIN bef ON aft.site_id = bef.site_id AND aft.traffic_source = bef.traffic_source AND aft.v = bef.v
+WHERE aft.rn = 1 AND bef.rn = 1
+"""
+
+VERSION_HISTORY_SQL = f"""
+WITH a AS ({ACCEPTED_ROWS_SQL}),
+f AS (SELECT site_id, traffic_source, min(batch) AS first_batch FROM a GROUP BY 1, 2)
+SELECT CAST(a.batch AS INTEGER) AS version,
+       CASE WHEN a.batch = (SELECT min(batch) FROM a) THEN 'write' ELSE 'merge' END AS operation,
+       max(a.loaded_at) AS loaded_at,
+       count_if(a.batch = f.first_batch) AS inserted_rows,
+       count_if(a.batch > f.first_batch) AS updated_rows
+FROM a JOIN f USING (site_id, traffic_source)
+GROUP BY a.batch
+"""

@@ -99,3 +99,35 @@ def vehicle_peak_hour_per_city(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_speed_quantiles_by_city(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Approximate median and 90th-percentile speed per city."""
     return speed_quantiles(to_silver(read_sightings(spark, sf_dir)))
+
+
+# Check SQL (DuckDB, tables as views under their names).
+VEHICLE_SILVER_SQL = """
+WITH d AS (SELECT DISTINCT * FROM vehicle_sightings),
+k AS (SELECT * FROM d WHERE speed BETWEEN 0 AND 200),
+t AS (SELECT *, CASE WHEN regexp_full_match(observed, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+                     THEN try_strptime(observed, '%Y-%m-%d %H:%M:%S') END AS ts FROM k)
+SELECT observed, brand, model, speed, city,
+       CASE WHEN brand IN ('Corvan', 'Tessa') THEN 'personal' WHEN brand IN ('Metrix', 'Busola') THEN 'public'
+            WHEN brand IN ('Haulon', 'Trekka') THEN 'cargo' ELSE 'unknown' END AS vehicle_type,
+       CAST(ts AS DATE) AS date, CAST(hour(ts) AS INTEGER) AS hour
+FROM t
+"""
+
+DAILY_CITY_SPEED_SQL = f"""
+SELECT city, date,
+       CAST((200 * sum(speed) + count(*)) // (2 * count(*)) AS DOUBLE) / 100.0 AS average_speed,
+       count(brand) AS vehicle_count
+FROM ({VEHICLE_SILVER_SQL}) s GROUP BY city, date
+"""
+
+HOURLY_CITY_COUNTS_SQL = f"""
+SELECT city, hour, count(brand) AS vehicle_count FROM ({VEHICLE_SILVER_SQL}) s GROUP BY city, hour
+"""
+
+PEAK_HOUR_SQL = f"""
+SELECT city, hour AS peak_hour, vehicle_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY city ORDER BY vehicle_count DESC, hour) AS rn
+  FROM ({HOURLY_CITY_COUNTS_SQL}) h WHERE hour IS NOT NULL) r
+WHERE rn = 1
+"""

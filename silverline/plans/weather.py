@@ -111,3 +111,53 @@ def weather_stage_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def archive_scan(spark: SparkSession, base: str, years=None, stations=None) -> DataFrame:
     """Read a ``{base}/{year}/{station}.csv`` archive with inferred column types."""
     return csv_scan_archive(spark, base, years, stations, infer_types=True)
+
+
+# Check SQL (DuckDB, tables as views under their names).
+SENTINEL_COUNT_SQL = """
+SELECT count(*) AS total_rows, count_if(slp = '99999,9') AS slp_missing_rows,
+       count_if(tmp = '+9999,9') AS tmp_missing_rows, count_if(dew = '+9999,9') AS dew_missing_rows
+FROM weather_readings
+"""
+
+CLEAN_OBSERVATIONS_SQL = """
+WITH stripped AS (
+  SELECT *, CASE WHEN length(tmp) > 2 THEN left(tmp, length(tmp) - 2) ELSE '' END AS t_text,
+            CASE WHEN length(dew) > 2 THEN left(dew, length(dew) - 2) ELSE '' END AS d_text
+  FROM weather_readings),
+numbers AS (
+  SELECT *, try_cast(t_text AS DOUBLE) AS t_num, try_cast(d_text AS DOUBLE) AS d_num FROM stripped),
+parsed AS (
+  SELECT station,
+         CASE WHEN regexp_full_match(observed, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}')
+              THEN try_strptime(observed, '%Y-%m-%dT%H:%M:%S') END AS observed,
+         source, latitude, longitude, elevation, station_name, report_type, call_sign,
+         quality_control, wnd, cig, vis,
+         CASE WHEN isnan(t_num) OR isinf(t_num) OR t_num = 9999 THEN NULL ELSE t_num END AS tmp,
+         CASE WHEN isnan(d_num) OR isinf(d_num) OR d_num = 9999 THEN NULL ELSE d_num END AS dew,
+         slp
+  FROM numbers),
+uniq AS (SELECT DISTINCT * FROM parsed WHERE tmp IS NOT NULL AND dew IS NOT NULL)
+SELECT station, observed, source, latitude, longitude, elevation, station_name, report_type, call_sign,
+       quality_control, wnd, cig, vis, tmp / 10.0 AS tmp, dew / 10.0 AS dew, slp,
+       tmp / 10.0 - dew / 10.0 AS temp_dew_diff
+FROM uniq
+"""
+
+STAGE_COUNTS_SQL = f"""
+SELECT 'raw' AS stage, count(*) AS row_count FROM weather_readings
+UNION ALL
+SELECT 'clean' AS stage, count(*) AS row_count FROM ({CLEAN_OBSERVATIONS_SQL}) c
+"""
+
+WEEKDAY_REPORT_SQL = f"""
+WITH c AS (SELECT * FROM ({CLEAN_OBSERVATIONS_SQL}) x WHERE observed IS NOT NULL),
+s AS (SELECT isodow(observed) AS day_order, avg(tmp) AS tmp_mean, max(tmp) AS tmp_max, min(tmp) AS tmp_min,
+             avg(dew) AS dew_mean, max(dew) AS dew_max, min(dew) AS dew_min
+      FROM c GROUP BY 1),
+d AS (SELECT * FROM (VALUES (1, 'Monday'), (2, 'Tuesday'), (3, 'Wednesday'), (4, 'Thursday'),
+                            (5, 'Friday'), (6, 'Saturday'), (7, 'Sunday')) v(day_order, day_of_week))
+SELECT d.day_of_week, CAST(d.day_order AS INTEGER) AS day_order, tmp_mean, tmp_max, tmp_min,
+       dew_mean, dew_max, dew_min, CASE WHEN dew_mean <> 0 THEN tmp_mean / dew_mean END AS temp_dew_ratio
+FROM d LEFT JOIN s ON d.day_order = s.day_order
+"""
