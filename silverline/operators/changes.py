@@ -262,11 +262,13 @@ class VersionedTable:
         self.keys = list(keys)
         self.value_columns = list(value_columns)
         self.log_path = f"{root}/_change_log"
+        self.log_schema: StructType | None = None
 
     def state_path(self, version: int) -> str:
         return f"{self.root}/state/v={version}"
 
     def _write_log(self, changes: DataFrame) -> None:
+        self.log_schema = changes.schema
         (changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("_commit_version").parquet(self.log_path))
 
@@ -297,7 +299,10 @@ class VersionedTable:
             .write.mode("overwrite").parquet(self.state_path(version))
 
     def log(self) -> DataFrame:
-        return self.spark.read.parquet(self.log_path)
+        reader = self.spark.read
+        if self.log_schema is not None:
+            reader = reader.schema(self.log_schema)
+        return reader.parquet(self.log_path)
 
     def current(self) -> DataFrame:
         latest = self.latest_version()
