@@ -15,11 +15,15 @@ SUPPLIERS = StructType([
 # Accepted e-mail shape.
 EMAIL_PATTERN = r"^[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\.[a-zA-Z0-9-.]+$"
 
-RULES = [
-    expect_not_null("supplier_name"),
-    expect_regex("contact_email", EMAIL_PATTERN),
-    expect_not_null("address"),
-]
+
+
+def supplier_rules() -> list:
+    """The supplier rules, in report order."""
+    return [
+        expect_not_null("supplier_name"),
+        expect_regex("contact_email", EMAIL_PATTERN),
+        expect_not_null("address"),
+    ]
 
 
 def read_supplier_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -34,7 +38,7 @@ def read_supplier_csv_text(spark: SparkSession, path: str) -> DataFrame:
 
 def supplier_report(suppliers: DataFrame) -> DataFrame:
     """The three supplier rules evaluated in one pass, one row per rule."""
-    return quality_report(suppliers, RULES)
+    return quality_report(suppliers, supplier_rules())
 
 
 def audit_supplier_file(spark: SparkSession, path: str, report_table: str) -> DataFrame:
