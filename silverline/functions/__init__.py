@@ -7,6 +7,7 @@ from silverline.functions.columns import (
     days_between,
     difference,
     field_or_default,
+    field_path,
     is_non_empty,
     json_decode,
     json_encode,
@@ -28,6 +29,7 @@ __all__ = [
     "days_between",
     "difference",
     "field_or_default",
+    "field_path",
     "is_non_empty",
     "json_decode",
     "json_encode",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
 ColumnOrName = Column | str
 
@@ -105,19 +105,24 @@ def is_non_empty(c: ColumnOrName) -> Column:
     return F.coalesce(F.size(_col(c)) > 0, F.lit(False))
 
 
-def field_or_default(c: ColumnOrName, path: str, default) -> Column:
-    """Nested field lookup by dotted path, with a default for missing or NULL."""
+def field_path(c: ColumnOrName, path: str) -> Column:
+    """Nested field by dotted path, e.g. ``camera.name``."""
     col = _col(c)
     for part in path.split("."):
         col = col.getField(part)
-    return F.coalesce(col, F.lit(default))
+    return col
+
+
+def field_or_default(c: ColumnOrName, path: str, default) -> Column:
+    """Nested field lookup by dotted path, with a default for missing or NULL."""
+    return F.coalesce(field_path(c, path), F.lit(default))
 
 
-def json_decode(c: ColumnOrName, schema: StructType | DataType | str) -> Column:
+def json_decode(c: ColumnOrName, schema: StructType | str) -> Column:
     """Decode UTF-8 JSON bytes or text holding one object into a struct.
 
     Fields that are missing, null or of the wrong type become NULL. Text that
-    is not one complete JSON object gives NULL in every field (Spark's parser
+    is not one complete JSON object gives NULL in every field (the parser
     alone would keep the fields read before a truncation).
     """
     text = _col(c).cast("string")

@@ -32,6 +32,21 @@ def flatten(df: DataFrame, paths: Mapping[str, str] | str) -> DataFrame:
     return df.select(*[F.col(p).alias(a) for p, a in paths.items()])
 
 
+def unpack_struct(df: DataFrame, struct: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """Columns ``keep`` plus every field of ``struct``, evaluating ``struct`` exactly once.
+
+    The struct is unpacked by a generator (``inline`` of a one-element array),
+    which the optimizer does not push later filters through. Without it, a
+    filter on a decoded field would copy an expensive expression such as a
+    JSON parse below the projection and evaluate it twice. The struct itself
+    is computed in a projection first, where code generation shares common
+    subexpressions, and the generator only unpacks the finished column. A NULL
+    struct gives one row of NULL fields.
+    """
+    built = df.select(*keep, struct.alias("_unpack"))
+    return built.select(*keep, F.inline(F.array(F.col("_unpack"))))
+
+
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast columns in place; text that does not convert becomes NULL."""
     return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})

@@ -28,15 +28,22 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from silverline.functions import json_decode, json_object_or_null, parse_utc_timestamp, text_date
+from silverline.functions import (
+    field_path,
+    json_decode,
+    json_object_or_null,
+    parse_utc_timestamp,
+    text_date,
+)
 from silverline.operators.aggregates import (
     counts_by_key_period,
     period_totals,
     rate_per_elapsed_period,
     stage_row_counts,
 )
+from silverline.operators.cleaning import unpack_struct
 from silverline.operators.ordering import top_k
-from silverline.session import run_folder, table_path
+from silverline.session import run_folder, spread, table_path
 from silverline.sources.api import parse_replies
 from silverline.sources.files import csv_export, write_and_read_back
 from silverline.sources.jdbc import jdbc_append, jdbc_create_table_if_absent, jdbc_scan
@@ -96,8 +103,9 @@ SILVER = StructType([
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Bronze rows: each message's JSON value flattened to typed columns (key dropped)."""
-    rec = json_decode("msg_value", PHOTO_RECORD).alias("_r")
-    return messages.select(rec).select(*[F.col(f"_r.{p}").alias(c) for p, c in BRONZE_FIELDS.items()])
+    rec = json_decode("msg_value", PHOTO_RECORD)
+    flat = F.struct(*[field_path(rec, p).alias(c) for p, c in BRONZE_FIELDS.items()])
+    return unpack_struct(messages, flat)
 
 
 def refine(bronze: DataFrame) -> DataFrame:
@@ -127,7 +135,7 @@ def sol_totals(camera_sol: DataFrame) -> DataFrame:
 
 def read_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The landed photo message log as a batch table."""
-    return spark.read.schema(MESSAGE_LOG).parquet(table_path(sf_dir, "photo_messages"))
+    return spread(spark.read.schema(MESSAGE_LOG).parquet(table_path(sf_dir, "photo_messages")), "msg_offset")
 
 
 def batch_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -304,7 +312,7 @@ def photo_republished_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
 # -- jobs over the landed API replies --------------------------------------------
 
 def read_replies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(sf_dir, "photo_responses"))
+    return spread(spark.read.parquet(table_path(sf_dir, "photo_responses")), "request_id")
 
 
 def parsed_replies(replies: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "silverline", master: str | None = None,
@@ -64,6 +64,20 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/silverline/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than that.
+
+    A table stored as a few large row groups is read by a few tasks; when the
+    per-row work after the scan is heavy (JSON decoding), hashing on a unique
+    key first lets every core share it. Large inputs already have enough
+    partitions and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
+
+
 def table_path(sf_dir: str, table: str) -> str:
     """Location of an input table inside an input folder."""
     return f"{sf_dir.rstrip('/')}/{table}.parquet"
