@@ -160,10 +160,16 @@ class PhotoLayers:
         self.checkpoints = f"{root}/_checkpoints"
 
     def run_bronze(self, spark: SparkSession, source: str, transport: str = "files",
-                   file_glob: str | None = None) -> None:
-        """Decode every message that arrived since the last run and append it to bronze."""
+                   file_glob: str | None = None, decode_partitions: int | None = None) -> None:
+        """Decode every message that arrived since the last run and append it to bronze.
+
+        ``decode_partitions`` spreads each micro-batch over that many tasks
+        before decoding, for sources that arrive as a few large files.
+        """
         stream = message_stream(spark, source, transport, topic=TOPIC, schema=MESSAGE_LOG
                                 if transport == "files" else None, file_glob=file_glob)
+        if decode_partitions:
+            stream = stream.repartition(decode_partitions)
         stream_append(decode_messages(stream), self.bronze, f"{self.checkpoints}/bronze")
 
     def run_silver(self, spark: SparkSession) -> None:
@@ -187,9 +193,9 @@ class PhotoLayers:
                          f"{self.checkpoints}/gold", state_partitions=state_partitions)
 
     def run_all(self, spark: SparkSession, source: str, transport: str = "files",
-                file_glob: str | None = None) -> None:
+                file_glob: str | None = None, decode_partitions: int | None = None) -> None:
         """Run bronze, silver and gold in order, each after the previous one ends."""
-        self.run_bronze(spark, source, transport, file_glob)
+        self.run_bronze(spark, source, transport, file_glob, decode_partitions)
         self.run_silver(spark)
         self.run_gold(spark)
 
@@ -199,7 +205,8 @@ class PhotoLayers:
 
 def _layers_from_log(spark: SparkSession, sf_dir: str, job: str) -> tuple[PhotoLayers, DataFrame]:
     layers = PhotoLayers(run_folder(spark, job))
-    layers.run_all(spark, sf_dir.rstrip("/"), file_glob="photo_messages.parquet")
+    layers.run_all(spark, sf_dir.rstrip("/"), file_glob="photo_messages.parquet",
+                   decode_partitions=spark.sparkContext.defaultParallelism)
     return layers, read_messages(spark, sf_dir)
 
 
@@ -214,14 +221,16 @@ def photo_camera_sol_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def photo_bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the message log into the append-only bronze table; return the stored rows."""
     layers = PhotoLayers(run_folder(spark, "photo_bronze"))
-    layers.run_bronze(spark, sf_dir.rstrip("/"), file_glob="photo_messages.parquet")
+    layers.run_bronze(spark, sf_dir.rstrip("/"), file_glob="photo_messages.parquet",
+                      decode_partitions=spark.sparkContext.defaultParallelism)
     return layers.table(spark, layers.bronze).select(*BRONZE.fieldNames())
 
 
 def photo_silver_refine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run bronze, then refine it incrementally into silver; return the silver rows."""
     layers = PhotoLayers(run_folder(spark, "photo_silver"))
-    layers.run_bronze(spark, sf_dir.rstrip("/"), file_glob="photo_messages.parquet")
+    layers.run_bronze(spark, sf_dir.rstrip("/"), file_glob="photo_messages.parquet",
+                      decode_partitions=spark.sparkContext.defaultParallelism)
     layers.run_silver(spark)
     return layers.table(spark, layers.silver).select(*SILVER.fieldNames())
 

@@ -21,8 +21,8 @@ from silverline.functions import (
 )
 from silverline.operators.aggregates import ratio_of_means, sentinel_count, stage_row_counts, weekday_stats
 from silverline.operators.cleaning import dedup_rows, drop_nulls, sentinel_to_null
-from silverline.session import run_folder, table_path
-from silverline.sources.files import csv_export, csv_scan_archive
+from silverline.session import run_folder, spread, table_path
+from silverline.sources.files import csv_export, csv_scan_archive, write_and_read_back
 
 RAW_COLUMNS = ["station", "observed", "source", "latitude", "longitude", "elevation", "station_name",
                "report_type", "call_sign", "quality_control", "wnd", "cig", "vis", "tmp", "dew", "slp"]
@@ -33,7 +33,7 @@ WEEKDAY_COLUMNS = ["day_of_week", "day_order", "tmp_mean", "tmp_max", "tmp_min",
 
 
 def read_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(sf_dir, "weather_readings"))
+    return spread(spark.read.parquet(table_path(sf_dir, "weather_readings")), "station", "observed")
 
 
 def clean_observations(raw: DataFrame) -> DataFrame:
@@ -82,9 +82,10 @@ def weather_clean_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def weather_weekday_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Weekday temperature and dew-point report over all stations, exported as CSV."""
-    report = weekday_report(clean_observations(read_readings(spark, sf_dir)))
-    csv_export(report, f"{run_folder(spark, 'weather_report')}/weekday_report",
-               order_by=["day_order"], single_file=True)
+    root = run_folder(spark, "weather_report")
+    report = write_and_read_back(weekday_report(clean_observations(read_readings(spark, sf_dir))),
+                                 f"{root}/weekday_report")
+    csv_export(report, f"{root}/export/weekday_report", order_by=["day_order"], single_file=True)
     return report
 
 
