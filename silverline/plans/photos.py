@@ -398,16 +398,19 @@ def daily_camera_stats(replies: DataFrame, start: str, end: str) -> DataFrame:
     answered from the landed replies; per request only the usable reply that
     counts is used, and the status is that of its last record.
     """
-    parsed = parsed_replies(replies)
     rovers = replies.select("rover").distinct()
     requests = rovers.select("rover", F.explode(F.sequence(F.lit(start).cast("date"),
                                                            F.lit(end).cast("date"))).alias("day"))
     requests = requests.select("rover", F.date_format("day", "yyyy-MM-dd").alias("earth_date"))
-    chosen = counting_replies(parsed).join(requests, ["rover", "earth_date"], "left_semi")
-    replies_used = parsed.join(chosen.select("request_id"), "request_id", "left_semi")
+    usable = parsed_replies(replies.select("request_id", "rover", "earth_date", "fetched_at",
+                                           "status_code", "body")).select(
+        "request_id", "rover", "earth_date", "fetched_at", "usable")
+    chosen = counting_replies(usable).join(requests, ["rover", "earth_date"], "left_semi")
+    # Only the replies that count are parsed into records.
+    replies_used = parsed_replies(replies.join(chosen.select("request_id"), "request_id", "left_semi"))
     records = replies_used.select(
         "rover", text_date("earth_date").alias("earth_date"),
-        F.element_at("records", -1).getField("rover").getField("status").alias("_last_status"),
+        F.try_element_at("records", F.lit(-1)).getField("rover").getField("status").alias("_last_status"),
         F.posexplode("records").alias("position", "record"))
     records = records.filter(F.col("earth_date").isNotNull() &
                              F.col("record.camera.name").isNotNull())
