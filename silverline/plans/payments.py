@@ -107,3 +107,27 @@ WHERE amount IS NULL OR currency IS NULL OR currency NOT IN ('USD', 'EUR', 'GBP'
 """
 
 PAYMENTS_ROUND_TRIP_SQL = "SELECT transaction_id, user_id, amount, currency, txn_date FROM payments"
+
+
+def refunds_per_user(converted: DataFrame) -> DataFrame:
+    """Per user with at least one refund (negative amount): refunds, refunded USD and net USD."""
+    refund = F.col("amount") < 0
+    per_user = converted.groupBy("user_id").agg(
+        F.count_if(refund).alias("refunds"),
+        F.round(F.sum(F.when(refund, F.col("amount_usd"))), 2).cast("decimal(20,2)").alias("refunded_usd"),
+        F.round(F.sum("amount_usd"), 2).cast("decimal(20,2)").alias("net_usd"))
+    return per_user.filter(F.col("refunds") > 0)
+
+
+def payments_refunds_by_user(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Users with refunds, their refunded USD and their net USD over all days."""
+    return refunds_per_user(to_usd(read_payments(spark, sf_dir)))
+
+
+REFUNDS_SQL = f"""
+SELECT user_id, count_if(amount < 0) AS refunds,
+       CAST(round(sum(CASE WHEN amount < 0 THEN amount_usd END), 2) AS DECIMAL(20,2)) AS refunded_usd,
+       CAST(round(sum(amount_usd), 2) AS DECIMAL(20,2)) AS net_usd
+FROM ({USD_CONVERSION_SQL}) c
+GROUP BY user_id HAVING count_if(amount < 0) > 0
+"""

@@ -694,3 +694,34 @@ SELECT rover, earth_date, json_extract_string(rec, '$.camera.name') AS camera_na
 FROM e WHERE json_extract_string(rec, '$.camera.name') IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+
+def rover_daily_status(replies: DataFrame) -> DataFrame:
+    """Per rover and valid requested day with a usable reply: the reply that counts,
+    its number of records, and the rover status of its last record (``unknown``
+    when missing or when the reply is empty)."""
+    parsed = parsed_replies(replies)
+    winners = counting_replies(parsed.select("request_id", "rover", "earth_date", "fetched_at", "usable"))
+    chosen = parsed.join(winners.select("request_id"), "request_id", "left_semi")
+    status = F.try_element_at("records", F.lit(-1)).getField("rover").getField("status")
+    return (chosen.select("rover", text_date("earth_date").alias("earth_date"), "request_id",
+                          F.size("records").cast("long").alias("photo_count"),
+                          F.coalesce(status, F.lit("unknown")).alias("rover_status"))
+                  .filter(F.col("earth_date").isNotNull()))
+
+
+def photo_rover_daily_status(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each rover's mission status per day, from the reply that counts for that day."""
+    return rover_daily_status(read_replies(spark, sf_dir))
+
+
+ROVER_DAILY_STATUS_SQL = f"""
+WITH u AS ({USABLE_REPLIES_SQL}),
+w AS (SELECT arg_max(request_id, (fetched_at, request_id)) AS request_id FROM u WHERE usable
+      GROUP BY rover, earth_date)
+SELECT rover, CAST(strptime(earth_date, '%Y-%m-%d') AS DATE) AS earth_date, request_id,
+       CAST(json_array_length(body, '$.photos') AS BIGINT) AS photo_count,
+       coalesce(json_extract_string(body, '$.photos[#-1].rover.status'), 'unknown') AS rover_status
+FROM u JOIN w USING (request_id)
+WHERE regexp_full_match(earth_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}') AND try_strptime(earth_date, '%Y-%m-%d') IS NOT NULL
+"""

@@ -13,6 +13,7 @@ from pyspark.sql.types import FloatType, IntegerType, LongType, StringType, Stru
 from silverline.operators.changes import (
     VersionedTable,
     accepted_rows,
+    changes_per_version,
     changes_since,
     snapshot_as_of,
     validate_batches,
@@ -102,3 +103,43 @@ SELECT CAST(a.batch AS INTEGER) AS version,
 FROM a JOIN f USING (route_id, vehicle_type)
 GROUP BY a.batch
 """
+
+
+def delay_trend(table: VersionedTable, versions: list[int]) -> DataFrame:
+    """For every accepted version after the first and every key that existed before it:
+    the change in vehicle count and in mean delay (0 for keys the version did not touch)."""
+    posts = table.log().filter(F.col("_change_type") != "update_preimage")
+    per = changes_per_version(posts, "_commit_version", KEYS, VALUES, versions[1:])
+    delay = F.col("after.mean_delay").cast("double") - F.col("before.mean_delay").cast("double")
+    return per.select(F.col("_commit_version").cast("int").alias("version"), *KEYS,
+                      (F.col("after.count_vehicles") - F.col("before.count_vehicles")).alias(
+                          "count_vehicles_change"),
+                      F.round(delay, 2).alias("mean_delay_change"))
+
+
+def route_delay_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each route's vehicle count and mean delay moved with every accepted batch."""
+    root = run_folder(spark, "routes")
+    table = load_routes(spark, read_batches(spark, sf_dir), root)
+    outcomes = spark.read.parquet(f"{root}/batch_outcomes")
+    versions = sorted(r["batch"] for r in outcomes.filter("accepted").select("batch").collect())
+    return delay_trend(table, versions)
+
+
+DELAY_TREND_SQL = f"""
+WITH a AS ({ACCEPTED_ROWS_SQL}),
+vers AS (SELECT DISTINCT batch AS v FROM a),
+f AS (SELECT route_id, vehicle_type, min(batch) AS first_batch FROM a GROUP BY 1, 2),
+pairs AS (SELECT f.route_id, f.vehicle_type, vers.v FROM f JOIN vers ON vers.v > f.first_batch),
+aft AS (SELECT p.route_id, p.vehicle_type, p.v, a.count_vehicles, a.mean_delay,
+               row_number() OVER (PARTITION BY p.route_id, p.vehicle_type, p.v ORDER BY a.batch DESC) AS rn
+        FROM pairs p JOIN a ON a.route_id = p.route_id AND a.vehicle_type = p.vehicle_type AND a.batch <= p.v),
+bef AS (SELECT p.route_id, p.vehicle_type, p.v, a.count_vehicles, a.mean_delay,
+               row_number() OVER (PARTITION BY p.route_id, p.vehicle_type, p.v ORDER BY a.batch DESC) AS rn
+        FROM pairs p JOIN a ON a.route_id = p.route_id AND a.vehicle_type = p.vehicle_type AND a.batch < p.v)
+SELECT CAST(aft.v AS INTEGER) AS version, aft.route_id, aft.vehicle_type,
+       aft.count_vehicles - bef.count_vehicles AS count_vehicles_change,
+       round(CAST(aft.mean_delay AS DOUBLE) - CAST(bef.mean_delay AS DOUBLE), 2) AS mean_delay_change
+FROM aft JOIN bef ON aft.route_id = bef.route_id AND aft.vehicle_type = bef.vehicle_type AND aft.v = bef.v
+WHERE aft.rn = 1 AND bef.rn = 1
+"""

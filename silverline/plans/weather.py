@@ -162,3 +162,39 @@ SELECT d.day_of_week, CAST(d.day_order AS INTEGER) AS day_order, tmp_mean, tmp_m
        dew_mean, dew_max, dew_min, CASE WHEN dew_mean <> 0 THEN tmp_mean / dew_mean END AS temp_dew_ratio
 FROM d LEFT JOIN s ON d.day_order = s.day_order
 """
+
+
+def station_coverage(raw: DataFrame) -> DataFrame:
+    """Per station and year of observation (NULL when the time does not parse): raw rows,
+    rows kept by cleaning, and the kept percentage."""
+    year = F.year(utc_date(parse_utc_timestamp("observed", "yyyy-MM-dd'T'HH:mm:ss")))
+    raw_counts = raw.groupBy("station", year.alias("year")).agg(F.count(F.lit(1)).alias("raw_rows"))
+    clean = clean_observations(raw)
+    clean_counts = clean.groupBy(F.col("station").alias("c_station"),
+                                 F.year(utc_date("observed")).alias("c_year")).agg(
+        F.count(F.lit(1)).alias("clean_rows"))
+    joined = raw_counts.join(clean_counts, (F.col("station") == F.col("c_station")) &
+                             F.col("year").eqNullSafe(F.col("c_year")), "left")
+    kept = F.coalesce(F.col("clean_rows"), F.lit(0))
+    return joined.select("station", F.col("year").cast("int"), "raw_rows", kept.alias("clean_rows"),
+                         (kept.cast("double") * 100.0 / F.col("raw_rows")).alias("kept_percent"))
+
+
+def weather_station_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of each station's yearly readings that survive cleaning."""
+    return station_coverage(read_readings(spark, sf_dir))
+
+
+STATION_COVERAGE_SQL = f"""
+WITH r AS (
+  SELECT station,
+         CAST(year(CASE WHEN regexp_full_match(observed, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}')
+                        THEN try_strptime(observed, '%Y-%m-%dT%H:%M:%S') END) AS INTEGER) AS year,
+         count(*) AS raw_rows
+  FROM weather_readings GROUP BY 1, 2),
+c AS (SELECT station, CAST(year(observed) AS INTEGER) AS year, count(*) AS clean_rows
+      FROM ({CLEAN_OBSERVATIONS_SQL}) x GROUP BY 1, 2)
+SELECT r.station, r.year, r.raw_rows, coalesce(c.clean_rows, 0) AS clean_rows,
+       CAST(coalesce(c.clean_rows, 0) AS DOUBLE) * 100.0 / r.raw_rows AS kept_percent
+FROM r LEFT JOIN c ON r.station = c.station AND r.year IS NOT DISTINCT FROM c.year
+"""

@@ -15,8 +15,11 @@ from silverline.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     checkpoints = tmp_path_factory.mktemp("checkpoints")
+    scratch = tmp_path_factory.mktemp("scratch")
     session = build_session("silverline-tests", master="local[4]", shuffle_partitions=4,
-                            **{"spark.checkpoint.dir": str(checkpoints)})
+                            **{"spark.checkpoint.dir": str(checkpoints),
+                               "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+                               "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
