@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.operators.ml import complete_vectors, kmeans_cluster, pca_project
-from silverline.session import table_path
+from silverline.session import spread, table_path
 
 K = 3
 SEED = 42
@@ -14,7 +14,7 @@ SEED = 42
 
 def read_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Embeddings with a complete vector of the most common length."""
-    raw = spark.read.parquet(table_path(sf_dir, "embeddings")).select("vec_id", "embedding")
+    raw = spread(spark.read.parquet(table_path(sf_dir, "embeddings")).select("vec_id", "embedding"), "vec_id")
     return complete_vectors(raw, "embedding")
 
 
