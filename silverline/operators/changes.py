@@ -1,4 +1,4 @@
-"""Keyed upserts, change feeds, time travel and table contracts as DataFrame operators.
+"""Keyed upserts, change feeds, time travel and table constraints as DataFrame operators.
 
 A versioned table is kept as an append-only change log, one partition per
 version, holding ``insert``, ``update_preimage`` and ``update_postimage`` rows
@@ -31,11 +31,11 @@ POST = "update_postimage"
 CHANGE_COLUMNS = ("_change_type", "_commit_version", "_commit_timestamp")
 
 
-class ContractViolation(ValueError):
-    """A batch breaks the target table's contract and must not be written."""
+class ConstraintViolation(ValueError):
+    """A batch breaks the target table's constraints and must not be written."""
 
 
-# -- table contracts ---------------------------------------------------------
+# -- table constraints -------------------------------------------------------
 
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row with the number of NULLs per required column (one pass)."""
@@ -47,7 +47,7 @@ def require_not_null(df: DataFrame, columns: Sequence[str]) -> None:
     row = null_counts(df, columns).first()
     bad = {c: row[c] for c in columns if row[c]}
     if bad:
-        raise ContractViolation(f"NULL in required columns: {bad}")
+        raise ConstraintViolation(f"NULL in required columns: {bad}")
 
 
 def guard_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -65,7 +65,7 @@ def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
     extra = sorted(set(df.columns) - set(target))
     missing = sorted(set(target) - set(df.columns))
     if extra or missing:
-        raise ContractViolation(f"columns do not match the table: unknown {extra}, missing {missing}")
+        raise ConstraintViolation(f"columns do not match the table: unknown {extra}, missing {missing}")
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -116,7 +116,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     never match. More than one source row for a key is an error.
     """
     if check_source and duplicate_keys(source, keys).limit(1).count():
-        raise ContractViolation("more than one source row matches a target key")
+        raise ConstraintViolation("more than one source row matches a target key")
     t = target.select(*[F.col(c).alias(f"t_{c}") for c in target.columns], F.lit(True).alias("_in_t"))
     s = source.select(*[F.col(c).alias(f"s_{c}") for c in target.columns], F.lit(True).alias("_in_s"))
     cond = [F.col(f"t_{k}") == F.col(f"s_{k}") for k in keys]

@@ -28,7 +28,7 @@ from silverline.sources.files import write_and_read_back
 
 KEYS = ["site_id", "traffic_source"]
 VALUES = ["visits", "avg_duration"]
-# The traffic table's contract: every column is required.
+# The traffic table's schema: every column is required.
 TRAFFIC_TABLE = StructType([
     StructField("site_id", LongType(), False), StructField("traffic_source", StringType(), False),
     StructField("visits", IntegerType(), False), StructField("avg_duration", FloatType(), False)])

@@ -23,7 +23,7 @@ def test_upsert_updates_inserts_and_keeps(spark):
 def test_upsert_rejects_two_source_rows_for_one_key(spark):
     target = spark.createDataFrame([(1, "a", 10, 1.0)], SCHEMA)
     source = spark.createDataFrame([(1, "a", 11, 1.0), (1, "a", 12, 1.0)], SCHEMA)
-    with pytest.raises(CH.ContractViolation):
+    with pytest.raises(CH.ConstraintViolation):
         CH.upsert(target, source, KEYS, ["visits", "dur"])
 
 
@@ -37,11 +37,11 @@ def test_upsert_twice_equals_once(spark):
 
 def test_require_not_null_and_conform_schema(spark):
     df = spark.createDataFrame([(1, "a", None, 1.0)], SCHEMA)
-    with pytest.raises(CH.ContractViolation):
+    with pytest.raises(CH.ConstraintViolation):
         CH.require_not_null(df, ["site", "visits"])
     from pyspark.sql.types import StructType
     target = StructType.fromDDL("site int, src string, visits int")
-    with pytest.raises(CH.ContractViolation):
+    with pytest.raises(CH.ConstraintViolation):
         CH.conform_schema(df, target)
     assert CH.conform_schema(df.drop("dur"), target).columns == ["site", "src", "visits"]
 
