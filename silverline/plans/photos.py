@@ -631,8 +631,9 @@ GROUP BY msg_key HAVING count(*) >= 2
 """
 
 USABLE_REPLIES_SQL = """
-SELECT *, status_code = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
-          AND coalesce(json_type(body, '$.photos') = 'ARRAY', false) AS usable
+SELECT *, CASE WHEN status_code = 200 AND body IS NOT NULL AND json_valid(body)
+               THEN json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.photos') = 'ARRAY', false)
+               ELSE false END AS usable
 FROM photo_responses
 """
 
@@ -720,8 +721,9 @@ WITH u AS ({USABLE_REPLIES_SQL}),
 w AS (SELECT arg_max(request_id, (fetched_at, request_id)) AS request_id FROM u WHERE usable
       GROUP BY rover, earth_date)
 SELECT rover, CAST(strptime(earth_date, '%Y-%m-%d') AS DATE) AS earth_date, request_id,
-       CAST(json_array_length(body, '$.photos') AS BIGINT) AS photo_count,
-       coalesce(json_extract_string(body, '$.photos[#-1].rover.status'), 'unknown') AS rover_status
+       CAST(CASE WHEN usable THEN json_array_length(body, '$.photos') END AS BIGINT) AS photo_count,
+       coalesce(CASE WHEN usable THEN json_extract_string(body, '$.photos[#-1].rover.status') END,
+                'unknown') AS rover_status
 FROM u JOIN w USING (request_id)
 WHERE regexp_full_match(earth_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}') AND try_strptime(earth_date, '%Y-%m-%d') IS NOT NULL
 """
