@@ -166,8 +166,8 @@ class PhotoLayers:
         ``decode_partitions`` spreads each micro-batch over that many tasks
         before decoding, for sources that arrive as a few large files.
         """
-        stream = message_stream(spark, source, transport, topic=TOPIC, schema=MESSAGE_LOG
-                                if transport == "files" else None, file_glob=file_glob)
+        schema = MESSAGE_LOG if transport == "files" else None
+        stream = message_stream(spark, source, transport, topic=TOPIC, schema=schema, file_glob=file_glob)
         if decode_partitions:
             stream = stream.repartition(decode_partitions)
         stream_append(decode_messages(stream), self.bronze, f"{self.checkpoints}/bronze")

@@ -60,7 +60,7 @@ def country_first_rows(spark: SparkSession, sf_dir: str, n: int = 5) -> DataFram
 
 
 def main(argv: list[str] | None = None) -> None:
-    """Batch job entry point: ``spark-submit -m silverline.plans.places --input DIR --output DIR``."""
+    """Batch job entry point: ``spark-submit .../places.py --input DIR --output DIR``."""
     parser = argparse.ArgumentParser(description="Total income per region")
     parser.add_argument("--input", required=True, help="folder holding city_stats.parquet")
     parser.add_argument("--output", required=True, help="folder for the result table")
