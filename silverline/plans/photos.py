@@ -727,3 +727,15 @@ SELECT rover, CAST(strptime(earth_date, '%Y-%m-%d') AS DATE) AS earth_date, requ
 FROM u JOIN w USING (request_id)
 WHERE regexp_full_match(earth_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}') AND try_strptime(earth_date, '%Y-%m-%d') IS NOT NULL
 """
+
+MEDALLION_GOLD_SQL = f"""
+WITH r AS ({RESPONSE_RECORDS_SQL})
+SELECT camera_name, sol,
+       CASE WHEN regexp_full_match(earth_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+            THEN try_strptime(earth_date, '%Y-%m-%d') END AS earth_date,
+       count(*) AS photo_count
+FROM r
+WHERE id IS NOT NULL AND sol IS NOT NULL AND camera_name IS NOT NULL AND img_src IS NOT NULL
+  AND earth_date IS NOT NULL AND rover_name IS NOT NULL AND sol <= 250
+GROUP BY 1, 2, 3
+"""

@@ -44,3 +44,34 @@ def supplier_report(suppliers: DataFrame) -> DataFrame:
 def audit_supplier_file(spark: SparkSession, path: str, report_table: str) -> DataFrame:
     """Validate a delivered supplier CSV, overwrite the report table and read it back."""
     return write_and_read_back(supplier_report(read_supplier_csv(spark, path)), report_table)
+
+
+# Check SQL (DuckDB, tables as views under their names). A final line break is
+# dropped before matching, which is what the rule's $ allows.
+QUALITY_REPORT_SQL = """
+WITH t AS (
+  SELECT count(*) AS n,
+         count_if(supplier_name IS NULL) AS name_nulls,
+         count(contact_email) AS emails,
+         count_if(contact_email IS NOT NULL AND NOT regexp_matches(
+             CASE WHEN suffix(contact_email, chr(10)) THEN left(contact_email, length(contact_email) - 1)
+                  ELSE contact_email END,
+             '^[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\\.[a-zA-Z0-9-.]+$')) AS bad_emails,
+         count_if(address IS NULL) AS address_nulls
+  FROM supplier_contacts),
+r AS (
+  SELECT 1 AS o, 'supplier_name' AS "column", 'expect_column_values_to_not_be_null' AS expectation_type,
+         name_nulls AS u, n AS base, n FROM t
+  UNION ALL SELECT 2, 'contact_email', 'expect_column_values_to_match_regex', bad_emails, emails, n FROM t
+  UNION ALL SELECT 3, 'address', 'expect_column_values_to_not_be_null', address_nulls, n, n FROM t)
+SELECT "column", CASE WHEN u = 0 THEN 'PASSED' ELSE 'FAILED' END AS status, expectation_type,
+       CAST(u AS BIGINT) AS unexpected_count, CAST(n AS BIGINT) AS element_count,
+       coalesce(CAST(u AS DOUBLE) * 100.0 / nullif(base, 0), 0.0) AS unexpected_percent,
+       100.0 - coalesce(CAST(u AS DOUBLE) * 100.0 / nullif(base, 0), 0.0) AS percent
+FROM r
+"""
+
+UNTYPED_SCAN_SQL = """
+SELECT CAST(supplier_id AS VARCHAR) AS supplier_id, supplier_name, contact_email, contact_phone, address
+FROM supplier_contacts
+"""

@@ -198,3 +198,16 @@ SELECT r.station, r.year, r.raw_rows, coalesce(c.clean_rows, 0) AS clean_rows,
        CAST(coalesce(c.clean_rows, 0) AS DOUBLE) * 100.0 / r.raw_rows AS kept_percent
 FROM r LEFT JOIN c ON r.station = c.station AND r.year IS NOT DISTINCT FROM c.year
 """
+
+STATION_WEEKDAY_REPORT_SQL = f"""
+WITH c AS (SELECT * FROM ({CLEAN_OBSERVATIONS_SQL}) x WHERE observed IS NOT NULL),
+s AS (SELECT station, isodow(observed) AS day_order, avg(tmp) AS tmp_mean, max(tmp) AS tmp_max,
+             min(tmp) AS tmp_min, avg(dew) AS dew_mean, max(dew) AS dew_max, min(dew) AS dew_min
+      FROM c GROUP BY 1, 2),
+d AS (SELECT * FROM (VALUES (1, 'Monday'), (2, 'Tuesday'), (3, 'Wednesday'), (4, 'Thursday'),
+                            (5, 'Friday'), (6, 'Saturday'), (7, 'Sunday')) v(day_order, day_of_week)),
+g AS (SELECT DISTINCT station FROM c)
+SELECT g.station, d.day_of_week, CAST(d.day_order AS INTEGER) AS day_order, tmp_mean, tmp_max, tmp_min,
+       dew_mean, dew_max, dew_min, CASE WHEN dew_mean <> 0 THEN tmp_mean / dew_mean END AS temp_dew_ratio
+FROM g CROSS JOIN d LEFT JOIN s ON s.station = g.station AND s.day_order = d.day_order
+"""
