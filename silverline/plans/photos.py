@@ -146,10 +146,15 @@ def batch_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
 # -- the incremental layers ----------------------------------------------------
 
 class PhotoLayers:
-    """Folders of one deployment of the bronze, silver and gold layers."""
+    """Folders of one deployment of the bronze, silver and gold layers.
 
-    def __init__(self, root: str):
+    ``files_per_trigger`` bounds each micro-batch, so a large backlog is
+    drained in several bounded batches rather than one.
+    """
+
+    def __init__(self, root: str, files_per_trigger: int | None = 1000):
         self.root = root
+        self.files_per_trigger = files_per_trigger
         self.bronze = f"{root}/bronze"
         self.silver = f"{root}/silver"
         self.gold_camera_sol = f"{root}/gold/camera_sol"
@@ -167,14 +172,15 @@ class PhotoLayers:
         before decoding, for sources that arrive as a few large files.
         """
         schema = MESSAGE_LOG if transport == "files" else None
-        stream = message_stream(spark, source, transport, topic=TOPIC, schema=schema, file_glob=file_glob)
+        stream = message_stream(spark, source, transport, topic=TOPIC, schema=schema, file_glob=file_glob,
+                                max_files_per_trigger=self.files_per_trigger if transport == "files" else None)
         if decode_partitions:
             stream = stream.repartition(decode_partitions)
         stream_append(decode_messages(stream), self.bronze, f"{self.checkpoints}/bronze")
 
     def run_silver(self, spark: SparkSession) -> None:
         """Refine the bronze rows appended since the last run into silver."""
-        bronze = table_change_stream(spark, self.bronze, BRONZE)
+        bronze = table_change_stream(spark, self.bronze, BRONZE, self.files_per_trigger)
         stream_append(refine(bronze), self.silver, f"{self.checkpoints}/silver")
 
     def run_gold(self, spark: SparkSession, state_partitions: int | None = 8) -> None:
@@ -188,7 +194,7 @@ class PhotoLayers:
             csv_export(stored, layers.export_camera_sol)
             csv_export(totals, layers.export_sol_totals)
 
-        silver = table_change_stream(spark, self.silver, SILVER)
+        silver = table_change_stream(spark, self.silver, SILVER, self.files_per_trigger)
         stream_aggregate(silver, camera_sol_date_counts, replace_gold,
                          f"{self.checkpoints}/gold", state_partitions=state_partitions)
 

@@ -206,8 +206,8 @@ s AS (SELECT station, isodow(observed) AS day_order, avg(tmp) AS tmp_mean, max(t
       FROM c GROUP BY 1, 2),
 d AS (SELECT * FROM (VALUES (1, 'Monday'), (2, 'Tuesday'), (3, 'Wednesday'), (4, 'Thursday'),
                             (5, 'Friday'), (6, 'Saturday'), (7, 'Sunday')) v(day_order, day_of_week)),
-g AS (SELECT DISTINCT station FROM c)
+g AS (SELECT station, unnest(range(1, 8)) AS day_order FROM (SELECT DISTINCT station FROM c) x)
 SELECT g.station, d.day_of_week, CAST(d.day_order AS INTEGER) AS day_order, tmp_mean, tmp_max, tmp_min,
        dew_mean, dew_max, dew_min, CASE WHEN dew_mean <> 0 THEN tmp_mean / dew_mean END AS temp_dew_ratio
-FROM g CROSS JOIN d LEFT JOIN s ON s.station = g.station AND s.day_order = d.day_order
+FROM g JOIN d ON g.day_order = d.day_order LEFT JOIN s ON s.station = g.station AND s.day_order = d.day_order
 """

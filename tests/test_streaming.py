@@ -81,3 +81,15 @@ def test_vitals_restart_resumes_without_duplicates(spark, sf_tiny, tmp_path):
     assert stored.count() == log.count()
     expected = vitals.decode_readings(log)
     assert rows_of(stored.collect()) == rows_of(expected.collect())
+
+
+def test_backlog_drained_in_bounded_batches(spark, sf_tiny, tmp_path):
+    first, second = _split_log(spark, sf_tiny, str(tmp_path / "staged"))
+    layers = photos.PhotoLayers(str(tmp_path / "layers"), files_per_trigger=1)
+    layers.run_all(spark, str(tmp_path / "staged" / "*"))
+    commits = tmp_path / "layers" / "_checkpoints" / "bronze" / "commits"
+    batches = len([f for f in os.listdir(commits) if not f.startswith(".")])
+    assert batches > 1
+    gold = layers.table(spark, layers.gold_camera_sol)
+    batch_gold = photos.camera_sol_date_counts(photos.batch_silver(spark, sf_tiny))
+    assert rows_of(gold.collect()) == rows_of(batch_gold.collect())
