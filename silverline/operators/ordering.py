@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from silverline.session import checkpoint_root
+
 
 def sort_rows(df: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     """Global sort; pass ``F.desc(...)`` columns for descending order."""
@@ -46,11 +48,15 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     partition comes from ``monotonically_increasing_id`` (its low 33 bits), and
     each partition's offset from a running sum over per-partition counts. That
     side table has one row per partition, so broadcasting it is bounded by the
-    partition count, not by the data.
+    partition count, not by the data. The tagged rows are checkpointed to the
+    shared checkpoint folder first, so the counts and the rows are taken from
+    the same partitions even if a stage is recomputed.
     """
+    checkpoint_root(df.sparkSession)
     ordered = (df.orderBy(*order)
                  .withColumn("_pid", F.spark_partition_id())
-                 .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
+                 .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+                 .checkpoint(eager=True))
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
