@@ -44,7 +44,7 @@ from silverline.operators.aggregates import (
 from silverline.operators.cleaning import unpack_struct
 from silverline.operators.ordering import top_k
 from silverline.session import run_folder, spread, table_path
-from silverline.sources.api import parse_replies
+from silverline.sources.api import api_scan_by_date, api_scan_by_index, parse_replies
 from silverline.sources.files import csv_export, write_and_read_back
 from silverline.sources.jdbc import jdbc_append, jdbc_create_table_if_absent, jdbc_scan
 from silverline.sources.messages import message_stream, publish_messages
@@ -745,3 +745,39 @@ WHERE id IS NOT NULL AND sol IS NOT NULL AND camera_name IS NOT NULL AND img_src
   AND earth_date IS NOT NULL AND rover_name IS NOT NULL AND sol <= 250
 GROUP BY 1, 2, 3
 """
+
+
+# -- live API ingestion -------------------------------------------------------------
+
+def daily_stats_pipeline(spark: SparkSession, rovers: list[str], start: str, end: str, fetch,
+                         url: str, land: str, max_parallel: int = 8) -> DataFrame:
+    """Fetch one reply per rover and day from the API, then load the daily camera statistics.
+
+    ``fetch(rover=..., earth_date=...)`` returns ``(status_code, body)`` and
+    runs on the executors, at most ``max_parallel`` at a time. Raw replies are
+    landed under ``land`` before parsing: the API is called once per request,
+    and the replies can be audited or replayed. Returns the rows appended to
+    the SQL table.
+    """
+    replies = None
+    for rover in rovers:
+        part = api_scan_by_date(spark, start, end, fetch, max_parallel, rover=rover)
+        replies = part if replies is None else replies.unionByName(part)
+    replies = write_and_read_back(replies.withColumn("request_id", F.monotonically_increasing_id()), land)
+    jdbc_create_table_if_absent(spark, url, STATS_TABLE, STATS_COLUMNS)
+    stats = daily_camera_stats(replies, start, end)
+    jdbc_append(stats, url, STATS_TABLE)
+    return stats
+
+
+def collect_and_publish(spark: SparkSession, start_sol: int, end_sol: int, fetch, messages: str,
+                        land: str, max_parallel: int = 8) -> DataFrame:
+    """Fetch one reply per sol, land the raw replies, and publish every record as a message.
+
+    ``fetch(sol=...)`` returns ``(status_code, body)``. A failed request gives
+    no records. Returns the landed replies.
+    """
+    replies = api_scan_by_index(spark, start_sol, end_sol, fetch, max_parallel, name="sol")
+    landed = write_and_read_back(replies.withColumn("request_id", F.col("sol").cast("long")), land)
+    publish_messages(reply_messages(landed), messages)
+    return landed
