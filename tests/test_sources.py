@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from silverline.operators.changes import evolve_schema
@@ -49,8 +48,7 @@ def test_csv_archive_picks_years_and_stations(spark, tmp_path):
         folder.mkdir(parents=True, exist_ok=True)
         (folder / f"{station}.csv").write_text(f"station,temp\n{station},{temp}\n")
     all_rows = files.csv_scan_archive(spark, str(tmp_path / "arch"))
-    assert dict(all_rows.schema.simpleString() and [(f.name, f.dataType.simpleString())
-                                                    for f in all_rows.schema.fields])["temp"] == "double"
+    assert dict(all_rows.dtypes)["temp"] == "double" and all_rows.count() == 3
     picked = files.csv_scan_archive(spark, str(tmp_path / "arch"), years=[2022], stations=["s1"])
     assert [(r.station, r.temp, r.year) for r in picked.collect()] == [("s1", 1.5, 2022)]
 
@@ -114,4 +112,3 @@ def test_unknown_transport_is_rejected(spark, tmp_path):
     with pytest.raises(ValueError):
         messages.publish_messages(spark.createDataFrame([("k", "v", "t")], "msg_key string, msg_value string, topic string"),
                                   str(tmp_path), transport="pigeon")
-    assert F is not None
