@@ -205,8 +205,7 @@ def snapshot_as_of(changes: DataFrame, keys: Sequence[str], version: int,
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in vals])
 
 
-def version_history(changes: DataFrame, loaded_at: DataFrame | None = None,
-                    version_col: str = "version") -> DataFrame:
+def version_history(changes: DataFrame, version_col: str = "version") -> DataFrame:
     """One row per version, newest first: operation, commit time, inserted and updated rows.
 
     The first version is a ``write``; later ones are ``merge``.
@@ -234,11 +233,11 @@ def changes_per_version(post_rows: DataFrame, version: str, keys: Sequence[str],
     hist = post_rows.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct(F.col(version).cast("long").alias("ver"),
                                              *[F.col(c) for c in value_columns]))).alias("h"))
-    vs = F.array(*[F.lit(int(v)).cast("long") for v in sorted(versions)])
+    vs = F.array(*[F.lit(int(v)).cast("long") for v in sorted(versions)]).cast("array<bigint>")
     first = F.col("h")[0]["ver"]
     per = hist.select(*keys, "h", F.explode(F.filter(vs, lambda v: v > first)).alias("_v"))
-    after = F.element_at(F.filter("h", lambda x: x["ver"] <= F.col("_v")), -1)
-    before = F.element_at(F.filter("h", lambda x: x["ver"] < F.col("_v")), -1)
+    after = F.try_element_at(F.filter("h", lambda x: x["ver"] <= F.col("_v")), F.lit(-1))
+    before = F.try_element_at(F.filter("h", lambda x: x["ver"] < F.col("_v")), F.lit(-1))
     return per.select(F.col("_v").alias(version), *keys,
                       after.alias("after"), before.alias("before"))
 

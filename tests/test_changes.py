@@ -90,3 +90,13 @@ def test_validate_batches(spark):
     out = {r.batch: (r.row_count, r.null_rows, r.repeated_keys, r.accepted)
            for r in CH.validate_batches(df, "batch", KEYS, ["site", "src", "visits"]).collect()}
     assert out == {1: (2, 0, 1, False), 2: (1, 1, 0, False), 3: (1, 0, 0, True)}
+
+
+def test_changes_per_version_with_a_single_version(spark):
+    rows = spark.createDataFrame([(1, 1, "a", 10, 1.0)], "batch int, " + SCHEMA)
+    assert CH.changes_per_version(rows, "batch", KEYS, ["visits", "dur"], []).count() == 0
+    two = spark.createDataFrame([(1, 1, "a", 10, 1.0), (3, 1, "a", 12, 1.0), (1, 2, "b", 1, 1.0)],
+                                "batch int, " + SCHEMA)
+    out = {(r.batch, r.site): (r.after.visits, r.before.visits)
+           for r in CH.changes_per_version(two, "batch", KEYS, ["visits", "dur"], [2, 3]).collect()}
+    assert out == {(2, 1): (10, 10), (3, 1): (12, 10), (2, 2): (1, 1), (3, 2): (1, 1)}
