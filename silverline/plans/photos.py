@@ -16,6 +16,7 @@ by a join; reply bodies are never shuffled through a window.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -514,17 +515,25 @@ def photo_publish_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def publish_new_replies(spark: SparkSession, replies: DataFrame, messages: str, published: str) -> None:
     """Publish the records of replies not published before, then remember their ids.
 
-    A rerun with no new replies publishes nothing.
+    Each publish goes to its own numbered folder under ``messages``, written
+    with overwrite, and the published request ids are recorded with that number
+    afterwards. A run that failed before recording its ids is repeated into the
+    same folder, so no record is published twice; a rerun with no new replies
+    publishes nothing.
     """
     try:
         done = spark.read.parquet(published)
-    except Exception:
-        done = None
-    fresh = replies if done is None else replies.join(done, "request_id", "left_anti")
-    fresh = fresh.persist()
-    publish_messages(reply_messages(fresh), messages)
-    fresh.select("request_id").write.mode("append").parquet(published)
-    fresh.unpersist()
+        last = done.agg(F.max("publish_batch")).first()[0] or 0
+    except AnalysisException:
+        done, last = None, 0
+    number = last + 1
+    fresh = replies if done is None else replies.join(done.select("request_id"), "request_id", "left_anti")
+    fresh = write_and_read_back(fresh, f"{messages}_staged/batch_{number:06d}")
+    if fresh.isEmpty():
+        return
+    publish_messages(reply_messages(fresh), f"{messages}/batch_{number:06d}", mode="overwrite")
+    (fresh.select("request_id", F.lit(number).alias("publish_batch"))
+          .write.mode("append").parquet(published))
 
 
 def medallion_refresh(spark: SparkSession, replies: DataFrame, root: str) -> PhotoLayers:
@@ -532,7 +541,7 @@ def medallion_refresh(spark: SparkSession, replies: DataFrame, root: str) -> Pho
     layers = PhotoLayers(root)
     messages = f"{root}/messages"
     publish_new_replies(spark, replies, messages, f"{root}/published_requests")
-    layers.run_all(spark, messages)
+    layers.run_all(spark, f"{messages}/*")
     return layers
 
 

@@ -75,7 +75,7 @@ def to_messages(df: DataFrame, key: str | None, value_columns: list | None = Non
 
 
 def publish_messages(messages: DataFrame, target: str, transport: str = "files",
-                     options: dict[str, str] | None = None) -> None:
+                     options: dict[str, str] | None = None, mode: str = "append") -> None:
     """Append messages (``msg_key``, ``msg_value`` text or bytes, ``topic``) to a topic or folder.
 
     The write runs on the executors. A retried task may publish a record again,
@@ -95,4 +95,4 @@ def publish_messages(messages: DataFrame, target: str, transport: str = "files",
         return
     if transport != "files":
         raise ValueError(f"unknown transport {transport!r}")
-    out.write.mode("append").parquet(target)
+    out.write.mode(mode).parquet(target)

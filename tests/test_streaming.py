@@ -59,10 +59,10 @@ def test_medallion_rerun_changes_nothing(spark, sf_tiny, tmp_path):
     root = str(tmp_path / "flow")
     layers = photos.medallion_refresh(spark, replies, root)
     first = rows_of(layers.table(spark, layers.gold_camera_sol).collect())
-    messages = spark.read.parquet(f"{root}/messages").count()
+    messages = spark.read.parquet(f"{root}/messages/*").count()
     layers = photos.medallion_refresh(spark, replies, root)
     assert rows_of(layers.table(spark, layers.gold_camera_sol).collect()) == first
-    assert spark.read.parquet(f"{root}/messages").count() == messages
+    assert spark.read.parquet(f"{root}/messages/*").count() == messages
     records = photos.response_records(replies).count()
     assert messages == records and sum(r[3] for r in first) <= records
 
@@ -93,3 +93,13 @@ def test_backlog_drained_in_bounded_batches(spark, sf_tiny, tmp_path):
     gold = layers.table(spark, layers.gold_camera_sol)
     batch_gold = photos.camera_sol_date_counts(photos.batch_silver(spark, sf_tiny))
     assert rows_of(gold.collect()) == rows_of(batch_gold.collect())
+
+
+def test_publish_repeated_after_a_failure_does_not_duplicate(spark, sf_tiny, tmp_path):
+    replies = photos.read_replies(spark, sf_tiny)
+    root = str(tmp_path / "flow")
+    # A previous run wrote its messages but failed before recording the published ids.
+    from silverline.sources.messages import publish_messages
+    publish_messages(photos.reply_messages(replies), f"{root}/messages/batch_000001")
+    photos.medallion_refresh(spark, replies, root)
+    assert spark.read.parquet(f"{root}/messages/*").count() == photos.response_records(replies).count()
