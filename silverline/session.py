@@ -15,12 +15,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "silverline", master: str | None = None,
-                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+                  shuffle_partitions: int | None = None, rocksdb_state: bool = False,
+                  **conf: str) -> SparkSession:
     """Build a session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces partitions at run time,
     skew-join handling splits hot keys, and every timestamp is read in UTC.
+    ``rocksdb_state`` keeps streaming state in RocksDB instead of executor
+    memory, for aggregates with many groups; it must be chosen before a
+    checkpoint's first run.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -36,6 +43,8 @@ def build_session(app_name: str = "silverline", master: str | None = None,
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if rocksdb_state:
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE_STORE
     settings.update(conf)
     for key, value in settings.items():
         builder = builder.config(key, value)
