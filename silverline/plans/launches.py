@@ -47,6 +47,13 @@ def scan_launch_files(spark: SparkSession, path: str) -> DataFrame:
     return launch_rows(json_array_scan(spark, path, LAUNCH_FIELDS))
 
 
+def launch_report(spark: SparkSession, path: str) -> DataFrame:
+    """Success rate of crewed launches, read from landed JSON-array launch files."""
+    rows = scan_launch_files(spark, path)
+    return success_rate(rows, F.col("with_crew"), "success",
+                        ("crewed_launches", "successful_launches", "success_rate"))
+
+
 def crewed_success(launches: DataFrame) -> DataFrame:
     """Crewed launches, their successes, and the success rate as a percentage."""
     return success_rate(with_crew_flag(launches), F.col("with_crew"), "success",

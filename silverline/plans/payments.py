@@ -54,6 +54,13 @@ def spend_per_user(converted: DataFrame, dates: list[str]) -> DataFrame:
     return rounded_total(on_dates, ["user_id"], "amount_usd", 2, "total_amount_usd", "decimal(20,2)")
 
 
+def spend_report(spark: SparkSession, path: str, dates: list[str], report_table: str,
+                 rates=None) -> DataFrame:
+    """USD spend per user on ``dates`` from landed transaction CSV files, stored and read back."""
+    converted = convert_currency(read_payment_csv(spark, path), "amount", "currency", rates or USD_RATES)
+    return write_and_read_back(spend_per_user(converted, dates), report_table)
+
+
 def payments_usd_conversion(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every payment with its USD value."""
     return to_usd(read_payments(spark, sf_dir))

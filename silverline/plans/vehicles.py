@@ -72,6 +72,19 @@ def build_silver(spark: SparkSession, sf_dir: str, root: str) -> DataFrame:
     return write_and_read_back(to_silver(bronze), f"{root}/silver")
 
 
+def vehicle_medallion(raw: DataFrame, root: str) -> dict[str, str]:
+    """Build the bronze, silver and two gold tables under ``root``; returns their paths."""
+    spark = raw.sparkSession
+    paths = {"bronze": f"{root}/bronze", "silver": f"{root}/silver",
+             "daily_city_speed": f"{root}/gold/daily_city_speed",
+             "hourly_city_counts": f"{root}/gold/hourly_city_counts"}
+    table_overwrite(raw, paths["bronze"])
+    silver = write_and_read_back(to_silver(spark.read.parquet(paths["bronze"])), paths["silver"])
+    table_overwrite(daily_city_speed(silver).orderBy("city", "date"), paths["daily_city_speed"])
+    table_overwrite(hourly_city_counts(silver).orderBy("city", "hour"), paths["hourly_city_counts"])
+    return paths
+
+
 def vehicle_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cleaned, categorised observations with date and hour."""
     return build_silver(spark, sf_dir, run_folder(spark, "vehicles"))

@@ -75,6 +75,11 @@ def weekday_report(clean: DataFrame, by: list[str] | None = None) -> DataFrame:
                       ratio_of_means("tmp_mean", "dew_mean").alias("temp_dew_ratio"))
 
 
+def weather_report(raw: DataFrame) -> DataFrame:
+    """Clean raw readings and report them by weekday (all stations)."""
+    return weekday_report(clean_observations(raw))
+
+
 def weather_clean_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cleaned hourly readings in degrees, with the temperature minus dew point."""
     return clean_observations(read_readings(spark, sf_dir))
@@ -83,8 +88,7 @@ def weather_clean_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
 def weather_weekday_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Weekday temperature and dew-point report over all stations, exported as CSV."""
     root = run_folder(spark, "weather_report")
-    report = write_and_read_back(weekday_report(clean_observations(read_readings(spark, sf_dir))),
-                                 f"{root}/weekday_report")
+    report = write_and_read_back(weather_report(read_readings(spark, sf_dir)), f"{root}/weekday_report")
     csv_export(report, f"{root}/export/weekday_report", order_by=["day_order"], single_file=True)
     return report
 

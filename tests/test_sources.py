@@ -112,3 +112,10 @@ def test_unknown_transport_is_rejected(spark, tmp_path):
     with pytest.raises(ValueError):
         messages.publish_messages(spark.createDataFrame([("k", "v", "t")], "msg_key string, msg_value string, topic string"),
                                   str(tmp_path), transport="pigeon")
+
+
+def test_date_range(spark):
+    from silverline.sources.api import date_range
+    assert [r.day for r in date_range(spark, "2022-02-27", "2022-03-01").collect()] == \
+        ["2022-02-27", "2022-02-28", "2022-03-01"]
+    assert date_range(spark, "2022-03-02", "2022-03-01").count() == 0
