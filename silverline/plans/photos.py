@@ -134,9 +134,14 @@ def sol_totals(camera_sol: DataFrame) -> DataFrame:
     return period_totals(camera_sol, ["sol", "earth_date"], "photo_count")
 
 
-def read_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
+def read_message_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The landed photo message log as a batch table."""
-    return spread(spark.read.schema(MESSAGE_LOG).parquet(table_path(sf_dir, "photo_messages")), "msg_offset")
+    return spark.read.schema(MESSAGE_LOG).parquet(table_path(sf_dir, "photo_messages"))
+
+
+def read_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The message log spread over the cores first, for jobs that parse every message."""
+    return spread(read_message_log(spark, sf_dir), "msg_offset")
 
 
 def batch_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -322,7 +327,7 @@ def republished_messages(messages: DataFrame) -> DataFrame:
 
 def photo_republished_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Report photo message keys that were published more than once."""
-    return republished_messages(read_messages(spark, sf_dir))
+    return republished_messages(read_message_log(spark, sf_dir))
 
 
 # -- jobs over the landed API replies --------------------------------------------

@@ -33,7 +33,12 @@ WEEKDAY_COLUMNS = ["day_of_week", "day_order", "tmp_mean", "tmp_max", "tmp_min",
 
 
 def read_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spread(spark.read.parquet(table_path(sf_dir, "weather_readings")), "station", "observed")
+    return spark.read.parquet(table_path(sf_dir, "weather_readings"))
+
+
+def read_for_cleaning(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All readings, spread over the cores first: cleaning parses every column of every row."""
+    return spread(read_readings(spark, sf_dir), "station", "observed")
 
 
 def clean_observations(raw: DataFrame) -> DataFrame:
@@ -82,20 +87,20 @@ def weather_report(raw: DataFrame) -> DataFrame:
 
 def weather_clean_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cleaned hourly readings in degrees, with the temperature minus dew point."""
-    return clean_observations(read_readings(spark, sf_dir))
+    return clean_observations(read_for_cleaning(spark, sf_dir))
 
 
 def weather_weekday_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Weekday temperature and dew-point report over all stations, exported as CSV."""
     root = run_folder(spark, "weather_report")
-    report = write_and_read_back(weather_report(read_readings(spark, sf_dir)), f"{root}/weekday_report")
+    report = write_and_read_back(weather_report(read_for_cleaning(spark, sf_dir)), f"{root}/weekday_report")
     csv_export(report, f"{root}/export/weekday_report", order_by=["day_order"], single_file=True)
     return report
 
 
 def weather_station_weekday_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The weekday report per station, seven rows for every station."""
-    return weekday_report(clean_observations(read_readings(spark, sf_dir)), by=["station"])
+    return weekday_report(clean_observations(read_for_cleaning(spark, sf_dir)), by=["station"])
 
 
 def weather_sentinel_count(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -109,7 +114,7 @@ def weather_sentinel_count(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def weather_stage_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows before and after cleaning."""
-    raw = read_readings(spark, sf_dir)
+    raw = read_for_cleaning(spark, sf_dir)
     return stage_row_counts({"raw": raw, "clean": clean_observations(raw)})
 
 
@@ -186,7 +191,7 @@ def station_coverage(raw: DataFrame) -> DataFrame:
 
 def weather_station_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Share of each station's yearly readings that survive cleaning."""
-    return station_coverage(read_readings(spark, sf_dir))
+    return station_coverage(read_for_cleaning(spark, sf_dir))
 
 
 STATION_COVERAGE_SQL = f"""
