@@ -219,7 +219,7 @@ def _layers_from_log(spark: SparkSession, sf_dir: str, job: str) -> tuple[PhotoL
     layers = PhotoLayers(run_folder(spark, job))
     layers.run_all(spark, sf_dir.rstrip("/"), file_glob="photo_messages.parquet",
                    decode_partitions=spark.sparkContext.defaultParallelism)
-    return layers, read_messages(spark, sf_dir)
+    return layers, read_message_log(spark, sf_dir)
 
 
 # -- jobs over the message log -------------------------------------------------

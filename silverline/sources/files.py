@@ -65,8 +65,7 @@ def csv_scan_archive(spark: SparkSession, base: str, years: Iterable[int] | None
     else:
         reader = reader.option("inferSchema", str(infer_types).lower())
     df = reader.csv(f"{base.rstrip('/')}/{year_glob}/{station_glob}.csv")
-    path = F.input_file_name()
-    parts = F.split(path, "/")
+    parts = F.split(F.col("_metadata.file_path"), "/")
     return (df.withColumn("year", F.element_at(parts, -2).try_cast("int"))
               .withColumn("station_file", F.regexp_replace(F.element_at(parts, -1), r"\.csv$", "")))
 
