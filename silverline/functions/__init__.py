@@ -21,6 +21,7 @@ from silverline.functions.columns import (
     to_number_or_null,
     utc_date,
     weekday_name,
+    weekday_of_order,
 )
 
 __all__ = [
@@ -43,4 +44,5 @@ __all__ = [
     "to_number_or_null",
     "utc_date",
     "weekday_name",
+    "weekday_of_order",
 ]

@@ -88,6 +88,15 @@ def weekday_name(date: ColumnOrName) -> Column:
     return F.date_format(_col(date), "EEEE")
 
 
+# English weekday names, Monday first, as numbered by ``day_order``.
+WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
+
+def weekday_of_order(order: ColumnOrName) -> Column:
+    """English weekday name of a ``day_order`` number (1 = Monday ... 7 = Sunday)."""
+    return F.try_element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), _col(order).cast("int"))
+
+
 def day_order(date: ColumnOrName) -> Column:
     """Weekday number of a DATE, 1 for Monday to 7 for Sunday."""
     return ((F.dayofweek(_col(date)) + F.lit(5)) % F.lit(7) + F.lit(1)).cast("int")

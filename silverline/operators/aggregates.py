@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from silverline.functions import day_order, round_ratio_half_up, weekday_name
+from silverline.functions import day_order, round_ratio_half_up, weekday_of_order
 
 
 def daily_counts_with_status(df: DataFrame, day: str, key: str, status: str, position: str,
@@ -42,8 +42,7 @@ def weekday_stats(df: DataFrame, date: str, measures: Sequence[str],
     aggs = [funcs[s](m).alias(f"{m}_{s}") for m in measures for s in stats]
     return (df.withColumn("day_order", day_order(date))
               .groupBy(*by, "day_order").agg(*aggs)
-              .withColumn("day_of_week", weekday_name(F.date_add(F.lit("2024-01-01").cast("date"),
-                                                                 F.col("day_order") - 1))))
+              .withColumn("day_of_week", weekday_of_order("day_order")))
 
 
 def ratio_of_means(a_mean: Column | str, b_mean: Column | str) -> Column:

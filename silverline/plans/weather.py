@@ -17,7 +17,7 @@ from silverline.functions import (
     strip_suffix,
     to_number_or_null,
     utc_date,
-    weekday_name,
+    weekday_of_order,
 )
 from silverline.operators.aggregates import ratio_of_means, sentinel_count, stage_row_counts, weekday_stats
 from silverline.operators.cleaning import dedup_rows, drop_nulls, sentinel_to_null
@@ -74,8 +74,7 @@ def weekday_report(clean: DataFrame, by: list[str] | None = None) -> DataFrame:
     else:
         domain = clean.sparkSession.range(1, 8).select(F.col("id").cast("int").alias("day_order"))
     out = domain.join(stats, [*by, "day_order"], "left")
-    name = weekday_name(F.date_add(F.lit("2024-01-01").cast("date"), F.col("day_order") - 1))
-    return out.select(*by, name.alias("day_of_week"), F.col("day_order").cast("int"),
+    return out.select(*by, weekday_of_order("day_order").alias("day_of_week"), F.col("day_order").cast("int"),
                       "tmp_mean", "tmp_max", "tmp_min", "dew_mean", "dew_max", "dew_min",
                       ratio_of_means("tmp_mean", "dew_mean").alias("temp_dew_ratio"))
 
