@@ -74,15 +74,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer partitions than that.
+    """Spread a scan over all cores when it yields far fewer partitions than that.
 
     A table stored as a few large row groups is read by a few tasks; when the
     per-row work after the scan is heavy (JSON decoding), hashing on a unique
-    key first lets every core share it. Large inputs already have enough
-    partitions and are left as they are.
+    key first lets every core share it. Below half the cores the parallel
+    parse outweighs the extra shuffle; inputs with more partitions are left as
+    they are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() * 2 >= cores:
         return df
     return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
