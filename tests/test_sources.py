@@ -119,3 +119,18 @@ def test_date_range(spark):
     assert [r.day for r in date_range(spark, "2022-02-27", "2022-03-01").collect()] == \
         ["2022-02-27", "2022-02-28", "2022-03-01"]
     assert date_range(spark, "2022-03-02", "2022-03-01").count() == 0
+
+
+def test_stream_append_to_a_catalog_table(spark, tmp_path):
+    from silverline.streaming.streams import stream_append
+
+    folder = str(tmp_path / "topic")
+    df = spark.createDataFrame([(1, "x"), (2, "y")], "id long, v string")
+    messages.publish_messages(messages.to_messages(df, "id", ["id", "v"], topic="t"), folder)
+    decoded = stream_decode(messages.message_stream(spark, folder), StructType.fromDDL("id long, v string"))
+    files.table_define(spark, "vitals_like", StructType.fromDDL("id long, v string"), "replace",
+                       location=str(tmp_path / "vitals_like"))
+    stream_append(decoded, "vitals_like", str(tmp_path / "cp"))
+    stream_append(decoded, "vitals_like", str(tmp_path / "cp"))
+    assert sorted(files.table_scan(spark, "vitals_like").collect()) == [(1, "x"), (2, "y")]
+    files.table_define(spark, "vitals_like", mode="drop")
