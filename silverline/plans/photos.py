@@ -102,10 +102,16 @@ SILVER = StructType([
 
 # -- transforms shared by batch and streaming --------------------------------
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Bronze rows: each message's JSON value flattened to typed columns (key dropped)."""
-    rec = json_decode("msg_value", PHOTO_RECORD)
-    flat = F.struct(*[field_path(rec, p).alias(c) for p, c in BRONZE_FIELDS.items()])
+def decode_messages(messages: DataFrame, record: StructType = PHOTO_RECORD) -> DataFrame:
+    """Bronze rows: each message's JSON value flattened to typed columns (key dropped).
+
+    Only the fields of ``record`` are decoded, so a deployment that adds a
+    field to the record schema adds a column to bronze from then on.
+    """
+    rec = json_decode("msg_value", record)
+    top = set(record.fieldNames())
+    flat = F.struct(*[field_path(rec, p).alias(c) for p, c in BRONZE_FIELDS.items()
+                      if p.split(".")[0] in top])
     return unpack_struct(messages, flat)
 
 
@@ -171,18 +177,22 @@ class PhotoLayers:
         self.checkpoints = f"{root}/_checkpoints"
 
     def run_bronze(self, spark: SparkSession, source: str, transport: str = "files",
-                   file_glob: str | None = None, decode_partitions: int | None = None) -> None:
+                   file_glob: str | None = None, decode_partitions: int | None = None,
+                   record: StructType = PHOTO_RECORD) -> None:
         """Decode every message that arrived since the last run and append it to bronze.
 
         ``decode_partitions`` spreads each micro-batch over that many tasks
         before decoding, for sources that arrive as a few large files.
+        ``record`` is the record schema of this deployment: when it gains a
+        field, bronze files written from then on carry the new column, and
+        readers (which merge the file schemas) see NULL in it for older rows.
         """
         schema = MESSAGE_LOG if transport == "files" else None
         stream = message_stream(spark, source, transport, topic=TOPIC, schema=schema, file_glob=file_glob,
                                 max_files_per_trigger=self.files_per_trigger if transport == "files" else None)
         if decode_partitions:
             stream = stream.repartition(decode_partitions)
-        stream_append(decode_messages(stream), self.bronze, f"{self.checkpoints}/bronze")
+        stream_append(decode_messages(stream, record), self.bronze, f"{self.checkpoints}/bronze")
 
     def run_silver(self, spark: SparkSession) -> None:
         """Refine the bronze rows appended since the last run into silver."""

@@ -103,3 +103,26 @@ def test_publish_repeated_after_a_failure_does_not_duplicate(spark, sf_tiny, tmp
     publish_messages(photos.reply_messages(replies), f"{root}/messages/batch_000001")
     photos.medallion_refresh(spark, replies, root)
     assert spark.read.parquet(f"{root}/messages/*").count() == photos.response_records(replies).count()
+
+
+def test_bronze_gains_a_new_field_and_keeps_old_rows(spark, sf_tiny, tmp_path):
+    first, second = _split_log(spark, sf_tiny, str(tmp_path / "staged"))
+    incoming = tmp_path / "incoming"
+    os.makedirs(incoming)
+    layers = photos.PhotoLayers(str(tmp_path / "layers"))
+    older = photos.StructType([f for f in photos.PHOTO_RECORD.fields if f.name != "sample_type"])
+    os.rename(first, incoming / "a")
+    layers.run_bronze(spark, str(incoming / "*"), record=older)
+    assert "sample_type" not in layers.table(spark, layers.bronze).columns
+    os.rename(second, incoming / "b")
+    layers.run_bronze(spark, str(incoming / "*"))
+    bronze = layers.table(spark, layers.bronze)
+    expected = photos.decode_messages(photos.read_messages(spark, sf_tiny))
+    assert bronze.count() == expected.count()
+    # Only rows of the later run can carry sample_type; rows of the first run hold NULL.
+    later = photos.decode_messages(spark.read.parquet(str(incoming / "b")))
+    tagged_later = later.filter(F.col("sample_type").isNotNull()).count()
+    assert tagged_later > 0
+    assert bronze.filter(F.col("sample_type").isNotNull()).count() == tagged_later
+    layers.run_silver(spark)
+    assert layers.table(spark, layers.silver).count() == photos.batch_silver(spark, sf_tiny).count()
