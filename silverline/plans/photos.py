@@ -805,3 +805,23 @@ def collect_and_publish(spark: SparkSession, start_sol: int, end_sol: int, fetch
     landed = write_and_read_back(replies.withColumn("request_id", F.col("sol").cast("long")), land)
     publish_messages(reply_messages(landed), messages)
     return landed
+
+
+def camera_first_seen(silver: DataFrame) -> DataFrame:
+    """Per camera name as sent: silver rows, first and last sol, and first and last parsed earth date."""
+    return silver.groupBy("camera_name").agg(
+        F.count(F.lit(1)).alias("photos"),
+        F.min("sol").alias("first_sol"), F.max("sol").alias("last_sol"),
+        F.min("earth_date").alias("first_earth_date"), F.max("earth_date").alias("last_earth_date"))
+
+
+def photo_camera_first_seen(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """When each camera name first and last appears in silver, to catch renamed or miscased cameras."""
+    return camera_first_seen(batch_silver(spark, sf_dir))
+
+
+CAMERA_FIRST_SEEN_SQL = f"""
+SELECT camera_name, count(*) AS photos, min(sol) AS first_sol, max(sol) AS last_sol,
+       min(earth_date) AS first_earth_date, max(earth_date) AS last_earth_date
+FROM ({SILVER_SQL}) s GROUP BY camera_name
+"""

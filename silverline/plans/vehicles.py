@@ -8,7 +8,7 @@ tables are decomposable aggregates; the peak hour is a grouped ``max`` over
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from silverline.functions import date_and_hour
@@ -144,3 +144,28 @@ SELECT city, hour AS peak_hour, vehicle_count FROM (
   FROM ({HOURLY_CITY_COUNTS_SQL}) h WHERE hour IS NOT NULL) r
 WHERE rn = 1
 """
+
+
+def type_mix_by_hour(silver: DataFrame) -> DataFrame:
+    """Per city, hour and vehicle type: rows and their percentage of the city-hour's rows.
+
+    One aggregation; the city-hour total is a window over the aggregated rows,
+    which hold at most one row per vehicle type.
+    """
+    per_type = silver.groupBy("city", "hour", "vehicle_type").agg(F.count(F.lit(1)).alias("vehicles"))
+    total = F.sum("vehicles").over(Window.partitionBy("city", "hour"))
+    return per_type.withColumn("share_percent", F.col("vehicles").cast("double") * 100.0 / total)
+
+
+def vehicle_type_mix_by_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of each vehicle category per city and hour of day, to plan lanes by category."""
+    return type_mix_by_hour(to_silver(read_sightings(spark, sf_dir)))
+
+
+TYPE_MIX_SQL = f"""
+WITH s AS ({VEHICLE_SILVER_SQL}),
+t AS (SELECT city, hour, vehicle_type, count(*) AS vehicles FROM s GROUP BY 1, 2, 3),
+a AS (SELECT city, hour, count(*) AS n FROM s GROUP BY 1, 2)
+SELECT t.city, t.hour, t.vehicle_type, t.vehicles, CAST(t.vehicles AS DOUBLE) * 100.0 / a.n AS share_percent
+FROM t JOIN a ON t.city = a.city AND t.hour IS NOT DISTINCT FROM a.hour
+"""
