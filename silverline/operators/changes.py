@@ -222,6 +222,24 @@ def version_history(changes: DataFrame, version_col: str = "version") -> DataFra
              .orderBy(F.desc(version_col)))
 
 
+def states_per_version(post_rows: DataFrame, version: str, keys: Sequence[str],
+                       value_columns: Sequence[str], versions: Sequence[int]) -> DataFrame:
+    """Every key's values as they stood after each listed version, from its first version on.
+
+    ``post_rows`` holds each key's rows from the versions that touched it (at
+    most one per version). One row per (version, key) with the key present.
+    """
+    hist = post_rows.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct(F.col(version).cast("long").alias("ver"),
+                                             *[F.col(c) for c in value_columns]))).alias("h"))
+    vs = F.array(*[F.lit(int(v)).cast("long") for v in sorted(versions)]).cast("array<bigint>")
+    first = F.col("h")[0]["ver"]
+    per = hist.select(*keys, "h", F.explode(F.filter(vs, lambda v: v >= first)).alias("_v"))
+    state = F.try_element_at(F.filter("h", lambda x: x["ver"] <= F.col("_v")), F.lit(-1))
+    return per.select(F.col("_v").alias(version), *keys,
+                      *[state[c].alias(c) for c in value_columns])
+
+
 def changes_per_version(post_rows: DataFrame, version: str, keys: Sequence[str],
                         value_columns: Sequence[str], versions: Sequence[int]) -> DataFrame:
     """For every listed version V and every key that existed before V: values before and after V.

@@ -9,7 +9,7 @@ a version, plus the latest state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -20,6 +20,7 @@ from silverline.operators.changes import (
     changes_per_version,
     conform_schema,
     snapshot_as_of,
+    states_per_version,
     validate_batches,
     version_history,
 )
@@ -103,6 +104,19 @@ def traffic_metric_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
                 1).alias("avg_duration_change"))
 
 
+def traffic_source_share(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per accepted version, each traffic source's visits and share of all visits in the table
+    as it stood after that version."""
+    load = TrafficLoad(spark, read_batches(spark, sf_dir), run_folder(spark, "traffic"))
+    posts = load.log().filter(F.col("_change_type") != "update_preimage")
+    states = states_per_version(posts, "_commit_version", KEYS, VALUES, load.versions)
+    per_source = states.groupBy("_commit_version", "traffic_source").agg(
+        F.sum(F.col("visits").cast("long")).alias("visits"))
+    total = F.sum("visits").over(Window.partitionBy("_commit_version"))
+    return per_source.select(F.col("_commit_version").cast("int").alias("version"), "traffic_source",
+                             "visits", (F.col("visits").cast("double") * 100.0 / total).alias("share_percent"))
+
+
 def traffic_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The table's versions, newest first, with load time and inserted and updated rows."""
     load = TrafficLoad(spark, read_batches(spark, sf_dir), run_folder(spark, "traffic"))
@@ -178,3 +192,17 @@ SELECT CAST(a.batch AS INTEGER) AS version,
 FROM a JOIN f USING (site_id, traffic_source)
 GROUP BY a.batch
 """
+
+SOURCE_SHARE_SQL = f"""
+WITH a AS ({ACCEPTED_ROWS_SQL}),
+vers AS (SELECT DISTINCT batch AS v FROM a),
+f AS (SELECT site_id, traffic_source, min(batch) AS first_batch FROM a GROUP BY 1, 2),
+pairs AS (SELECT f.site_id, f.traffic_source, vers.v FROM f JOIN vers ON vers.v >= f.first_batch),
+st AS (SELECT p.site_id, p.traffic_source, p.v, a.visits,
+              row_number() OVER (PARTITION BY p.site_id, p.traffic_source, p.v ORDER BY a.batch DESC) AS rn
+       FROM pairs p JOIN a ON a.site_id = p.site_id AND a.traffic_source = p.traffic_source AND a.batch <= p.v),
+s AS (SELECT v, traffic_source, sum(CAST(visits AS BIGINT)) AS visits FROM st WHERE rn = 1 GROUP BY 1, 2)
+SELECT CAST(v AS INTEGER) AS version, traffic_source, CAST(visits AS BIGINT) AS visits,
+       CAST(visits AS DOUBLE) * 100.0 / sum(visits) OVER (PARTITION BY v) AS share_percent
+FROM s
+"""
