@@ -100,3 +100,13 @@ def test_changes_per_version_with_a_single_version(spark):
     out = {(r.batch, r.site): (r.after.visits, r.before.visits)
            for r in CH.changes_per_version(two, "batch", KEYS, ["visits", "dur"], [2, 3]).collect()}
     assert out == {(2, 1): (10, 10), (3, 1): (12, 10), (2, 2): (1, 1), (3, 2): (1, 1)}
+
+
+def test_states_per_version_matches_snapshots(spark, tmp_path):
+    table = CH.VersionedTable(spark, str(tmp_path / "t"), KEYS, ["visits", "dur"])
+    table.write_series(_batches(spark), "batch")
+    posts = table.log().filter(F.col("_change_type") != "update_preimage")
+    states = CH.states_per_version(posts, "_commit_version", KEYS, ["visits", "dur"], [1, 2, 3])
+    for v in (1, 2, 3):
+        got = states.filter(F.col("_commit_version") == v).drop("_commit_version")
+        assert sorted(got.collect()) == sorted(table.as_of(v).collect())
