@@ -96,3 +96,27 @@ def test_field_or_default(spark):
     df = spark.createDataFrame([({"s": "active"},), ({"s": None},), (None,)], "r struct<s: string>")
     out = [r.v for r in df.select(S.field_or_default("r", "s", "unknown").alias("v")).collect()]
     assert out == ["active", "unknown", "unknown"]
+
+
+def test_round_ratio_matches_exact_decimal_rounding(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+    from fractions import Fraction
+
+    rnd = random.Random(11)
+    pairs = [(rnd.randint(-10**12, 10**12), rnd.choice([1, 2, 3, 7, 8, 40, 400, 10**6 + 3, -8]))
+             for _ in range(2000)]
+    pairs += [(1, 8), (-1, 8), (5, 200), (-5, 200), (449, 8)]
+    df = spark.createDataFrame(pairs, "n long, d long")
+    got = [r.v for r in df.select(S.round_ratio_half_up("n", "d", 2).alias("v")).collect()]
+
+    def exact(n, d):
+        q = Fraction(n, d)
+        sign = -1 if q < 0 else 1
+        mag = abs(q) * 100
+        whole = int(mag)
+        frac = mag - whole
+        rounded = whole + (1 if frac >= Fraction(1, 2) else 0)
+        return float(Decimal(sign * rounded).scaleb(-2).quantize(Decimal("0.01"), ROUND_HALF_UP))
+
+    assert got == [exact(n, d) for n, d in pairs]
