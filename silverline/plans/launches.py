@@ -93,3 +93,32 @@ SELECT flight_number, name,
        details, rocket, success, coalesce(len(crew) > 0, false) AS with_crew
 FROM launches
 """
+
+
+def rocket_success(launches: DataFrame) -> DataFrame:
+    """Per rocket: launches, successes and success rate, and the same for crewed launches."""
+    crewed = F.col("with_crew")
+    return with_crew_flag(launches).groupBy("rocket").agg(
+        F.count(F.lit(1)).alias("launches"), F.count_if(F.col("success")).alias("successes"),
+        F.count_if(crewed).alias("crewed_launches"),
+        F.count_if(crewed & F.col("success")).alias("crewed_successes")).withColumns({
+            "success_rate": F.col("successes").cast("double") * 100.0 / F.col("launches"),
+            "crewed_success_rate": F.try_divide(F.col("crewed_successes").cast("double") * 100.0,
+                                                F.col("crewed_launches"))})
+
+
+def launch_rocket_success(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Success rate per rocket, with crewed launches counted separately."""
+    return rocket_success(read_launches(spark, sf_dir))
+
+
+ROCKET_SUCCESS_SQL = """
+SELECT rocket, count(*) AS launches, count_if(success) AS successes,
+       count_if(coalesce(len(crew) > 0, false)) AS crewed_launches,
+       count_if(coalesce(len(crew) > 0, false) AND success) AS crewed_successes,
+       CAST(count_if(success) AS DOUBLE) * 100.0 / count(*) AS success_rate,
+       CASE WHEN count_if(coalesce(len(crew) > 0, false)) = 0 THEN NULL
+            ELSE CAST(count_if(coalesce(len(crew) > 0, false) AND success) AS DOUBLE) * 100.0
+                 / count_if(coalesce(len(crew) > 0, false)) END AS crewed_success_rate
+FROM launches GROUP BY rocket
+"""
