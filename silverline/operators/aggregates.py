@@ -31,14 +31,28 @@ def daily_counts_with_status(df: DataFrame, day: str, key: str, status: str, pos
                    .drop("_last"))
 
 
+def exact_mean(measure: str, decimals: int) -> Column:
+    """Mean of a fixed-point measure with ``decimals`` places, from the exact integer sum.
+
+    Averaging doubles depends on the order partial sums are combined, so the
+    last bits can change between runs; summing the scaled integers cannot.
+    """
+    scale = 10 ** decimals
+    units = F.round(F.col(measure) * F.lit(scale)).cast("long")
+    return F.sum(units).cast("double") / F.count(measure) / F.lit(float(scale))
+
+
 def weekday_stats(df: DataFrame, date: str, measures: Sequence[str],
                   stats: Sequence[str] = ("mean", "max", "min"),
-                  by: Sequence[str] = ()) -> DataFrame:
+                  by: Sequence[str] = (), decimals: int | None = None) -> DataFrame:
     """Mean, max and min of each measure per weekday, in columns ``{measure}_{stat}``.
 
-    Adds ``day_of_week`` (English name) and ``day_order`` (1 = Monday).
+    Adds ``day_of_week`` (English name) and ``day_order`` (1 = Monday). With
+    ``decimals``, measures are fixed-point values and means are exact (see
+    ``exact_mean``).
     """
-    funcs = {"mean": F.avg, "max": F.max, "min": F.min}
+    mean = (lambda m: exact_mean(m, decimals)) if decimals is not None else F.avg
+    funcs = {"mean": mean, "max": F.max, "min": F.min}
     aggs = [funcs[s](m).alias(f"{m}_{s}") for m in measures for s in stats]
     return (df.withColumn("day_order", day_order(date))
               .groupBy(*by, "day_order").agg(*aggs)

@@ -67,7 +67,8 @@ def weekday_report(clean: DataFrame, by: list[str] | None = None) -> DataFrame:
     """
     by = by or []
     dated = clean.filter(F.col("observed").isNotNull()).withColumn("_date", utc_date("observed"))
-    stats = weekday_stats(dated, "_date", MEASURES, by=by).drop("day_of_week")
+    # Measures are whole tenths of a degree, so means are computed exactly.
+    stats = weekday_stats(dated, "_date", MEASURES, by=by, decimals=1).drop("day_of_week")
     if by:
         groups = clean.filter(F.col("observed").isNotNull()).select(*by).distinct()
         domain = groups.select(*by, F.explode(F.sequence(F.lit(1), F.lit(7))).alias("day_order"))
@@ -161,8 +162,11 @@ SELECT 'clean' AS stage, count(*) AS row_count FROM ({CLEAN_OBSERVATIONS_SQL}) c
 
 WEEKDAY_REPORT_SQL = f"""
 WITH c AS (SELECT * FROM ({CLEAN_OBSERVATIONS_SQL}) x WHERE observed IS NOT NULL),
-s AS (SELECT isodow(observed) AS day_order, avg(tmp) AS tmp_mean, max(tmp) AS tmp_max, min(tmp) AS tmp_min,
-             avg(dew) AS dew_mean, max(dew) AS dew_max, min(dew) AS dew_min
+s AS (SELECT isodow(observed) AS day_order,
+             CAST(sum(CAST(round(tmp * 10) AS BIGINT)) AS DOUBLE) / count(tmp) / 10.0 AS tmp_mean,
+             max(tmp) AS tmp_max, min(tmp) AS tmp_min,
+             CAST(sum(CAST(round(dew * 10) AS BIGINT)) AS DOUBLE) / count(dew) / 10.0 AS dew_mean,
+             max(dew) AS dew_max, min(dew) AS dew_min
       FROM c GROUP BY 1),
 d AS (SELECT * FROM (VALUES (1, 'Monday'), (2, 'Tuesday'), (3, 'Wednesday'), (4, 'Thursday'),
                             (5, 'Friday'), (6, 'Saturday'), (7, 'Sunday')) v(day_order, day_of_week))
@@ -209,8 +213,11 @@ FROM r LEFT JOIN c ON r.station = c.station AND r.year IS NOT DISTINCT FROM c.ye
 
 STATION_WEEKDAY_REPORT_SQL = f"""
 WITH c AS (SELECT * FROM ({CLEAN_OBSERVATIONS_SQL}) x WHERE observed IS NOT NULL),
-s AS (SELECT station, isodow(observed) AS day_order, avg(tmp) AS tmp_mean, max(tmp) AS tmp_max,
-             min(tmp) AS tmp_min, avg(dew) AS dew_mean, max(dew) AS dew_max, min(dew) AS dew_min
+s AS (SELECT station, isodow(observed) AS day_order,
+             CAST(sum(CAST(round(tmp * 10) AS BIGINT)) AS DOUBLE) / count(tmp) / 10.0 AS tmp_mean,
+             max(tmp) AS tmp_max, min(tmp) AS tmp_min,
+             CAST(sum(CAST(round(dew * 10) AS BIGINT)) AS DOUBLE) / count(dew) / 10.0 AS dew_mean,
+             max(dew) AS dew_max, min(dew) AS dew_min
       FROM c GROUP BY 1, 2),
 d AS (SELECT * FROM (VALUES (1, 'Monday'), (2, 'Tuesday'), (3, 'Wednesday'), (4, 'Thursday'),
                             (5, 'Friday'), (6, 'Saturday'), (7, 'Sunday')) v(day_order, day_of_week)),

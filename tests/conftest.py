@@ -58,13 +58,13 @@ def _norm(v):
         v = v.to_pydatetime()
     if getattr(v, "tzinfo", None) is not None:
         v = v.replace(tzinfo=None)
-    if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 9)
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     return v
 
 
 def rows_of(records) -> list[tuple]:
-    """Rows as comparable tuples (doubles rounded to 9 places, timestamps naive)."""
+    """Rows as comparable tuples (exact values; NaN comparable; timestamps naive)."""
     out = [tuple(_norm(x) for x in r) for r in records]
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
 
