@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from silverline.operators.quality import expect_not_null, expect_regex, quality_report
+from silverline.session import table_path
 from silverline.sources.files import csv_scan_typed, csv_scan_untyped, write_and_read_back
 
 SUPPLIERS = StructType([
@@ -75,3 +77,28 @@ UNTYPED_SCAN_SQL = """
 SELECT CAST(supplier_id AS VARCHAR) AS supplier_id, supplier_name, contact_email, contact_phone, address
 FROM supplier_contacts
 """
+
+
+def email_domains(suppliers: DataFrame) -> DataFrame:
+    """Per lower-cased domain of the valid contact e-mails: the number of suppliers."""
+    email = F.regexp_replace("contact_email", "\\n$", "")
+    valid = suppliers.filter(F.col("contact_email").isNotNull() &
+                             F.col("contact_email").rlike(f"(?d){EMAIL_PATTERN}"))
+    domain = F.lower(F.substring_index(email, "@", -1))
+    return valid.groupBy(domain.alias("domain")).agg(F.count(F.lit(1)).alias("suppliers"))
+
+
+def supplier_email_domains(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many suppliers share each e-mail domain, to spot shared or disposable domains."""
+    return email_domains(spark.read.parquet(table_path(sf_dir, "supplier_contacts")))
+
+
+EMAIL_DOMAINS_SQL = """
+WITH e AS (
+  SELECT CASE WHEN suffix(contact_email, chr(10)) THEN left(contact_email, length(contact_email) - 1)
+              ELSE contact_email END AS email
+  FROM supplier_contacts WHERE contact_email IS NOT NULL)
+SELECT lower(split_part(email, '@', -1)) AS domain, count(*) AS suppliers
+FROM e WHERE regexp_matches(email, '^[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\\.[a-zA-Z0-9-.]+$')
+GROUP BY 1
+"""

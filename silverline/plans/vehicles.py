@@ -169,3 +169,26 @@ a AS (SELECT city, hour, count(*) AS n FROM s GROUP BY 1, 2)
 SELECT t.city, t.hour, t.vehicle_type, t.vehicles, CAST(t.vehicles AS DOUBLE) * 100.0 / a.n AS share_percent
 FROM t JOIN a ON t.city = a.city AND t.hour IS NOT DISTINCT FROM a.hour
 """
+
+
+SPEED_LIMIT = 90
+
+
+def speeding_by_city(silver: DataFrame, limit: int = SPEED_LIMIT) -> DataFrame:
+    """Per city and date: observations, those above ``limit`` km/h, and their percentage."""
+    return silver.groupBy("city", "date").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.count_if(F.col("speed") > limit).alias("speeding")).withColumn(
+        "speeding_percent", F.col("speeding").cast("double") * 100.0 / F.col("observations"))
+
+
+def vehicle_speeding_by_city(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of observations above the speed limit per city and day, to target enforcement."""
+    return speeding_by_city(to_silver(read_sightings(spark, sf_dir)))
+
+
+SPEEDING_SQL = f"""
+SELECT city, date, count(*) AS observations, count_if(speed > 90) AS speeding,
+       CAST(count_if(speed > 90) AS DOUBLE) * 100.0 / count(*) AS speeding_percent
+FROM ({VEHICLE_SILVER_SQL}) s GROUP BY city, date
+"""
