@@ -134,3 +134,15 @@ def test_stream_append_to_a_catalog_table(spark, tmp_path):
     stream_append(decoded, "vitals_like", str(tmp_path / "cp"))
     assert sorted(files.table_scan(spark, "vitals_like").collect()) == [(1, "x"), (2, "y")]
     files.table_define(spark, "vitals_like", mode="drop")
+
+
+def test_command_line_runner(spark, sf_tiny, tmp_path):
+    from silverline.__main__ import main
+    from silverline.plans import photos
+
+    out = str(tmp_path / "counts")
+    main(["photos.photo_camera_sol_counts", "--input", sf_tiny, "--output", out])
+    expected = photos.photo_camera_sol_counts(spark, sf_tiny)
+    assert sorted(spark.read.parquet(out).collect()) == sorted(expected.collect())
+    with pytest.raises(SystemExit):
+        main(["photos.no_such_job", "--input", sf_tiny, "--output", out])
