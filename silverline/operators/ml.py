@@ -57,6 +57,7 @@ def kmeans_cluster(df: DataFrame, features: str, k: int = 3, seed: int = 1, max_
     point: every row is nearest to the mean of its own cluster. Cluster
     numbers are arbitrary.
     """
+    checkpoint_root(df.sparkSession)
     data = df.withColumn("_features", _vector(features)).persist(StorageLevel.MEMORY_AND_DISK)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features",
                    predictionCol=output).fit(data)
@@ -72,9 +73,11 @@ def kmeans_cluster(df: DataFrame, features: str, k: int = 3, seed: int = 1, max_
         if nxt.filter(F.col("_next") != F.col(output)).limit(1).count() == 0:
             break
         # Cut the lineage each step so the plan does not grow with the iterations.
-        checkpoint_root(df.sparkSession)
         current = nxt.withColumn(output, F.col("_next")).drop("_next").checkpoint(eager=True)
-    return current.drop("_features")
+    # Store the final assignment, then release the cached features.
+    result = current.drop("_features").checkpoint(eager=True)
+    data.unpersist()
+    return result
 
 
 def pca_project(df: DataFrame, features: str, k: int = 2, prefix: str = "pca") -> DataFrame:
