@@ -567,17 +567,6 @@ def photo_medallion_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
         "camera_name", "sol", "earth_date", F.col("photo_count").cast("long"))
 
 
-__all__ = [
-    "PhotoLayers", "decode_messages", "refine",
-    "photo_camera_sol_counts", "photo_bronze_ingest", "photo_silver_refine",
-    "photo_gold_camera_sol", "photo_gold_camera_rate", "photo_gold_sol_totals",
-    "photo_stage_counts", "photo_most_active_sols", "approx_distinct_photos_per_camera",
-    "photo_undecodable_messages", "photo_republished_messages", "photo_response_records",
-    "photo_fetch_status_log", "photo_missing_days", "photo_daily_camera_stats",
-    "photo_daily_stats_readback", "photo_publish_messages", "photo_medallion_refresh",
-]
-
-
 # Check SQL (DuckDB, tables as views under their names).
 BRONZE_SQL = """
 WITH m AS (
