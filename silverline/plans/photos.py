@@ -1,7 +1,7 @@
-"""Rover photo archive: API replies, message log, and bronze / silver / gold layers.
+"""Rover photo archive: the message log and its bronze / silver / gold layers.
 
-Flow: landed API replies -> one keyed JSON message per photo record ->
-bronze (flat typed columns, every message, schema grows with new fields) ->
+Flow (replies are published by ``photo_replies``): one keyed JSON message per
+photo record -> bronze (flat typed columns, every message, schema grows with new fields) ->
 silver (six typed columns, incomplete rows and sols above 250 removed, copies
 kept) -> gold (photo counts per camera, sol and earth date; per-camera rate;
 per-sol totals). Each layer runs incrementally with its own checkpoint.
@@ -9,14 +9,11 @@ per-sol totals). Each layer runs incrementally with its own checkpoint.
 Scale notes: decoding and refining are narrow, per-row expressions. The gold
 counts are decomposable aggregates, so the hot camera and the big sol 0 are
 combined map-side. The per-sol totals and per-camera rates are exact roll-ups
-of the camera gold table, so only one stateful aggregate is kept. Choosing the
-reply that counts for a rover-day is an aggregate on narrow columns followed
-by a join; reply bodies are never shuffled through a window.
+of the camera gold table, so only one stateful aggregate is kept.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -29,13 +26,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from silverline.functions import (
-    field_path,
-    json_decode,
-    json_object_or_null,
-    parse_utc_timestamp,
-    text_date,
-)
+from silverline.functions import field_path, json_decode, json_object_or_null, parse_utc_timestamp
 from silverline.operators.aggregates import (
     counts_by_key_period,
     period_totals,
@@ -45,10 +36,8 @@ from silverline.operators.aggregates import (
 from silverline.operators.cleaning import unpack_struct
 from silverline.operators.ordering import top_k
 from silverline.session import run_folder, spread, table_path
-from silverline.sources.api import api_scan_by_date, api_scan_by_index, parse_replies
 from silverline.sources.files import csv_export, write_and_read_back
-from silverline.sources.jdbc import jdbc_append, jdbc_create_table_if_absent, jdbc_scan
-from silverline.sources.messages import message_stream, publish_messages
+from silverline.sources.messages import message_stream
 from silverline.streaming.streams import (
     stream_aggregate,
     stream_append,
@@ -340,233 +329,6 @@ def photo_republished_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return republished_messages(read_message_log(spark, sf_dir))
 
 
-# -- jobs over the landed API replies --------------------------------------------
-
-def read_replies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spread(spark.read.parquet(table_path(sf_dir, "photo_responses")), "request_id")
-
-
-def parsed_replies(replies: DataFrame) -> DataFrame:
-    """Replies with ``records`` (the photos array) and ``usable``."""
-    return parse_replies(replies, "photos", REPLY_RECORD)
-
-
-def counting_replies(parsed: DataFrame) -> DataFrame:
-    """The usable reply that counts per rover and requested day: latest ``fetched_at``,
-    ties to the greatest ``request_id``. One narrow row per rover-day."""
-    return (parsed.filter("usable")
-                  .groupBy("rover", "earth_date")
-                  .agg(F.max(F.struct("fetched_at", "request_id")).getField("request_id")
-                       .alias("request_id")))
-
-
-def flatten_records(records: DataFrame, keep: list[str]) -> DataFrame:
-    """Reply records to flat columns, keeping ``keep`` and ``position``."""
-    cols = [F.col(f"record.{p}").alias(c) for p, c in BRONZE_FIELDS.items() if c != "sample_type"]
-    return records.select(*keep, "position", *cols)
-
-
-def response_records(replies: DataFrame) -> DataFrame:
-    """One row per record of every usable reply, with its 0-based position."""
-    parsed = parsed_replies(replies)
-    exploded = parsed.filter("usable").select(
-        "request_id", F.posexplode("records").alias("position", "record"))
-    return flatten_records(exploded, ["request_id"]).withColumn("position", F.col("position").cast("int"))
-
-
-def photo_response_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Flatten every usable photo API reply into one row per photo record."""
-    return response_records(read_replies(spark, sf_dir))
-
-
-def fetch_status_log(replies: DataFrame) -> DataFrame:
-    """One row per request: outcome, record count, and whether a later usable reply replaced it."""
-    parsed = parsed_replies(replies).select(
-        "request_id", "rover", "earth_date", "status_code", "fetched_at", "usable",
-        F.when(F.col("usable"), F.size("records")).cast("int").alias("record_count"))
-    winners = counting_replies(parsed).select(F.col("request_id").alias("_winner"), "rover", "earth_date")
-    joined = parsed.join(winners, ["rover", "earth_date"], "left")
-    superseded = F.when(F.col("usable"), F.col("request_id") != F.col("_winner"))
-    return joined.select("request_id", "rover", text_date("earth_date").alias("earth_date"),
-                         "status_code", "fetched_at", "usable", "record_count",
-                         superseded.alias("superseded"))
-
-
-def photo_fetch_status_log(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the outcome of every photo API request as a table and return it."""
-    log = fetch_status_log(read_replies(spark, sf_dir))
-    return write_and_read_back(log, f"{run_folder(spark, 'photo_fetch_log')}/fetch_status")
-
-
-def missing_days(replies: DataFrame) -> DataFrame:
-    """Per rover, every day between its first and last requested date without a usable reply."""
-    parsed = parsed_replies(replies).select("rover", text_date("earth_date").alias("day"), "usable")
-    valid = parsed.filter(F.col("day").isNotNull())
-    span = valid.groupBy("rover").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    days = span.select("rover", F.explode(F.sequence("lo", "hi")).alias("earth_date"))
-    got = valid.filter("usable").select("rover", F.col("day").alias("earth_date")).distinct()
-    return days.join(got, ["rover", "earth_date"], "left_anti")
-
-
-def photo_missing_days(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Days in each rover's requested range that need to be fetched again."""
-    return missing_days(read_replies(spark, sf_dir))
-
-
-def daily_camera_stats(replies: DataFrame, start: str, end: str) -> DataFrame:
-    """Per rover, day and camera: photo count and the rover status at the end of the day.
-
-    One request per rover and day from ``start`` to ``end`` inclusive is
-    answered from the landed replies; per request only the usable reply that
-    counts is used, and the status is that of its last record.
-    """
-    rovers = replies.select("rover").distinct()
-    requests = rovers.select("rover", F.explode(F.sequence(F.lit(start).cast("date"),
-                                                           F.lit(end).cast("date"))).alias("day"))
-    requests = requests.select("rover", F.date_format("day", "yyyy-MM-dd").alias("earth_date"))
-    usable = parsed_replies(replies.select("request_id", "rover", "earth_date", "fetched_at",
-                                           "status_code", "body")).select(
-        "request_id", "rover", "earth_date", "fetched_at", "usable")
-    chosen = counting_replies(usable).join(requests, ["rover", "earth_date"], "left_semi")
-    # Only the replies that count are parsed into records.
-    replies_used = parsed_replies(replies.join(chosen.select("request_id"), "request_id", "left_semi"))
-    records = replies_used.select(
-        "rover", text_date("earth_date").alias("earth_date"),
-        F.try_element_at("records", F.lit(-1)).getField("rover").getField("status").alias("_last_status"),
-        F.posexplode("records").alias("position", "record"))
-    records = records.filter(F.col("earth_date").isNotNull() &
-                             F.col("record.camera.name").isNotNull())
-    counts = records.groupBy("rover", "earth_date", F.col("record.camera.name").alias("camera_name")).agg(
-        F.count(F.lit(1)).alias("photo_count"), F.max("_last_status").alias("_status"))
-    return counts.select("rover", "earth_date", "camera_name", "photo_count",
-                         F.coalesce("_status", F.lit("unknown")).alias("rover_status"))
-
-
-def _stats_database(spark: SparkSession, job: str) -> str:
-    url = spark.conf.get("spark.silverline.jdbc.url", None)
-    if url:
-        return url
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.silverline.jdbc.url to a database every executor can reach")
-    folder = run_folder(spark, job).removeprefix("file:")
-    return f"jdbc:derby:{folder}/statsdb;create=true"
-
-
-STATS_TABLE = "photo_daily_stats"
-STATS_COLUMNS = ("id BIGINT GENERATED ALWAYS AS IDENTITY PRIMARY KEY, rover VARCHAR(64), "
-                 "earth_date DATE, camera_name VARCHAR(256), photo_count BIGINT, "
-                 "rover_status VARCHAR(64)")
-
-
-def load_daily_stats(spark: SparkSession, sf_dir: str, url: str) -> DataFrame:
-    """Compute the daily camera statistics over the whole requested range and append them."""
-    replies = read_replies(spark, sf_dir)
-    bounds = replies.select(text_date("earth_date").alias("d")).agg(
-        F.min("d").alias("lo"), F.max("d").alias("hi")).first()
-    jdbc_create_table_if_absent(spark, url, STATS_TABLE, STATS_COLUMNS)
-    if bounds["lo"] is None:
-        return spark.createDataFrame([], "rover string, earth_date date, camera_name string, "
-                                         "photo_count bigint, rover_status string")
-    stats = daily_camera_stats(replies, str(bounds["lo"]), str(bounds["hi"]))
-    jdbc_append(stats, url, STATS_TABLE)
-    return stats
-
-
-def photo_daily_camera_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load per-day camera counts with the rover status into the SQL table; return the stored rows."""
-    url = _stats_database(spark, "photo_daily_stats")
-    load_daily_stats(spark, sf_dir, url)
-    return jdbc_scan(spark, url, STATS_TABLE).select(
-        "rover", "earth_date", "camera_name",
-        F.col("photo_count").cast("long"), "rover_status")
-
-
-def photo_daily_stats_readback(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fill the SQL table once, then read it back in parallel id-range partitions."""
-    url = _stats_database(spark, "photo_daily_readback")
-    load_daily_stats(spark, sf_dir, url)
-    return jdbc_scan(spark, url, STATS_TABLE, column="id", lower_bound=1, upper_bound=1000,
-                     num_partitions=4).select(
-        F.col("id").cast("long"), "rover", "earth_date", "camera_name",
-        F.col("photo_count").cast("long"), "rover_status")
-
-
-# -- publishing and the whole flow -------------------------------------------------
-
-def record_messages(records: DataFrame) -> DataFrame:
-    """One keyed JSON message per flat photo record, nested as the API sends it."""
-    value = F.struct(
-        "id", "sol",
-        F.struct(F.col("camera_id").alias("id"), F.col("camera_name").alias("name"),
-                 F.col("camera_rover_id").alias("rover_id"),
-                 F.col("camera_full_name").alias("full_name")).alias("camera"),
-        "img_src", "earth_date",
-        F.struct(F.col("rover_id").alias("id"), F.col("rover_name").alias("name"),
-                 "landing_date", "launch_date", "status").alias("rover"))
-    return records.select(F.col("id").cast("string").alias("msg_key"),
-                          F.to_json(value, {"ignoreNullFields": "false"}).alias("msg_value"),
-                          F.lit(TOPIC).alias("topic"))
-
-
-def reply_messages(replies: DataFrame) -> DataFrame:
-    """Messages for every record of every usable reply."""
-    parsed = parsed_replies(replies)
-    exploded = parsed.filter("usable").select("request_id", F.explode("records").alias("record"))
-    flat = exploded.select(
-        "request_id", *[F.col(f"record.{p}").alias(c) for p, c in BRONZE_FIELDS.items() if c != "sample_type"],
-        F.col("record.camera.rover_id").alias("camera_rover_id"))
-    return record_messages(flat)
-
-
-def photo_publish_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish each fetched photo record as a keyed JSON message to a message folder."""
-    folder = f"{run_folder(spark, 'photo_publish')}/messages"
-    publish_messages(reply_messages(read_replies(spark, sf_dir)), folder)
-    return spark.read.parquet(folder).select(
-        F.col("msg_key").cast("string").alias("msg_key"),
-        F.col("msg_value").cast("string").alias("msg_value"), "topic")
-
-
-def publish_new_replies(spark: SparkSession, replies: DataFrame, messages: str, published: str) -> None:
-    """Publish the records of replies not published before, then remember their ids.
-
-    Each publish goes to its own numbered folder under ``messages``, written
-    with overwrite, and the published request ids are recorded with that number
-    afterwards. A run that failed before recording its ids is repeated into the
-    same folder, so no record is published twice; a rerun with no new replies
-    publishes nothing.
-    """
-    try:
-        done = spark.read.parquet(published)
-        last = done.agg(F.max("publish_batch")).first()[0] or 0
-    except AnalysisException:
-        done, last = None, 0
-    number = last + 1
-    fresh = replies if done is None else replies.join(done.select("request_id"), "request_id", "left_anti")
-    fresh = write_and_read_back(fresh, f"{messages}_staged/batch_{number:06d}")
-    if fresh.isEmpty():
-        return
-    publish_messages(reply_messages(fresh), f"{messages}/batch_{number:06d}", mode="overwrite")
-    (fresh.select("request_id", F.lit(number).alias("publish_batch"))
-          .write.mode("append").parquet(published))
-
-
-def medallion_refresh(spark: SparkSession, replies: DataFrame, root: str) -> PhotoLayers:
-    """Publish new reply records, then run bronze, silver and gold in order."""
-    layers = PhotoLayers(root)
-    messages = f"{root}/messages"
-    publish_new_replies(spark, replies, messages, f"{root}/published_requests")
-    layers.run_all(spark, f"{messages}/*")
-    return layers
-
-
-def photo_medallion_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The whole photo flow from landed API replies to the exported gold tables."""
-    layers = medallion_refresh(spark, read_replies(spark, sf_dir), run_folder(spark, "photo_medallion"))
-    return layers.table(spark, layers.gold_camera_sol).select(
-        "camera_name", "sol", "earth_date", F.col("photo_count").cast("long"))
-
-
 # Check SQL (DuckDB, tables as views under their names).
 BRONZE_SQL = """
 WITH m AS (
@@ -649,152 +411,6 @@ FROM photo_messages WHERE msg_key IS NOT NULL
 GROUP BY msg_key HAVING count(*) >= 2
 """
 
-USABLE_REPLIES_SQL = """
-SELECT *, CASE WHEN status_code = 200 AND body IS NOT NULL AND json_valid(body)
-               THEN json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.photos') = 'ARRAY', false)
-               ELSE false END AS usable
-FROM photo_responses
-"""
-
-RESPONSE_RECORDS_SQL = f"""
-WITH u AS (SELECT request_id, json_extract(body, '$.photos[*]') AS arr FROM ({USABLE_REPLIES_SQL}) r WHERE usable),
-e AS (SELECT request_id, CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS position, unnest(arr) AS rec FROM u)
-SELECT request_id, position,
-       TRY_CAST(json_extract(rec, '$.id') AS BIGINT) AS id,
-       TRY_CAST(json_extract(rec, '$.sol') AS INTEGER) AS sol,
-       TRY_CAST(json_extract(rec, '$.camera.id') AS INTEGER) AS camera_id,
-       json_extract_string(rec, '$.camera.name') AS camera_name,
-       json_extract_string(rec, '$.camera.full_name') AS camera_full_name,
-       json_extract_string(rec, '$.img_src') AS img_src,
-       json_extract_string(rec, '$.earth_date') AS earth_date,
-       TRY_CAST(json_extract(rec, '$.rover.id') AS INTEGER) AS rover_id,
-       json_extract_string(rec, '$.rover.name') AS rover_name,
-       json_extract_string(rec, '$.rover.landing_date') AS landing_date,
-       json_extract_string(rec, '$.rover.launch_date') AS launch_date,
-       json_extract_string(rec, '$.rover.status') AS status
-FROM e
-"""
-
-FETCH_STATUS_SQL = f"""
-WITH u AS ({USABLE_REPLIES_SQL}),
-w AS (SELECT rover, earth_date, arg_max(request_id, (fetched_at, request_id)) AS winner
-      FROM u WHERE usable GROUP BY rover, earth_date)
-SELECT request_id, u.rover,
-       CASE WHEN regexp_full_match(u.earth_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
-            THEN CAST(try_strptime(u.earth_date, '%Y-%m-%d') AS DATE) END AS earth_date,
-       status_code, fetched_at, usable,
-       CASE WHEN usable THEN CAST(json_array_length(body, '$.photos') AS INTEGER) END AS record_count,
-       CASE WHEN usable THEN request_id <> w.winner END AS superseded
-FROM u LEFT JOIN w ON u.rover = w.rover AND u.earth_date = w.earth_date
-"""
-
-MISSING_DAYS_SQL = f"""
-WITH u AS (SELECT rover, usable,
-                  CASE WHEN regexp_full_match(earth_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
-                       THEN CAST(try_strptime(earth_date, '%Y-%m-%d') AS DATE) END AS d
-           FROM ({USABLE_REPLIES_SQL}) r),
-v AS (SELECT * FROM u WHERE d IS NOT NULL),
-span AS (SELECT rover, min(d) AS lo, max(d) AS hi FROM v GROUP BY rover),
-days AS (SELECT rover, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS earth_date FROM span)
-SELECT rover, earth_date FROM days
-WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.rover = days.rover AND v.d = days.earth_date AND v.usable)
-"""
-
-DAILY_CAMERA_STATS_SQL = f"""
-WITH u AS ({USABLE_REPLIES_SQL}),
-w AS (SELECT arg_max(request_id, (fetched_at, request_id)) AS request_id
-      FROM u WHERE usable AND regexp_full_match(earth_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
-        AND try_strptime(earth_date, '%Y-%m-%d') IS NOT NULL
-      GROUP BY rover, earth_date),
-r AS (SELECT u.rover, CAST(strptime(u.earth_date, '%Y-%m-%d') AS DATE) AS earth_date,
-             json_extract(u.body, '$.photos[*]') AS arr FROM u JOIN w USING (request_id)),
-e AS (SELECT rover, earth_date, arr[len(arr)] AS last_rec, unnest(arr) AS rec FROM r)
-SELECT rover, earth_date, json_extract_string(rec, '$.camera.name') AS camera_name, count(*) AS photo_count,
-       coalesce(max(json_extract_string(last_rec, '$.rover.status')), 'unknown') AS rover_status
-FROM e WHERE json_extract_string(rec, '$.camera.name') IS NOT NULL
-GROUP BY 1, 2, 3
-"""
-
-
-def rover_daily_status(replies: DataFrame) -> DataFrame:
-    """Per rover and valid requested day with a usable reply: the reply that counts,
-    its number of records, and the rover status of its last record (``unknown``
-    when missing or when the reply is empty)."""
-    parsed = parsed_replies(replies)
-    winners = counting_replies(parsed.select("request_id", "rover", "earth_date", "fetched_at", "usable"))
-    chosen = parsed.join(winners.select("request_id"), "request_id", "left_semi")
-    status = F.try_element_at("records", F.lit(-1)).getField("rover").getField("status")
-    return (chosen.select("rover", text_date("earth_date").alias("earth_date"), "request_id",
-                          F.size("records").cast("long").alias("photo_count"),
-                          F.coalesce(status, F.lit("unknown")).alias("rover_status"))
-                  .filter(F.col("earth_date").isNotNull()))
-
-
-def photo_rover_daily_status(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each rover's mission status per day, from the reply that counts for that day."""
-    return rover_daily_status(read_replies(spark, sf_dir))
-
-
-ROVER_DAILY_STATUS_SQL = f"""
-WITH u AS ({USABLE_REPLIES_SQL}),
-w AS (SELECT arg_max(request_id, (fetched_at, request_id)) AS request_id FROM u WHERE usable
-      GROUP BY rover, earth_date)
-SELECT rover, CAST(strptime(earth_date, '%Y-%m-%d') AS DATE) AS earth_date, request_id,
-       CAST(CASE WHEN usable THEN json_array_length(body, '$.photos') END AS BIGINT) AS photo_count,
-       coalesce(CASE WHEN usable THEN json_extract_string(body, '$.photos[#-1].rover.status') END,
-                'unknown') AS rover_status
-FROM u JOIN w USING (request_id)
-WHERE regexp_full_match(earth_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}') AND try_strptime(earth_date, '%Y-%m-%d') IS NOT NULL
-"""
-
-MEDALLION_GOLD_SQL = f"""
-WITH r AS ({RESPONSE_RECORDS_SQL})
-SELECT camera_name, sol,
-       CASE WHEN regexp_full_match(earth_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
-            THEN try_strptime(earth_date, '%Y-%m-%d') END AS earth_date,
-       count(*) AS photo_count
-FROM r
-WHERE id IS NOT NULL AND sol IS NOT NULL AND camera_name IS NOT NULL AND img_src IS NOT NULL
-  AND earth_date IS NOT NULL AND rover_name IS NOT NULL AND sol <= 250
-GROUP BY 1, 2, 3
-"""
-
-
-# -- live API ingestion -------------------------------------------------------------
-
-def daily_stats_pipeline(spark: SparkSession, rovers: list[str], start: str, end: str, fetch,
-                         url: str, land: str, max_parallel: int = 8) -> DataFrame:
-    """Fetch one reply per rover and day from the API, then load the daily camera statistics.
-
-    ``fetch(rover=..., earth_date=...)`` returns ``(status_code, body)`` and
-    runs on the executors, at most ``max_parallel`` at a time. Raw replies are
-    landed under ``land`` before parsing: the API is called once per request,
-    and the replies can be audited or replayed. Returns the rows appended to
-    the SQL table.
-    """
-    replies = None
-    for rover in rovers:
-        part = api_scan_by_date(spark, start, end, fetch, max_parallel, rover=rover)
-        replies = part if replies is None else replies.unionByName(part)
-    replies = write_and_read_back(replies.withColumn("request_id", F.monotonically_increasing_id()), land)
-    jdbc_create_table_if_absent(spark, url, STATS_TABLE, STATS_COLUMNS)
-    stats = daily_camera_stats(replies, start, end)
-    jdbc_append(stats, url, STATS_TABLE)
-    return stats
-
-
-def collect_and_publish(spark: SparkSession, start_sol: int, end_sol: int, fetch, messages: str,
-                        land: str, max_parallel: int = 8) -> DataFrame:
-    """Fetch one reply per sol, land the raw replies, and publish every record as a message.
-
-    ``fetch(sol=...)`` returns ``(status_code, body)``. A failed request gives
-    no records. Returns the landed replies.
-    """
-    replies = api_scan_by_index(spark, start_sol, end_sol, fetch, max_parallel, name="sol")
-    landed = write_and_read_back(replies.withColumn("request_id", F.col("sol").cast("long")), land)
-    publish_messages(reply_messages(landed), messages)
-    return landed
-
 
 def camera_first_seen(silver: DataFrame) -> DataFrame:
     """Per camera name as sent: silver rows, first and last sol, and first and last parsed earth date."""

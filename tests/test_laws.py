@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from silverline.plans import photos, routes
+from silverline.plans import photo_replies, photos, routes
 from silverline.sources.jdbc import jdbc_scan
 from tests.conftest import rows_of
 
@@ -29,30 +29,30 @@ def test_route_change_feed_matches_history_and_snapshots(spark, sf_small):
 
 
 def test_published_messages_parse_back_to_records(spark, sf_small):
-    msgs = photos.photo_publish_messages(spark, sf_small)
+    msgs = photo_replies.photo_publish_messages(spark, sf_small)
     assert {r.topic for r in msgs.select("topic").distinct().collect()} == {"rover-photos"}
     parsed = msgs.select("msg_key", F.from_json("msg_value", photos.REPLY_RECORD).alias("r"))
     flat = parsed.select(
         F.col("msg_key"), *[photos.field_path(F.col("r"), p).alias(c)
                             for p, c in photos.BRONZE_FIELDS.items() if c != "sample_type"])
-    records = photos.photo_response_records(spark, sf_small).drop("request_id", "position")
+    records = photo_replies.photo_response_records(spark, sf_small).drop("request_id", "position")
     assert flat.filter(F.col("msg_key").isNotNull() & (F.col("msg_key") != F.col("id").cast("string"))).count() == 0
     assert rows_of(flat.drop("msg_key").collect()) == rows_of(records.collect())
 
 
 def test_readback_has_unique_ids_and_the_loaded_rows(spark, sf_small):
-    back = photos.photo_daily_stats_readback(spark, sf_small).cache()
+    back = photo_replies.photo_daily_stats_readback(spark, sf_small).cache()
     assert back.filter(F.col("id").isNull()).count() == 0
     assert back.select("id").distinct().count() == back.count()
-    loaded = photos.photo_daily_camera_stats(spark, sf_small)
+    loaded = photo_replies.photo_daily_camera_stats(spark, sf_small)
     assert rows_of(back.drop("id").collect()) == rows_of(loaded.collect())
 
 
 def test_partitioned_read_does_not_depend_on_bounds(spark, sf_tiny, tmp_path):
     url = f"jdbc:derby:{tmp_path}/stats;create=true"
-    photos.load_daily_stats(spark, sf_tiny, url)
-    whole = rows_of(jdbc_scan(spark, url, photos.STATS_TABLE).collect())
+    photo_replies.load_daily_stats(spark, sf_tiny, url)
+    whole = rows_of(jdbc_scan(spark, url, photo_replies.STATS_TABLE).collect())
     for lower, upper, parts in [(1, 10, 3), (50, 60, 7), (-5, 1000000, 2)]:
-        part = jdbc_scan(spark, url, photos.STATS_TABLE, column="id", lower_bound=lower,
+        part = jdbc_scan(spark, url, photo_replies.STATS_TABLE, column="id", lower_bound=lower,
                          upper_bound=upper, num_partitions=parts)
         assert rows_of(part.collect()) == whole

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from silverline.plans import launches, payments, photos, places, traffic, vehicles, weather
+from silverline.plans import launches, payments, photo_replies, photos, places, traffic, vehicles, weather
 
 
 def plan_of(df) -> str:
@@ -13,7 +13,7 @@ def plan_of(df) -> str:
 
 BATCH_JOBS = [
     photos.photo_camera_sol_counts, photos.photo_republished_messages, photos.photo_undecodable_messages,
-    photos.photo_response_records, photos.photo_fetch_status_log, photos.photo_missing_days,
+    photo_replies.photo_response_records, photo_replies.photo_fetch_status_log, photo_replies.photo_missing_days,
     photos.photo_most_active_sols, photos.approx_distinct_photos_per_camera,
     weather.weather_clean_observations, weather.weather_station_weekday_report,
     payments.payments_usd_conversion, payments.approx_daily_active_users,

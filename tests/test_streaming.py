@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from silverline.plans import photos, vitals
+from silverline.plans import photo_replies, photos, vitals
 from silverline.session import table_path
 from tests.conftest import rows_of
 
@@ -55,15 +55,15 @@ def test_gold_laws(spark, sf_tiny):
 
 
 def test_medallion_rerun_changes_nothing(spark, sf_tiny, tmp_path):
-    replies = photos.read_replies(spark, sf_tiny)
+    replies = photo_replies.read_replies(spark, sf_tiny)
     root = str(tmp_path / "flow")
-    layers = photos.medallion_refresh(spark, replies, root)
+    layers = photo_replies.medallion_refresh(spark, replies, root)
     first = rows_of(layers.table(spark, layers.gold_camera_sol).collect())
     messages = spark.read.parquet(f"{root}/messages/*").count()
-    layers = photos.medallion_refresh(spark, replies, root)
+    layers = photo_replies.medallion_refresh(spark, replies, root)
     assert rows_of(layers.table(spark, layers.gold_camera_sol).collect()) == first
     assert spark.read.parquet(f"{root}/messages/*").count() == messages
-    records = photos.response_records(replies).count()
+    records = photo_replies.response_records(replies).count()
     assert messages == records and sum(r[3] for r in first) <= records
 
 
@@ -96,13 +96,13 @@ def test_backlog_drained_in_bounded_batches(spark, sf_tiny, tmp_path):
 
 
 def test_publish_repeated_after_a_failure_does_not_duplicate(spark, sf_tiny, tmp_path):
-    replies = photos.read_replies(spark, sf_tiny)
+    replies = photo_replies.read_replies(spark, sf_tiny)
     root = str(tmp_path / "flow")
     # A previous run wrote its messages but failed before recording the published ids.
     from silverline.sources.messages import publish_messages
-    publish_messages(photos.reply_messages(replies), f"{root}/messages/batch_000001")
-    photos.medallion_refresh(spark, replies, root)
-    assert spark.read.parquet(f"{root}/messages/*").count() == photos.response_records(replies).count()
+    publish_messages(photo_replies.reply_messages(replies), f"{root}/messages/batch_000001")
+    photo_replies.medallion_refresh(spark, replies, root)
+    assert spark.read.parquet(f"{root}/messages/*").count() == photo_replies.response_records(replies).count()
 
 
 def test_bronze_gains_a_new_field_and_keeps_old_rows(spark, sf_tiny, tmp_path):
