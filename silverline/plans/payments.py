@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
@@ -138,3 +138,25 @@ SELECT user_id, count_if(amount < 0) AS refunds,
 FROM ({USD_CONVERSION_SQL}) c
 GROUP BY user_id HAVING count_if(amount < 0) > 0
 """
+
+
+def currency_mix(payments_df: DataFrame) -> DataFrame:
+    """Per day and currency code as sent (NULL is its own code): payments and their share of the day.
+
+    The day total is a window over the aggregated rows, one per code.
+    """
+    per_code = payments_df.groupBy("txn_date", "currency").agg(F.count(F.lit(1)).alias("payments"))
+    total = F.sum("payments").over(Window.partitionBy("txn_date"))
+    return per_code.withColumn("share_percent", F.col("payments").cast("double") * 100.0 / total)
+
+
+def payments_currency_mix_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each day's mix of currency codes, to watch for unexpected or miscased codes."""
+    return currency_mix(read_payments(spark, sf_dir))
+
+
+CURRENCY_MIX_SQL = """
+SELECT txn_date, currency, count(*) AS payments,
+       CAST(count(*) AS DOUBLE) * 100.0 / sum(count(*)) OVER (PARTITION BY txn_date) AS share_percent
+FROM payments GROUP BY txn_date, currency
+"""

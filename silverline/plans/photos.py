@@ -430,3 +430,25 @@ SELECT camera_name, count(*) AS photos, min(sol) AS first_sol, max(sol) AS last_
        min(earth_date) AS first_earth_date, max(earth_date) AS last_earth_date
 FROM ({SILVER_SQL}) s GROUP BY camera_name
 """
+
+
+def sol_gaps(silver: DataFrame) -> DataFrame:
+    """Per rover name, every sol between its first and last sol in silver that has no photo."""
+    present = silver.select("rover_name", "sol").distinct()
+    span = present.groupBy("rover_name").agg(F.min("sol").alias("lo"), F.max("sol").alias("hi"))
+    sols = span.select("rover_name", F.explode(F.sequence("lo", "hi")).alias("sol"))
+    return sols.join(present, ["rover_name", "sol"], "left_anti")
+
+
+def photo_sol_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sols without photos inside each rover's active range, to plan re-fetches by sol."""
+    return sol_gaps(batch_silver(spark, sf_dir))
+
+
+SOL_GAPS_SQL = f"""
+WITH p AS (SELECT DISTINCT rover_name, sol FROM ({SILVER_SQL}) s),
+span AS (SELECT rover_name, min(sol) AS lo, max(sol) AS hi FROM p GROUP BY 1),
+sols AS (SELECT rover_name, CAST(unnest(range(lo, hi + 1)) AS INTEGER) AS sol FROM span)
+SELECT rover_name, sol FROM sols
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.rover_name = sols.rover_name AND p.sol = sols.sol)
+"""
