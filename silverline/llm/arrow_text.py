@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,19 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             first = last
 
 
+def importing(spark: SparkSession) -> SparkSession:
+    """Let this session's Python workers find the package where the driver found it.
+
+    That serves sessions whose workers share the driver's disk; a cluster gets
+    the package with ``--py-files`` or has it installed.
+    """
+    folder = str(Path(__file__).resolve().parents[2])
+    known = spark.sparkContext.environment.get("PYTHONPATH", "")
+    if folder not in known.split(os.pathsep):
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [known, folder]))
+    return spark
+
+
 def map_text(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | pa.Table | None],
              schema: str, column: str = "text", limit: int = SLICE_BYTES) -> DataFrame:
     """Apply ``work`` to bounded slices of rows; the text column has no nulls there."""
@@ -45,6 +60,7 @@ def map_text(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | pa
             elif made is not None:
                 yield made
 
+    importing(df.sparkSession)
     return df.mapInArrow(task, schema)
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from silverline.llm.arrow_text import map_text, share_file, shared_file
+from silverline.llm.arrow_text import importing, map_text, share_file, shared_file
 from silverline.llm.bpe import MergeTable, gather, merge_table, string_bytes
 from silverline.session import table_path
 
@@ -226,6 +226,7 @@ def encoded(docs: DataFrame, vocabulary: str, lexicon: str | None = None, text:
         flat, counts = codec(vocabulary, lexicon).encode(texts.cast(pa.large_string()).fill_null(""))
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), pa.array(flat, pa.int32()))
 
+    importing(docs.sparkSession)
     return docs.withColumn(ids, encode(F.col(text)))
 
 
