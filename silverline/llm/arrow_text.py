@@ -48,6 +48,13 @@ def importing(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def map_batches(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: str) -> DataFrame:
+    """Apply ``task`` to the Arrow batches of each partition."""
+    importing(df.sparkSession)
+    return df.mapInArrow(task, schema)
+
+
 def map_text(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | pa.Table | None],
              schema: str, column: str = "text", limit: int = SLICE_BYTES) -> DataFrame:
     """Apply ``work`` to bounded slices of rows; the text column has no nulls there."""
@@ -60,8 +67,7 @@ def map_text(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | pa
             elif made is not None:
                 yield made
 
-    importing(df.sparkSession)
-    return df.mapInArrow(task, schema)
+    return map_batches(df, task, schema)
 
 
 def share_file(spark: SparkSession, data: bytes, name: str) -> str:

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.llm.arrow_text import map_text
+from silverline.llm.arrow_text import map_batches, map_text
 from silverline.llm.components import connected_components
 from silverline.session import run_folder, table_path
 
@@ -95,7 +95,7 @@ def bit_statistics(codes: DataFrame) -> tuple[int, np.ndarray]:
         values = np.append(total.ravel(), rows)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["cell", "n"])
 
-    sums = codes.select("code").mapInArrow(work, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n"))
+    sums = map_batches(codes.select("code"), work, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n"))
     values = np.zeros(BITS * BITS + 1)
     for row in sums.collect():  # one row per pair of bits
         values[row.cell] = row.n
