@@ -20,8 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from silverline.llm.arrow_text import map_batches, map_text, text_slices
+from silverline.llm.arrow_text import importing, map_batches, map_text, text_slices
 from silverline.session import table_path
 
 MIN_WORDS = 50
@@ -214,6 +215,28 @@ def fit_field(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS
 
 # ---------------------------------------------------------------- documents
 
+def verdicts(texts: pa.Array, field: LineField, min_content: float) -> tuple[Lines, np.ndarray, np.ndarray, np.ndarray]:
+    """The lines of some texts; and for each text whether the counts reject it, its content share, and whether it stays."""
+    found = Lines(texts)
+    content = viterbi(field, found.measures, found.text)
+    size, inside = (np.bincount(found.text, w, found.count) for w in (found.sizes, found.sizes * content))
+    share = np.divide(inside, size, out=np.full(found.count, np.nan), where=size > 0)
+    failed = (found.n_words < MIN_WORDS) | (100 * found.n_repeat_words > MAX_REPEAT_PERCENT * found.n_words)
+    return found, failed, share, ~failed & (share >= min_content)
+
+
+def only_content(docs: DataFrame, field: LineField, min_content: float = MIN_CONTENT) -> DataFrame:
+    """The rows whose text stays, with all their columns."""
+
+    @F.arrow_udf(T.BooleanType())
+    def stays(texts: pa.Array) -> pa.Array:
+        parts = text_slices([pa.RecordBatch.from_arrays([texts], ["text"])], limit=SLICE_BYTES)
+        return pa.array(np.concatenate([np.zeros(0, bool), *(verdicts(p["text"], field, min_content)[-1] for p in parts)]))
+
+    importing(docs.sparkSession)
+    return docs.filter(stays("text"))
+
+
 def judge_lines(docs: DataFrame, field: LineField, min_content: float = MIN_CONTENT) -> DataFrame:
     """Counts, content share and verdict of every document.
 
@@ -225,14 +248,10 @@ def judge_lines(docs: DataFrame, field: LineField, min_content: float = MIN_CONT
     """
 
     def work(rows: pa.RecordBatch) -> pa.RecordBatch:
-        found = Lines(rows["text"])
-        content = viterbi(field, found.measures, found.text)
-        size, inside = (np.bincount(found.text, w, found.count) for w in (found.sizes, found.sizes * content))
-        share = np.divide(inside, size, out=np.full(found.count, np.nan), where=size > 0)
-        failed = (found.n_words < MIN_WORDS) | (100 * found.n_repeat_words > MAX_REPEAT_PERCENT * found.n_words)
+        found, failed, share, kept = verdicts(rows["text"], field, min_content)
         counts = [found.n_words, found.word_chars, found.n_symbols, found.n_dup_lines, found.n_repeat_words]
         return pa.RecordBatch.from_arrays(
-            [rows["doc_id"], *map(pa.array, counts), pa.array(failed), pa.array(~failed & (share >= min_content)),
+            [rows["doc_id"], *map(pa.array, counts), pa.array(failed), pa.array(kept),
              pa.array(share, from_pandas=True)],
             ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
              "content_share"])
