@@ -130,7 +130,7 @@ def fit_model(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
     if good.all() or not good.any():
         return QualityModel(np.zeros(INDICATORS), np.ones(INDICATORS), 0.0, (1.0, 2.0 if good.any() else 0.0))
     rows = [row.values.to_numpy() for row in table["has"]]
-    unseen = np.arange(len(rows)) % 4 == 0
+    unseen = np.random.default_rng(0).random(len(rows)) < 0.25
     fitted = fit_margins([r for r, u in zip(rows, unseen) if not u], good[~unseen])
     curve = fit_curve(fitted.margins([r for r, u in zip(rows, unseen) if u]), good[unseen])
     return QualityModel(fitted.weights, fitted.squares, fitted.bias, curve)
