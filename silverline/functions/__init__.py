@@ -8,10 +8,10 @@ from silverline.functions.columns import (
     difference,
     field_or_default,
     field_path,
+    is_json_object,
     is_non_empty,
     json_decode,
     json_encode,
-    json_object_or_null,
     parse_timestamp,
     parse_utc_timestamp,
     rescale,
@@ -31,10 +31,10 @@ __all__ = [
     "difference",
     "field_or_default",
     "field_path",
+    "is_json_object",
     "is_non_empty",
     "json_decode",
     "json_encode",
-    "json_object_or_null",
     "parse_timestamp",
     "parse_utc_timestamp",
     "rescale",

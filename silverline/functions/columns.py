@@ -8,9 +8,11 @@ so a job gives the same answer whatever zone the session runs in.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 ColumnOrName = Column | str
 
@@ -26,9 +28,8 @@ def strip_suffix(c: ColumnOrName, n: int) -> Column:
 
 
 def to_number_or_null(c: ColumnOrName) -> Column:
-    """Parse signed decimal text to double; junk, NaN and infinities give NULL."""
-    v = _col(c).try_cast("double")
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    """Parse a signed whole number from text to double; any other text gives NULL."""
+    return F.when(_col(c).rlike("^[+-]?[0-9]+$"), _col(c).try_cast("double"))
 
 
 def rescale(c: ColumnOrName, factor: float) -> Column:
@@ -127,20 +128,55 @@ def field_or_default(c: ColumnOrName, path: str, default) -> Column:
     return F.coalesce(field_path(c, path), F.lit(default))
 
 
-def json_decode(c: ColumnOrName, schema: StructType | str) -> Column:
-    """Decode UTF-8 JSON bytes or text holding one object into a struct.
+# Standard JSON only: double quotes, and no NaN or infinities.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
-    Fields that are missing, null or of the wrong type become NULL. Text that
-    is not one complete JSON object gives NULL in every field (the parser
-    alone would keep the fields read before a truncation).
+def is_json_object(c: ColumnOrName) -> Column:
+    """True when UTF-8 bytes or text are exactly one JSON object; NULL gives False.
+
+    Parsers stop after the first complete value and ignore what follows. Text
+    that is one value still parses inside an array and inside an object; any
+    trailing text breaks at least one of the two.
     """
     text = _col(c).cast("string")
-    return F.when(F.json_object_keys(text).isNotNull(), F.from_json(text, schema))
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & in_array.isNotNull() & in_object.isNotNull(), F.lit(False))
+
+
+def _as_sent(t: DataType, texts: Collection[str], name: str = "") -> DataType:
+    """The type to parse with: text fields keep the kind of their JSON value."""
+    if isinstance(t, StructType):
+        return StructType([StructField(f.name, _as_sent(f.dataType, texts, f.name)) for f in t.fields])
+    if isinstance(t, ArrayType):
+        return ArrayType(_as_sent(t.elementType, texts, name))
+    return VariantType() if isinstance(t, StringType) and name not in texts else t
 
 
-def json_object_or_null(c: ColumnOrName) -> Column:
-    """True when UTF-8 bytes or text parse as one JSON object, NULL-safe (False)."""
-    return F.coalesce(F.json_object_keys(_col(c).cast("string")).isNotNull(), F.lit(False))
+def _strings_only(value: Column, t: DataType, texts: Collection[str], name: str = "") -> Column:
+    """Take text fields from JSON strings; other kinds of value become NULL."""
+    if isinstance(t, StructType):
+        fields = [_strings_only(value[f.name], f.dataType, texts, f.name).alias(f.name) for f in t.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(t, ArrayType):
+        return F.transform(value, lambda x: _strings_only(x, t.elementType, texts, name))
+    if isinstance(t, StringType) and name not in texts:
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return value
+
+
+def json_decode(c: ColumnOrName, schema: StructType | str, numbers_as_text: Collection[str] = ()) -> Column:
+    """Decode UTF-8 JSON bytes or text holding one object into a struct.
+
+    Fields that are missing, null or of the wrong type become NULL; only the
+    text fields named in ``numbers_as_text`` also take numbers. Text that is not
+    exactly one JSON object gives NULL in every field.
+    """
+    target = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    text = _col(c).cast("string")
+    parsed = F.from_json(text, _as_sent(target, numbers_as_text), JSON_OPTIONS)
+    return F.when(is_json_object(text), _strings_only(parsed, target, numbers_as_text))
 
 
 def json_encode(columns: list[ColumnOrName] | Column, as_binary: bool = False) -> Column:

@@ -52,11 +52,12 @@ def require_not_null(df: DataFrame, columns: Sequence[str]) -> None:
 
 def guard_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Streaming form of ``require_not_null``: the query fails on the first NULL."""
-    cond = F.lit(False)
+    missing = F.lit(False)
     for c in columns:
-        cond = cond | F.col(c).isNull()
-    return df.withColumn("_guard", F.when(cond, F.raise_error(F.lit("NULL in a required column"))))\
-             .drop("_guard")
+        missing = missing | F.col(c).isNull()
+    # A filter decides about every row, so the check cannot be optimised away.
+    fail = F.raise_error(F.lit("NULL in a required column")).cast("boolean")
+    return df.filter(F.when(missing, fail).otherwise(F.lit(True)))
 
 
 def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
@@ -102,7 +103,7 @@ def validate_batches(batches: DataFrame, batch: str, keys: Sequence[str],
 def accepted_rows(batches: DataFrame, report: DataFrame, batch: str) -> DataFrame:
     """Rows of accepted batches only. The report has one row per batch."""
     ok = report.filter("accepted").select(batch)
-    return batches.join(F.broadcast(ok), batch, "left_semi")
+    return batches.join(ok, batch, "left_semi")
 
 
 # -- one batch at a time -----------------------------------------------------
@@ -229,15 +230,23 @@ def states_per_version(post_rows: DataFrame, version: str, keys: Sequence[str],
     ``post_rows`` holds each key's rows from the versions that touched it (at
     most one per version). One row per (version, key) with the key present.
     """
-    hist = post_rows.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(version).cast("long").alias("ver"),
-                                             *[F.col(c) for c in value_columns]))).alias("h"))
-    vs = F.array(*[F.lit(int(v)).cast("long") for v in sorted(versions)]).cast("array<bigint>")
-    first = F.col("h")[0]["ver"]
-    per = hist.select(*keys, "h", F.explode(F.filter(vs, lambda v: v >= first)).alias("_v"))
-    state = F.try_element_at(F.filter("h", lambda x: x["ver"] <= F.col("_v")), F.lit(-1))
-    return per.select(F.col("_v").alias(version), *keys,
-                      *[state[c].alias(c) for c in value_columns])
+    held = _held_values(post_rows, version, keys, value_columns)
+    first_and_on = F.filter(_versions(versions), lambda v: (v >= F.col("_ver")) & (v < F.col("_next")))
+    return held.select(F.explode(first_and_on).alias(version), *keys, *[F.col(f"_now.{c}").alias(c) for c in value_columns])
+
+
+def _versions(versions: Sequence[int]) -> Column:
+    return F.array(*[F.lit(int(v)).cast("long") for v in sorted(versions)]).cast("array<bigint>")
+
+
+def _held_values(post_rows: DataFrame, version: str, keys: Sequence[str], value_columns: Sequence[str]) -> DataFrame:
+    """Each key's values (``_now``) with the version they came with (``_ver``), the next
+    version that touched the key (``_next``), and the values before (``_past``)."""
+    by_key = Window.partitionBy(*keys).orderBy("_ver")
+    rows = post_rows.select(*keys, F.col(version).cast("long").alias("_ver"),
+                            F.struct(*[F.col(c) for c in value_columns]).alias("_now"))
+    return rows.select("*", F.coalesce(F.lead("_ver").over(by_key), F.lit(2**63 - 1)).alias("_next"),
+                       F.lag("_now").over(by_key).alias("_past"))
 
 
 def changes_per_version(post_rows: DataFrame, version: str, keys: Sequence[str],
@@ -248,16 +257,12 @@ def changes_per_version(post_rows: DataFrame, version: str, keys: Sequence[str],
     most one per version). Keys untouched by V appear with equal before and
     after values. The per-key history is bounded by the number of versions.
     """
-    hist = post_rows.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(version).cast("long").alias("ver"),
-                                             *[F.col(c) for c in value_columns]))).alias("h"))
-    vs = F.array(*[F.lit(int(v)).cast("long") for v in sorted(versions)]).cast("array<bigint>")
-    first = F.col("h")[0]["ver"]
-    per = hist.select(*keys, "h", F.explode(F.filter(vs, lambda v: v > first)).alias("_v"))
-    after = F.try_element_at(F.filter("h", lambda x: x["ver"] <= F.col("_v")), F.lit(-1))
-    before = F.try_element_at(F.filter("h", lambda x: x["ver"] < F.col("_v")), F.lit(-1))
-    return per.select(F.col("_v").alias(version), *keys,
-                      after.alias("after"), before.alias("before"))
+    held = _held_values(post_rows, version, keys, value_columns)
+    while_held = F.filter(_versions(versions), lambda v: (v < F.col("_next")) & (
+        (v > F.col("_ver")) | (v == F.col("_ver")) & F.col("_past").isNotNull()))
+    per = held.select(*keys, "_ver", "_now", "_past", F.explode(while_held).alias("_v"))
+    before = F.when(F.col("_v") == F.col("_ver"), F.col("_past")).otherwise(F.col("_now"))
+    return per.select(F.col("_v").alias(version), *keys, F.col("_now").alias("after"), before.alias("before"))
 
 
 # -- storage -------------------------------------------------------------------
@@ -289,11 +294,17 @@ class VersionedTable:
         (changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("_commit_version").parquet(self.log_path))
 
-    def latest_version(self) -> int | None:
+    def latest_version(self, before: int | None = None) -> int | None:
+        """The newest version in the log, or the newest one below ``before``."""
         try:
-            return self.log().agg(F.max("_commit_version")).first()[0]
-        except AnalysisException:
+            log = self.log()
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
+        if before is not None:
+            log = log.filter(F.col("_commit_version") < before)
+        return log.agg(F.max("_commit_version")).first()[0]
 
     def write_series(self, batches: DataFrame, version: str, at: Column | None = None) -> None:
         """Apply accepted batches in ``version`` order in one pass; store the log and the latest state."""
@@ -303,9 +314,13 @@ class VersionedTable:
             self.as_of(latest).write.mode("overwrite").parquet(self.state_path(latest))
 
     def merge(self, batch: DataFrame, version: int, at: Column | str | None = None) -> None:
-        """Merge one arriving batch as ``version``; the first version is a plain write."""
+        """Merge one arriving batch as ``version``; the first version is a plain write.
+
+        The merge starts from the newest earlier version, so repeating it, also
+        after a failure between its writes, gives the same log and state.
+        """
         cols = [*self.keys, *self.value_columns]
-        previous = self.latest_version()
+        previous = self.latest_version(before=version)
         if previous is None:
             current = self.spark.createDataFrame([], batch.select(*cols).schema)
         else:

@@ -15,8 +15,6 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from silverline.session import checkpoint_root
-
 
 def complete_vectors(df: DataFrame, column: str) -> DataFrame:
     """Rows whose array is non-null, has no NULL element and has the most common length.
@@ -50,34 +48,31 @@ def _nearest(column: str, centres: list[list[float]]) -> Column:
 
 
 def kmeans_cluster(df: DataFrame, features: str, k: int = 3, seed: int = 1, max_iter: int = 300,
-                   output: str = "cluster", refine_steps: int = 50) -> DataFrame:
+                   output: str = "cluster", refine_steps: int = 1000) -> DataFrame:
     """Add ``output`` (0..k-1) from seeded k-means on unscaled features.
 
-    MLlib fits the model; a few Lloyd steps then make the result a fixed
-    point: every row is nearest to the mean of its own cluster. Cluster
-    numbers are arbitrary.
+    MLlib fits the model; further steps then move the centres until no row
+    changes its cluster, so that every row is nearest to the mean of its own
+    cluster. Only centres pass from step to step. Raises an error when a cluster
+    is empty or when ``refine_steps`` are not enough. Cluster numbers are
+    arbitrary.
     """
-    checkpoint_root(df.sparkSession)
-    data = df.withColumn("_features", _vector(features)).persist(StorageLevel.MEMORY_AND_DISK)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features",
-                   predictionCol=output).fit(data)
-    current = model.transform(data).withColumn(output, F.col(output).cast("int"))
-    for _ in range(refine_steps):
-        rows = (current.groupBy(output)
-                       .agg(Summarizer.mean(F.col("_features")).alias("m")).collect())
-        centres = {r[output]: r["m"].toArray().tolist() for r in rows}
-        if len(centres) < k:
-            break
-        ordered = [centres[i] for i in range(k)]
-        nxt = current.withColumn("_next", _nearest(features, ordered).cast("int"))
-        if nxt.filter(F.col("_next") != F.col(output)).limit(1).count() == 0:
-            break
-        # Cut the lineage each step so the plan does not grow with the iterations.
-        current = nxt.withColumn(output, F.col("_next")).drop("_next").checkpoint(eager=True)
-    # Store the final assignment, then release the cached features.
-    result = current.drop("_features").checkpoint(eager=True)
-    data.unpersist()
-    return result
+    data = df.select(features, _vector(features).alias("_features")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features").fit(data)
+        centres = [c.tolist() for c in model.clusterCenters()]
+        for _ in range(refine_steps):
+            rows = data.groupBy(_nearest(features, centres).alias("i")).agg(Summarizer.mean(F.col("_features")).alias("m")).collect()
+            means = {r["i"]: r["m"].toArray().tolist() for r in rows}
+            if len(means) < k:
+                raise ValueError(f"k-means found only {len(means)} clusters that have rows, not {k}")
+            moved = [means[i] for i in range(k)]
+            if data.filter(_nearest(features, centres) != _nearest(features, moved)).isEmpty():
+                return df.withColumn(output, _nearest(features, moved).cast("int"))
+            centres = moved
+        raise RuntimeError(f"rows still change their cluster after {refine_steps} steps")
+    finally:
+        data.unpersist()
 
 
 def pca_project(df: DataFrame, features: str, k: int = 2, prefix: str = "pca") -> DataFrame:

@@ -30,8 +30,6 @@ def embedding_pca_projection(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def embedding_cluster_map(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each vector's cluster and 2-D coordinates; the two are fitted independently."""
-    vectors = read_vectors(spark, sf_dir)
-    clusters = kmeans_cluster(vectors, "embedding", K, SEED).select("vec_id", "cluster")
-    coords = pca_project(vectors, "embedding", 2).select("vec_id", "pca1", "pca2")
-    return clusters.join(coords, "vec_id").select("vec_id", F.col("cluster").cast("int"), "pca1", "pca2")
+    """Each vector's cluster and 2-D coordinates; both models see the same rows."""
+    clustered = kmeans_cluster(read_vectors(spark, sf_dir), "embedding", K, SEED)
+    return pca_project(clustered, "embedding", 2).select("vec_id", "cluster", "pca1", "pca2")

@@ -35,9 +35,8 @@ def with_crew_flag(launches: DataFrame) -> DataFrame:
 def launch_rows(raw: DataFrame) -> DataFrame:
     """Typed launch rows: ISO-8601 ``date_utc`` with a Z zone as a UTC timestamp
     (unparsable text such as TBD gives NULL) and the crew flag."""
-    ts = F.coalesce(
-        F.try_to_timestamp("date_utc", F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")),
-        F.try_to_timestamp("date_utc", F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")))
+    iso = F.col("date_utc").rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?Z$")
+    ts = F.when(iso, F.col("date_utc").try_cast("timestamp"))
     return with_crew_flag(raw).select("flight_number", "name", ts.alias("date_utc"), "details",
                                       "rocket", "success", "with_crew")
 

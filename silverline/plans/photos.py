@@ -26,7 +26,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from silverline.functions import field_path, json_decode, json_object_or_null, parse_utc_timestamp
+from silverline.functions import field_path, is_json_object, json_decode, parse_utc_timestamp
 from silverline.operators.aggregates import (
     counts_by_key_period,
     period_totals,
@@ -35,7 +35,7 @@ from silverline.operators.aggregates import (
 )
 from silverline.operators.cleaning import unpack_struct
 from silverline.operators.ordering import top_k
-from silverline.session import run_folder, spread, table_path
+from silverline.session import run_folder, scan_partitions, spread, table_path
 from silverline.sources.files import csv_export, write_and_read_back
 from silverline.sources.messages import message_stream
 from silverline.streaming.streams import (
@@ -161,8 +161,8 @@ class PhotoLayers:
         self.gold_camera_sol = f"{root}/gold/camera_sol"
         self.gold_camera_rate = f"{root}/gold/camera_rate"
         self.gold_sol_totals = f"{root}/gold/sol_totals"
-        self.export_camera_sol = f"{root}/export/agg_sol_cam_gold"
-        self.export_sol_totals = f"{root}/export/active_periods_gold"
+        self.export_camera_sol = f"{root}/export/camera_sol"
+        self.export_sol_totals = f"{root}/export/sol_totals"
         self.checkpoints = f"{root}/_checkpoints"
 
     def run_bronze(self, spark: SparkSession, source: str, transport: str = "files",
@@ -188,8 +188,12 @@ class PhotoLayers:
         bronze = table_change_stream(spark, self.bronze, BRONZE, self.files_per_trigger)
         stream_append(refine(bronze), self.silver, f"{self.checkpoints}/silver")
 
-    def run_gold(self, spark: SparkSession, state_partitions: int | None = 8) -> None:
-        """Update the running camera counts and replace the three gold tables and exports."""
+    def run_gold(self, spark: SparkSession, state_partitions: int | None = None) -> None:
+        """Update the running camera counts and replace the three gold tables and exports.
+
+        ``state_partitions`` fixes the state's partitions for the life of the
+        checkpoint; by default they follow ``spark.sql.shuffle.partitions``.
+        """
         layers = self
 
         def replace_gold(counts: DataFrame, epoch: int) -> None:
@@ -217,7 +221,7 @@ class PhotoLayers:
 def _layers_from_log(spark: SparkSession, sf_dir: str, job: str) -> tuple[PhotoLayers, DataFrame]:
     layers = PhotoLayers(run_folder(spark, job))
     layers.run_all(spark, sf_dir.rstrip("/"), file_glob="photo_messages.parquet",
-                   decode_partitions=spark.sparkContext.defaultParallelism)
+                   decode_partitions=scan_partitions(spark))
     return layers, read_message_log(spark, sf_dir)
 
 
@@ -233,7 +237,7 @@ def photo_bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the message log into the append-only bronze table; return the stored rows."""
     layers = PhotoLayers(run_folder(spark, "photo_bronze"))
     layers.run_bronze(spark, sf_dir.rstrip("/"), file_glob="photo_messages.parquet",
-                      decode_partitions=spark.sparkContext.defaultParallelism)
+                      decode_partitions=scan_partitions(spark))
     return layers.table(spark, layers.bronze).select(*BRONZE.fieldNames())
 
 
@@ -241,7 +245,7 @@ def photo_silver_refine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run bronze, then refine it incrementally into silver; return the silver rows."""
     layers = PhotoLayers(run_folder(spark, "photo_silver"))
     layers.run_bronze(spark, sf_dir.rstrip("/"), file_glob="photo_messages.parquet",
-                      decode_partitions=spark.sparkContext.defaultParallelism)
+                      decode_partitions=scan_partitions(spark))
     layers.run_silver(spark)
     return layers.table(spark, layers.silver).select(*SILVER.fieldNames())
 
@@ -295,7 +299,7 @@ def approx_distinct_photos_per_camera(spark: SparkSession, sf_dir: str) -> DataF
 def undecodable_messages(messages: DataFrame) -> DataFrame:
     """Messages whose value is NULL or does not parse as one JSON object, with the reason."""
     reason = (F.when(F.col("msg_value").isNull(), "null_value")
-               .when(~json_object_or_null("msg_value"), "malformed_json"))
+               .when(~is_json_object("msg_value"), "malformed_json"))
     return (messages.select("msg_offset", F.col("msg_key").cast("string").alias("msg_key"),
                             "published_at", reason.alias("reason"))
                     .filter(F.col("reason").isNotNull()))
@@ -310,13 +314,14 @@ def photo_undecodable_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def republished_messages(messages: DataFrame) -> DataFrame:
     """Keys sent more than once: copies, distinct payloads, first and last publish time.
 
-    The distinct count is planned as an aggregate on (key, value) first, so a
-    key with very many copies is spread over tasks.
+    Payloads are told apart by digest, so they are not shuffled themselves. The
+    distinct count is planned as an aggregate on (key, digest) first, so a key
+    with very many copies is spread over tasks.
     """
     return (messages.filter(F.col("msg_key").isNotNull())
                     .groupBy("msg_key")
                     .agg(F.count(F.lit(1)).alias("copies"),
-                         F.count_distinct("msg_value").alias("distinct_values"),
+                         F.count_distinct(F.unhex(F.sha2("msg_value", 256))).alias("distinct_values"),
                          F.min("published_at").alias("first_published"),
                          F.max("published_at").alias("last_published"))
                     .filter(F.col("copies") >= 2)

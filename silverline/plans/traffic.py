@@ -54,7 +54,7 @@ class TrafficLoad:
             f"{root}/batch_outcomes")
         ok = accepted_rows(batches, self.outcomes, "batch")
         load_times = ok.groupBy("batch").agg(F.max("loaded_at").alias("_at"))
-        timed = ok.join(F.broadcast(load_times), "batch")
+        timed = ok.join(load_times, "batch")
         self.table = VersionedTable(spark, f"{root}/traffic", KEYS, VALUES)
         self.table.write_series(timed, "batch", at=F.col("_at"))
         self.versions = sorted(r["batch"] for r in self.outcomes.filter("accepted").select("batch").collect())
@@ -108,10 +108,13 @@ def traffic_source_share(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per accepted version, each traffic source's visits and share of all visits in the table
     as it stood after that version."""
     load = TrafficLoad(spark, read_batches(spark, sf_dir), run_folder(spark, "traffic"))
-    posts = load.log().filter(F.col("_change_type") != "update_preimage")
-    states = states_per_version(posts, "_commit_version", KEYS, VALUES, load.versions)
-    per_source = states.groupBy("_commit_version", "traffic_source").agg(
-        F.sum(F.col("visits").cast("long")).alias("visits"))
+    # What a version adds to a source: its new values less those they replace.
+    visits = F.col("visits").cast("long")
+    added = load.log().groupBy("_commit_version", "traffic_source").agg(
+        F.sum(F.when(F.col("_change_type") == "update_preimage", -visits).otherwise(visits)).alias("added"))
+    so_far = Window.partitionBy("traffic_source").orderBy("_commit_version")
+    running = added.withColumn("visits", F.sum("added").over(so_far))
+    per_source = states_per_version(running, "_commit_version", ["traffic_source"], ["visits"], load.versions)
     total = F.sum("visits").over(Window.partitionBy("_commit_version"))
     return per_source.select(F.col("_commit_version").cast("int").alias("version"), "traffic_source",
                              "visits", (F.col("visits").cast("double") * 100.0 / total).alias("share_percent"))

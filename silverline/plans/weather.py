@@ -69,12 +69,12 @@ def weekday_report(clean: DataFrame, by: list[str] | None = None) -> DataFrame:
     dated = clean.filter(F.col("observed").isNotNull()).withColumn("_date", utc_date("observed"))
     # Measures are whole tenths of a degree, so means are computed exactly.
     stats = weekday_stats(dated, "_date", MEASURES, by=by, decimals=1).drop("day_of_week")
-    if by:
-        groups = clean.filter(F.col("observed").isNotNull()).select(*by).distinct()
-        domain = groups.select(*by, F.explode(F.sequence(F.lit(1), F.lit(7))).alias("day_order"))
-    else:
-        domain = clean.sparkSession.range(1, 8).select(F.col("id").cast("int").alias("day_order"))
-    out = domain.join(stats, [*by, "day_order"], "left")
+    # Each group's few weekday rows become one map, and that becomes all seven weekdays.
+    measures = [f"{m}_{s}" for m in MEASURES for s in ("mean", "max", "min")]
+    days = F.map_from_entries(F.collect_list(F.struct(F.col("day_order").cast("int"), F.struct(*measures))))
+    week = stats.groupBy(*by).agg(days.alias("_days"))
+    out = week.select(*by, "_days", F.explode(F.sequence(F.lit(1), F.lit(7))).alias("day_order")) \
+              .select(*by, "day_order", *[F.try_element_at("_days", F.col("day_order"))[m].alias(m) for m in measures])
     return out.select(*by, weekday_of_order("day_order").alias("day_of_week"), F.col("day_order").cast("int"),
                       "tmp_mean", "tmp_max", "tmp_min", "dew_mean", "dew_max", "dew_min",
                       ratio_of_means("tmp_mean", "dew_mean").alias("temp_dew_ratio"))

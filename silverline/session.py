@@ -74,18 +74,19 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan over all cores when it yields far fewer partitions than that.
+    """Deal rows out to the number of partitions that ``spark.silverline.scan.partitions`` names.
 
-    A table stored as a few large row groups is read by a few tasks; when the
-    per-row work after the scan is heavy (JSON decoding), hashing on a unique
-    key first lets every core share it. Below half the cores the parallel
-    parse outweighs the extra shuffle; inputs with more partitions are left as
-    they are.
+    That helps jobs that parse every row of a table stored as a few large row
+    groups, which few tasks would read. Without the setting nothing is shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 >= cores:
-        return df
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)
+    partitions = scan_partitions(df.sparkSession)
+    return df.repartition(partitions, *keys) if partitions else df
+
+
+def scan_partitions(spark: SparkSession) -> int | None:
+    """The partitions that rows are dealt to before they are parsed, if set."""
+    value = spark.conf.get("spark.silverline.scan.partitions", None)
+    return int(value) if value else None
 
 
 def table_path(sf_dir: str, table: str) -> str:

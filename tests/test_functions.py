@@ -83,7 +83,7 @@ def test_json_decode_keeps_partial_types_but_not_truncated_text(spark):
                                 ('{"a": 1, "b": "x',), ("[1, 2]",), (None,)], "v string")
     out = df.select(S.json_decode("v", "a INT, b STRING").alias("r")).select("r.a", "r.b").collect()
     assert [(r.a, r.b) for r in out] == [(1, "x"), (None, "x"), (None, None), (None, None), (None, None)]
-    flags = [r.f for r in df.select(S.json_object_or_null("v").alias("f")).collect()]
+    flags = [r.f for r in df.select(S.is_json_object("v").alias("f")).collect()]
     assert flags == [True, True, False, False, False]
 
 

@@ -33,7 +33,7 @@ def test_no_python_and_no_cartesian_products(spark, sf_tiny, job):
 
 def test_scans_read_only_needed_columns(spark, sf_tiny):
     plan = plan_of(photos.photo_camera_sol_counts(spark, sf_tiny))
-    assert "ReadSchema: struct<msg_offset:bigint,msg_value:binary>" in plan
+    assert "ReadSchema: struct<msg_value:binary>" in plan
     plan = plan_of(weather.weather_sentinel_count(spark, sf_tiny))
     assert "ReadSchema: struct<tmp:string,dew:string,slp:string>" in plan
 
