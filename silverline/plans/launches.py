@@ -36,7 +36,8 @@ def launch_rows(raw: DataFrame) -> DataFrame:
     """Typed launch rows: ISO-8601 ``date_utc`` with a Z zone as a UTC timestamp
     (unparsable text such as TBD gives NULL) and the crew flag."""
     iso = F.col("date_utc").rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?Z$")
-    ts = F.when(iso, F.col("date_utc").try_cast("timestamp"))
+    with_seconds = F.regexp_replace("date_utc", r"(T\d{2}:\d{2})Z$", "$1:00Z")
+    ts = F.when(iso, with_seconds.try_cast("timestamp"))
     return with_crew_flag(raw).select("flight_number", "name", ts.alias("date_utc"), "details",
                                       "rocket", "success", "with_crew")
 

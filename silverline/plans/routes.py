@@ -6,7 +6,7 @@ and kept as a change log partitioned by version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -16,6 +16,7 @@ from silverline.operators.changes import (
     changes_per_version,
     changes_since,
     snapshot_as_of,
+    states_per_version,
     validate_batches,
     version_history,
 )
@@ -143,3 +144,40 @@ SELECT CAST(aft.v AS INTEGER) AS version, aft.route_id, aft.vehicle_type,
 FROM aft JOIN bef ON aft.route_id = bef.route_id AND aft.vehicle_type = bef.vehicle_type AND aft.v = bef.v
 WHERE aft.rn = 1 AND bef.rn = 1
 """
+
+
+LATE_MINUTES = 10.0
+
+
+def late_vehicle_types(table: VersionedTable, versions: list[int], minutes: float = LATE_MINUTES) -> DataFrame:
+    """Per accepted version and vehicle type in the table as it stood then: routes whose mean
+    delay exceeds ``minutes`` (NaN does not)."""
+    late = F.when((F.col("mean_delay") > minutes) & ~F.isnan("mean_delay"), 1).otherwise(0)
+    # A version changes a type's count by its new rows less those they replace.
+    change = F.when(F.col("_change_type") == "update_preimage", -late).otherwise(late)
+    added = table.log().groupBy("_commit_version", "vehicle_type").agg(F.sum(change).alias("added"))
+    so_far = Window.partitionBy("vehicle_type").orderBy("_commit_version")
+    running = added.withColumn("late_routes", F.sum("added").over(so_far))
+    states = states_per_version(running, "_commit_version", ["vehicle_type"], ["late_routes"], versions)
+    return states.select(F.col("_commit_version").cast("int").alias("version"), "vehicle_type", "late_routes")
+
+
+def route_late_vehicle_types(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many routes of each vehicle type ran late after every accepted batch."""
+    root = run_folder(spark, "routes")
+    table = load_routes(spark, read_batches(spark, sf_dir), root)
+    outcomes = spark.read.parquet(f"{root}/batch_outcomes")
+    versions = sorted(r["batch"] for r in outcomes.filter("accepted").select("batch").collect())
+    return late_vehicle_types(table, versions)
+
+
+LATE_VEHICLE_TYPES_SQL = f"""
+WITH a AS ({ACCEPTED_ROWS_SQL}),
+vers AS (SELECT DISTINCT batch AS v FROM a),
+state AS (SELECT vers.v, a.vehicle_type, a.mean_delay,
+                 row_number() OVER (PARTITION BY vers.v, a.route_id, a.vehicle_type ORDER BY a.batch DESC) AS rn
+          FROM vers JOIN a ON a.batch <= vers.v)
+SELECT CAST(v AS INTEGER) AS version, vehicle_type,
+       count_if(mean_delay > 10 AND NOT isnan(mean_delay)) AS late_routes
+FROM state WHERE rn = 1 GROUP BY 1, 2
+"""

@@ -19,7 +19,7 @@ from silverline.functions import (
     utc_date,
     weekday_of_order,
 )
-from silverline.operators.aggregates import ratio_of_means, sentinel_count, stage_row_counts, weekday_stats
+from silverline.operators.aggregates import exact_mean, ratio_of_means, sentinel_count, stage_row_counts, weekday_stats
 from silverline.operators.cleaning import dedup_rows, drop_nulls, sentinel_to_null
 from silverline.session import run_folder, spread, table_path
 from silverline.sources.files import csv_export, csv_scan_archive, write_and_read_back
@@ -226,3 +226,23 @@ SELECT g.station, d.day_of_week, CAST(d.day_order AS INTEGER) AS day_order, tmp_
        dew_mean, dew_max, dew_min, CASE WHEN dew_mean <> 0 THEN tmp_mean / dew_mean END AS temp_dew_ratio
 FROM g JOIN d ON g.day_order = d.day_order LEFT JOIN s ON s.station = g.station AND s.day_order = d.day_order
 """
+
+
+def hourly_profile(clean: DataFrame) -> DataFrame:
+    """Per station and UTC hour of day, over all dates: mean temperature and dew point."""
+    hour = F.floor(F.pmod(F.unix_seconds("observed"), F.lit(86400)) / 3600).cast("int")
+    return clean.filter(F.col("observed").isNotNull()).groupBy("station", hour.alias("hour")).agg(
+        *[exact_mean(m, 1).alias(f"{m}_mean") for m in MEASURES])
+
+
+def weather_station_hourly_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each station's daily cycle of temperature and dew point."""
+    return hourly_profile(clean_observations(read_for_cleaning(spark, sf_dir)))
+
+
+HOURLY_PROFILE_SQL = f"""
+SELECT station, CAST(hour(observed) AS INTEGER) AS hour,
+       CAST(sum(CAST(round(tmp * 10) AS BIGINT)) AS DOUBLE) / count(*) / 10.0 AS tmp_mean,
+       CAST(sum(CAST(round(dew * 10) AS BIGINT)) AS DOUBLE) / count(*) / 10.0 AS dew_mean
+FROM ({CLEAN_OBSERVATIONS_SQL}) c WHERE observed IS NOT NULL GROUP BY 1, 2
+"""
