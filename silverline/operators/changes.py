@@ -306,6 +306,12 @@ class VersionedTable:
             log = log.filter(F.col("_commit_version") < before)
         return log.agg(F.max("_commit_version")).first()[0]
 
+    def versions(self) -> list[int]:
+        """All versions in the log, ascending."""
+        if self.latest_version() is None:
+            return []
+        return sorted(r[0] for r in self.log().select("_commit_version").distinct().collect())
+
     def write_series(self, batches: DataFrame, version: str, at: Column | None = None) -> None:
         """Apply accepted batches in ``version`` order in one pass; store the log and the latest state."""
         self._write_log(replay_changes(batches, version, self.keys, self.value_columns, at))
