@@ -27,8 +27,8 @@ def keep_content(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take lines out that an earlier line repeats, exactly or nearly."""
-    return without_repeated_lines(docs)
+    """Take lines out that an earlier line repeats, exactly or nearly; documents with nothing left go."""
+    return without_repeated_lines(docs).filter("trim(text) <> ''")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

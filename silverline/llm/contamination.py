@@ -25,8 +25,9 @@ from silverline.session import table_path
 
 #: A passage is two neighbouring blocks of this many words.
 BLOCK_WORDS = 48
-#: Words in more than this share of the blocks say nothing about an item.
+#: Words in more than this share of the blocks, and in more than a few blocks, say nothing about an item.
 COMMON_SHARE = 0.01
+COMMON_BLOCKS = 20
 RANK = 256
 MIN_COSINE = 0.3
 #: Passages near an item are compared word by word if they share this part of its distinct words.
@@ -144,8 +145,9 @@ def term_weights(docs: DataFrame, items: Items) -> np.ndarray:
     counts = np.zeros(terms + 1)
     for row in map_batches(docs.select("text"), work, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
         counts[row.term] = row.n  # one row per word of the benchmark
+    common = counts[:-1] > max(COMMON_SHARE * counts[-1], COMMON_BLOCKS)
     share = (counts[:-1] + 1) / (counts[-1] + 1)
-    return np.where(share <= max(COMMON_SHARE, share.min(initial=1)), -np.log(np.minimum(share, 0.5)), 0).astype(np.float32)
+    return np.where(common, 0, -np.log(np.minimum(share, 0.5))).astype(np.float32)
 
 
 def singular_vectors(docs: DataFrame, items: Items, weights: np.ndarray, rank: int = RANK) -> np.ndarray:
