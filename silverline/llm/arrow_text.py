@@ -70,6 +70,14 @@ def map_text(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | pa
     return map_batches(df, task, schema)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """A column name that ``df`` does not have yet."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def share_file(spark: SparkSession, data: bytes, name: str) -> str:
     """Write ``data`` to the shared checkpoint folder and hand it to every executor.
 

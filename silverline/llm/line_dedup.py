@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from silverline.llm.arrow_text import importing, map_batches, map_text
+from silverline.llm.arrow_text import free_name, importing, map_batches, map_text
 from silverline.llm.components import connected_components
 from silverline.session import run_folder, table_path
 
@@ -131,12 +131,24 @@ def within_edits(patterns: np.ndarray, sizes: np.ndarray, texts: np.ndarray, len
     return found
 
 
-def close_pairs(codes: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, max_edits: int) -> np.ndarray:
-    """Compare lines a with lines b, in blocks of similar length."""
+def letter_counts(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How often each line has the characters of each of 32 kinds."""
+    line = np.repeat(np.arange(len(sizes)), sizes)
+    return np.bincount(line * 32 + codes % 32, minlength=32 * len(sizes)).reshape(-1, 32).astype(np.int32)
+
+
+def close_pairs(codes: np.ndarray, sizes: np.ndarray, letters: np.ndarray, a: np.ndarray, b: np.ndarray,
+                max_edits: int) -> np.ndarray:
+    """Compare lines a with lines b, in blocks of similar length.
+
+    An edit changes at most two letter counts by one, so most pairs that are too
+    far apart are told from their counts.
+    """
     found = np.zeros(len(a), bool)
     starts = np.cumsum(sizes) - sizes
-    order = np.argsort(np.maximum(sizes[a], sizes[b]), kind="stable")
-    order = order[np.abs(sizes[a[order]] - sizes[b[order]]) <= max_edits]
+    maybe = np.flatnonzero(np.abs(sizes[a] - sizes[b]) <= max_edits)
+    maybe = maybe[np.abs(letters[a[maybe]] - letters[b[maybe]]).sum(1) <= 2 * max_edits]
+    order = maybe[np.argsort(np.maximum(sizes[a[maybe]], sizes[b[maybe]]), kind="stable")]
     at = 0
     while at < len(order):
         rows = order[at:at + 4096]
@@ -162,6 +174,7 @@ def connect(groups: np.ndarray, lines: pa.Array, max_edits: int) -> tuple[np.nda
     """
     codes = np.frombuffer("".join(lines.to_pylist()).encode("utf-32-le"), np.uint32)
     sizes = pc.utf8_length(lines).to_numpy(zero_copy_only=False).astype(np.int64)
+    letters = letter_counts(codes, sizes)
     count = len(groups)
     rows = np.arange(count)
     reached, done = np.zeros(count, bool), np.zeros(count, bool)
@@ -174,7 +187,7 @@ def connect(groups: np.ndarray, lines: pa.Array, max_edits: int) -> tuple[np.nda
         pivots = np.repeat(pivot, np.diff(np.append(firsts, len(rows))))
         open_ = ~reached[rows]
         a, b = pivots[open_], rows[open_]
-        near = close_pairs(codes, sizes, a, b, max_edits)
+        near = close_pairs(codes, sizes, letters, a, b, max_edits)
         left.append(a[near])
         right.append(b[near])
         reached[b[near]] = True
@@ -306,10 +319,10 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
             kept.append("\n".join(line for i, line in enumerate(text.split("\n")) if i not in drop) if drop and text else text)
         return pa.array(kept, pa.string())
 
-    gone = repeated_lines(docs).groupBy(F.col("doc_id").alias("_document")).agg(F.collect_list("place").alias("_repeated"))
+    places = free_name(docs, "repeated_places")
+    gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_list("place").alias(places))
     importing(docs.sparkSession)
-    return docs.join(gone, F.col("doc_id") == F.col("_document"), "left") \
-               .withColumn("text", cut("text", "_repeated")).select(*docs.columns)
+    return docs.join(gone, "doc_id", "left").withColumn("text", cut("text", places)).select(*docs.columns)
 
 
 def document_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
