@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from silverline.llm.arrow_text import map_batches, text_slices
-from silverline.llm.bpe import gather
-from silverline.llm.word_codec import VOCABULARY, vocabulary_path
+from silverline.llm.bpe import byte_symbols, gather
+from silverline.llm.word_codec import VOCABULARY, WordCodec, vocabulary_path
 from silverline.session import run_folder, table_path
 
 END_ID = 2
@@ -37,47 +37,43 @@ SCALE_BITS = 20
 LOWEST = np.uint64(1 << 31)
 WORD = np.uint64(32)
 SCALE = np.uint64(SCALE_BITS)
-#: Distinct chunks of text whose ids a worker remembers.
-MEMORY = 1 << 19
+#: A worker stops remembering words at this many.
+MEMORY = 1 << 18
+SLICE_BYTES = 1 << 23
 
 
 # ---------------------------------------------------------------- ids
 
-class ChunkEncoder:
-    """Encodes texts with the tokenizers library, each distinct chunk between white space once.
+class LibraryCodec(WordCodec):
+    """Encodes texts with the tokenizers library's merges, once for each distinct word of a slice.
 
-    Vocabularies that drop white space never join what stands on its two sides.
+    The first words that a worker meets, the frequent ones among them, are
+    remembered for later slices.
     """
 
     def __init__(self, vocabulary: str):
-        self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.forget()
-
-    def forget(self) -> None:
+        super().__init__(vocabulary)
+        self.merge = Tokenizer.from_file(vocabulary).model.tokenize
+        self.symbols = dict(enumerate(byte_symbols()))
         self.known, self.ids, self.sizes = pa.array([], pa.large_string()), np.zeros(0, np.int32), np.zeros(0, np.int64)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, one after the other, and the number of ids of each text."""
-        lists = pc.ascii_split_whitespace(texts)
-        per_text = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
-        chunks = lists.flatten().dictionary_encode()
-        if len(self.known) > MEMORY:
-            self.forget()
-        new = chunks.dictionary.filter(pc.invert(pc.is_in(chunks.dictionary, self.known)))
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
-        self.known = pa.concat_arrays([self.known, new])
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.int32))
-        self.sizes = np.append(self.sizes, np.fromiter(map(len, found), np.int64, len(found)))
-        where = pc.index_in(chunks.dictionary, self.known).to_numpy()
-        ids, per_chunk = gather(self.ids, self.sizes, where[chunks.indices.to_numpy()])
-        return ids, np.diff(np.append(0, np.cumsum(per_chunk))[np.append(0, np.cumsum(per_text))])
+    def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        where = pc.index_in(words, self.known).fill_null(-1).to_numpy(zero_copy_only=False).copy()
+        new = np.flatnonzero(where < 0)
+        fresh = words.take(pa.array(new))
+        found = [[token.id for token in self.merge(word.encode().decode("latin-1").translate(self.symbols))]
+                 for word in fresh.to_pylist()]
+        ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.int32))
+        sizes = np.append(self.sizes, np.fromiter(map(len, found), np.int64, len(found)))
+        where[new] = len(self.known) + np.arange(len(new))
+        if len(self.known) < MEMORY:
+            self.known, self.ids, self.sizes = pa.concat_arrays([self.known, fresh]), ids, sizes
+        return gather(ids, sizes, where)
 
 
 @lru_cache(maxsize=1)
-def encoder(vocabulary: str) -> ChunkEncoder:
-    return ChunkEncoder(vocabulary)
+def encoder(vocabulary: str) -> LibraryCodec:
+    return LibraryCodec(vocabulary)
 
 
 def ended(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -175,7 +171,7 @@ def count_ids(docs: DataFrame, vocabulary: str, end_id: int) -> np.ndarray:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=SLICE_BYTES):
             ids, sizes = encoder(vocabulary).encode(part["text"])
             more = np.bincount(np.append(ids, np.full(len(sizes), end_id)), minlength=len(counts))
             more[:len(counts)] += counts
@@ -202,7 +198,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, folder: str, end_id: int = EN
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, before = RangeCode(frequencies), 0
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=SLICE_BYTES):
             ids, counts = ended(*encoder(vocabulary).encode(part["text"]), end_id)
             states, stream, words = code.encode(ids, code.blocks(counts))
             raw, ends = ids.astype("<u4"), np.cumsum(counts)
