@@ -4,7 +4,7 @@ Documents are cut into overlapping passages, weighted by TF-IDF over the
 benchmark's words, and mapped into the space of the leading singular vectors. A
 randomised decomposition finds those vectors in one pass over the corpus: each
 task adds up its passages' part of the sketch. Passages whose direction is near a
-benchmark item's are then compared with it word by word. A longest common
+benchmark item's, or that hold most of it, are then compared with it word by word. A longest common
 subsequence of most of the item is a copy; a shorter one counts as a rewording if
 the item's answer, its last sentence, is there too.
 """
@@ -25,9 +25,10 @@ from silverline.session import table_path
 
 #: A passage is two neighbouring blocks of this many words.
 BLOCK_WORDS = 48
-#: Words in more than this share of the blocks, and in more than a few blocks, say nothing about an item.
+#: Words in more than this share of the blocks are common: they only count if an item needs them.
 COMMON_SHARE = 0.01
-COMMON_BLOCKS = 20
+#: The rarest words of an item, up to this part of its distinct words, always count.
+ALWAYS_SHARE = 0.5
 RANK = 256
 MIN_COSINE = 0.3
 #: Passages near an item are compared word by word if they share this part of its distinct words.
@@ -72,11 +73,17 @@ class Items:
         return pc.index_in(words, self.terms).fill_null(-1).to_numpy(zero_copy_only=False)
 
     def vectors(self, weights: np.ndarray) -> np.ndarray:
-        """TF-IDF vectors of the items, of length 1 (0 without a distinctive word)."""
+        """TF-IDF vectors of the items."""
         out = np.zeros((len(self.words), len(weights)), np.float32)
         for row, words in zip(out, self.words):
             np.add.at(row, words, weights[words])
-        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+        return out
+
+
+def unit(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows scaled to length 1 (0 stays 0), and their lengths."""
+    length = np.maximum(np.linalg.norm(rows, axis=1), 1e-9)
+    return rows / length[:, None], length
 
 
 class Passages:
@@ -97,8 +104,8 @@ class Passages:
         self.block = first[text_of] + (self.at - self.text_starts[text_of]) // BLOCK_WORDS
         self.follows = np.append(self.text[1:] == self.text[:-1], False)  # the next block is of the same text
 
-    def mapped(self, weights: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Passages that have distinctive words: block numbers and mapped vectors; and those words and their blocks."""
+    def mapped(self, weights: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Passages with words that count: block numbers, mapped vectors, lengths before mapping; and those words and their blocks."""
         terms = self.words[self.at]
         use = weights[terms] > 0
         terms, blocks = terms[use], self.block[use]
@@ -112,7 +119,7 @@ class Passages:
         squares = np.append(np.bincount(blocks, weights[terms] ** 2, self.count), 0)
         length = np.sqrt(squares[:-1] + squares[1:] * self.follows)
         rows = np.flatnonzero(length)
-        return rows, both[rows] / length[rows, None], terms, blocks
+        return rows, both[rows], length[rows], terms, blocks
 
     def shared_terms(self, blocks: np.ndarray, item: np.ndarray, item_terms: np.ndarray) -> np.ndarray:
         """How many distinct words each passage shares with an item; ``item_terms`` has a bit per word."""
@@ -130,7 +137,11 @@ class Passages:
 # ---------------------------------------------------------------- decomposition
 
 def term_weights(docs: DataFrame, items: Items) -> np.ndarray:
-    """Inverse document frequencies over all blocks of the corpus; 0 for common words."""
+    """Inverse document frequencies over all blocks of the corpus; 0 for common words that no item needs.
+
+    A passage that is copied often makes its own words common, so every item
+    keeps its rarest words, however common they are.
+    """
     terms = len(items.terms)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,9 +156,11 @@ def term_weights(docs: DataFrame, items: Items) -> np.ndarray:
     counts = np.zeros(terms + 1)
     for row in map_batches(docs.select("text"), work, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
         counts[row.term] = row.n  # one row per word of the benchmark
-    common = counts[:-1] > max(COMMON_SHARE * counts[-1], COMMON_BLOCKS)
+    counted = counts[:-1] <= COMMON_SHARE * counts[-1]
+    for words in map(np.unique, items.words):
+        counted[words[np.argsort(counts[words], kind="stable")][:int(np.ceil(ALWAYS_SHARE * len(words)))]] = True
     share = (counts[:-1] + 1) / (counts[-1] + 1)
-    return np.where(common, 0, -np.log(np.minimum(share, 0.5))).astype(np.float32)
+    return np.where(counted, -np.log(np.minimum(share, 0.5)), 0).astype(np.float32)
 
 
 def singular_vectors(docs: DataFrame, items: Items, weights: np.ndarray, rank: int = RANK) -> np.ndarray:
@@ -158,7 +171,7 @@ def singular_vectors(docs: DataFrame, items: Items, weights: np.ndarray, rank: i
     the mixtures, tasks add up A'(A S); the eigenvectors of A'A follow from that
     sketch alone.
     """
-    own = items.vectors(weights)
+    own, _ = unit(items.vectors(weights))
     random = np.random.default_rng(0)
     mix = np.eye(len(own)) if len(own) <= rank else random.standard_normal((len(own), rank))
     start, _ = np.linalg.qr(own.T.astype(np.float64) @ mix)
@@ -169,11 +182,11 @@ def singular_vectors(docs: DataFrame, items: Items, weights: np.ndarray, rank: i
         sketch = np.zeros(shape, np.float32)
         for part in text_slices(batches, limit=SLICE_BYTES):
             found = Passages(part["text"], items)
-            rows, mapped, terms, blocks = found.mapped(weights, start)
+            rows, mapped, lengths, terms, blocks = found.mapped(weights, start)
             if not len(rows):
                 continue
             full = np.zeros((found.count + 1, shape[1]), np.float32)
-            full[rows] = mapped
+            full[rows] = mapped / lengths[:, None]
             # A word counts in the passage that begins with its block and in the one before.
             before = np.where(np.append(False, found.follows[:-1])[blocks], blocks - 1, found.count)
             order = np.argsort(terms, kind="stable")
@@ -242,8 +255,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, rank: int = RANK, min_co
 
     ``share`` is the part of the item's words that the document has in order.
     The benchmark must fit in memory, as evaluation sets do; its null and empty
-    texts, and items made of common words alone, match nothing. Null documents
-    contain nothing. A repeated row gives repeated results.
+    texts match nothing. Null documents contain nothing. A repeated row gives repeated results.
     """
     items = Items([tuple(r) for r in benchmark.select("item_id", "text").filter("trim(text) <> ''").collect()])
     schema = "doc_id long, item_id long, share double, has_answer boolean"
@@ -251,8 +263,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, rank: int = RANK, min_co
         return docs.sparkSession.createDataFrame([], schema)
     weights = term_weights(docs, items)
     basis = singular_vectors(docs, items, weights, rank)
-    directions = items.vectors(weights) @ basis
-    directions /= np.maximum(np.linalg.norm(directions, axis=1, keepdims=True), 1e-9)
+    directions, sizes = unit(items.vectors(weights) @ basis)
 
     item_terms = np.zeros((len(items.words), len(items.terms)), bool)
     for row, words in zip(item_terms, items.words):
@@ -261,12 +272,14 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, rank: int = RANK, min_co
 
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
         found = Passages(part["text"], items)
-        rows, mapped, _, _ = found.mapped(weights, basis)
-        mapped /= np.maximum(np.linalg.norm(mapped, axis=1, keepdims=True), 1e-9)
+        rows, mapped, *_ = found.mapped(weights, basis)
+        mapped, lengths = unit(mapped)
         best: dict[tuple[int, int], tuple[float, bool]] = {}
         step = max(1, COMPARED_BITS // len(items.terms))
         for at in range(0, len(rows), step):
-            near, item_numbers = np.nonzero(mapped[at:at + step] @ directions.T >= min_cosine)
+            # Other words turn a long passage away from an item that it holds; so its part along the item counts.
+            longer = np.maximum(lengths[at:at + step, None] / sizes, 1)
+            near, item_numbers = np.nonzero(mapped[at:at + step] @ directions.T * longer >= min_cosine)
             blocks = rows[at + near]
             alike = found.shared_terms(blocks, item_numbers, item_terms) >= MIN_SHARED * item_sizes[item_numbers]
             for block, item in zip(blocks[alike], item_numbers[alike]):

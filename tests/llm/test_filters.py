@@ -129,6 +129,16 @@ def test_copies_and_rewordings_are_found(spark):
     assert contamination.leaked_items(docs.limit(0), benchmark).count() == 0
 
 
+def test_copies_in_a_third_of_the_documents_are_found(spark):
+    # Made-up items; the first is copied so often that all its words are common.
+    items = [(i, words(300 + i, 30, 4000) + ".") for i in range(12)]
+    texts = [f"{words(i, 200, 4000)} {items[0][1] if i % 3 == 0 else ''} {words(7000 + i, 150, 4000)}" for i in range(300)]
+    texts[1] += " " + items[1][1]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = contamination.leaked_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, 0) for i in range(0, 300, 3)} | {(1, 1)}
+
+
 def test_common_length_matches_the_table_method():
     pick = random.Random(3)
     for _ in range(200):
