@@ -25,13 +25,15 @@ from silverline.session import table_path
 
 #: A passage is two neighbouring blocks of this many words.
 BLOCK_WORDS = 48
+#: Longer items are searched in pieces of up to this many words, most of which fits a passage wherever it begins.
+PIECE_WORDS = 64
 #: Words in more than this share of the blocks are common: they only count if an item needs them.
 COMMON_SHARE = 0.01
 #: The rarest words of an item, up to this part of its distinct words, always count.
 ALWAYS_SHARE = 0.5
 RANK = 256
 MIN_COSINE = 0.3
-#: Passages near an item are compared word by word if they share this part of its distinct words.
+#: Passages near a piece of an item are compared with the item if they have this part of the piece's words.
 MIN_SHARED = 0.4
 #: Passages times benchmark words that are looked at together.
 COMPARED_BITS = 1 << 24
@@ -67,15 +69,20 @@ class Items:
             last = [s for s in re.split(r"(?<=[.!?])\s+", text) if s.strip()][-1:]
             count = len([w for s in last for w in s.split() if w.strip(PUNCTUATION)])
             self.answers.append(own[len(own) - count:])
+        self.pieces, self.owner = [], []
+        for item, own in enumerate(self.words):
+            parts = np.array_split(own, -(-len(own) // PIECE_WORDS)) if len(own) else []
+            self.pieces += parts
+            self.owner += [item] * len(parts)
 
     def number(self, words: pa.Array) -> np.ndarray:
         """Each word's number, or -1 for words that no item has."""
         return pc.index_in(words, self.terms).fill_null(-1).to_numpy(zero_copy_only=False)
 
     def vectors(self, weights: np.ndarray) -> np.ndarray:
-        """TF-IDF vectors of the items."""
-        out = np.zeros((len(self.words), len(weights)), np.float32)
-        for row, words in zip(out, self.words):
+        """TF-IDF vectors of the items' pieces."""
+        out = np.zeros((len(self.pieces), len(weights)), np.float32)
+        for row, words in zip(out, self.pieces):
             np.add.at(row, words, weights[words])
         return out
 
@@ -121,17 +128,16 @@ class Passages:
         rows = np.flatnonzero(length)
         return rows, both[rows], length[rows], terms, blocks
 
-    def shared_terms(self, blocks: np.ndarray, item: np.ndarray, item_terms: np.ndarray) -> np.ndarray:
-        """How many distinct words each passage shares with an item; ``item_terms`` has a bit per word."""
+    def held_words(self, blocks: np.ndarray, pieces: np.ndarray, terms: int) -> np.ndarray:
+        """How many of a piece's words each passage has; ``pieces`` has a row of words each, filled up with ``terms``."""
         if not len(blocks):
             return np.zeros(0, np.int64)
         first, last = blocks.min(), blocks.max() + 2
         low, high = np.searchsorted(self.block, [first, last])
-        has = np.zeros((last - first, 8 * item_terms.shape[1]), bool)
+        has = np.zeros((last - first, terms + 1), bool)
         has[self.block[low:high] - first, self.words[self.at[low:high]]] = True
-        has = np.packbits(has, axis=1)
-        has[:-1] |= np.where(self.follows[first:last - 1, None], has[1:], 0)
-        return np.bitwise_count(has[blocks - first] & item_terms[item]).sum(1, dtype=np.int64)
+        has[:-1] |= has[1:] & self.follows[first:last - 1, None]
+        return has[(blocks - first)[:, None], pieces].sum(1)
 
 
 # ---------------------------------------------------------------- decomposition
@@ -157,7 +163,7 @@ def term_weights(docs: DataFrame, items: Items) -> np.ndarray:
     for row in map_batches(docs.select("text"), work, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
         counts[row.term] = row.n  # one row per word of the benchmark
     counted = counts[:-1] <= COMMON_SHARE * counts[-1]
-    for words in map(np.unique, items.words):
+    for words in map(np.unique, items.pieces):
         counted[words[np.argsort(counts[words], kind="stable")][:int(np.ceil(ALWAYS_SHARE * len(words)))]] = True
     share = (counts[:-1] + 1) / (counts[-1] + 1)
     return np.where(counted, -np.log(np.minimum(share, 0.5)), 0).astype(np.float32)
@@ -265,27 +271,29 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, rank: int = RANK, min_co
     basis = singular_vectors(docs, items, weights, rank)
     directions, sizes = unit(items.vectors(weights) @ basis)
 
-    item_terms = np.zeros((len(items.words), len(items.terms)), bool)
-    for row, words in zip(item_terms, items.words):
-        row[words] = True
-    item_sizes, item_terms = item_terms.sum(1), np.packbits(item_terms, axis=1)
+    owner, terms = np.array(items.owner), len(items.terms)
+    piece_sizes = np.array([len(p) for p in items.pieces])
+    pieces = np.full((len(piece_sizes), piece_sizes.max()), terms, np.int32)
+    pieces[np.arange(pieces.shape[1]) < piece_sizes[:, None]] = np.concatenate(items.pieces)
 
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
         found = Passages(part["text"], items)
         rows, mapped, *_ = found.mapped(weights, basis)
         mapped, lengths = unit(mapped)
         best: dict[tuple[int, int], tuple[float, bool]] = {}
-        step = max(1, COMPARED_BITS // len(items.terms))
+        step = max(1, COMPARED_BITS // terms)
         for at in range(0, len(rows), step):
             # Other words turn a long passage away from an item that it holds; so its part along the item counts.
             longer = np.maximum(lengths[at:at + step, None] / sizes, 1)
-            near, item_numbers = np.nonzero(mapped[at:at + step] @ directions.T * longer >= min_cosine)
+            near, piece = np.nonzero(mapped[at:at + step] @ directions.T * longer >= min_cosine)
             blocks = rows[at + near]
-            alike = found.shared_terms(blocks, item_numbers, item_terms) >= MIN_SHARED * item_sizes[item_numbers]
-            for block, item in zip(blocks[alike], item_numbers[alike]):
+            alike = found.held_words(blocks, pieces[piece], terms) >= MIN_SHARED * piece_sizes[piece]
+            for block, item in np.unique(np.stack([blocks[alike], owner[piece[alike]]], axis=1), axis=0):
+                if best.get((int(found.text[block]), int(item))) == (1.0, True):
+                    continue  # nothing can match better
                 size = len(items.words[item])
-                low = max(found.starts[block] - size, found.text_starts[found.text[block]])
-                text = found.words[low:min(found.starts[block] + 2 * BLOCK_WORDS + size, found.ends[block])]
+                low = max(found.starts[block] - int(SLACK * size), found.text_starts[found.text[block]])
+                text = found.words[low:min(found.starts[block] + 2 * BLOCK_WORDS + int(SLACK * size), found.ends[block])]
                 share, answer = matched(items, item, text)
                 if share >= COPY_SHARE or share >= REWORDED_SHARE and answer:
                     key = int(found.text[block]), int(item)

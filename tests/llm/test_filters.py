@@ -139,6 +139,14 @@ def test_copies_in_a_third_of_the_documents_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, 0) for i in range(0, 300, 3)} | {(1, 1)}
 
 
+def test_copies_of_long_items_are_found(spark):
+    items = [(i, words(300 + i, 30 if i else 400, 4000) + ".") for i in range(12)]
+    texts = [f"{words(i, 200 + i, 4000)} {items[0][1] if i < 10 else ''} {words(7000 + i, 150, 4000)}" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = contamination.leaked_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.share) for r in found} == {(i, 0, 1.0) for i in range(10)}
+
+
 def test_common_length_matches_the_table_method():
     pick = random.Random(3)
     for _ in range(200):
