@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ MIN_COSINE = 0.3
 MIN_SHARED = 0.4
 #: Passages times benchmark words that are looked at together.
 COMPARED_BITS = 1 << 24
+#: Pieces of items that are held as full vectors, or compared with passages, at once.
+PIECES_AT_ONCE = 256
 #: Shares of an item's words, in order, that make a copy; or a rewording that has the answer as well.
 COPY_SHARE = 0.8
 REWORDED_SHARE = 0.6
@@ -79,12 +82,14 @@ class Items:
         """Each word's number, or -1 for words that no item has."""
         return pc.index_in(words, self.terms).fill_null(-1).to_numpy(zero_copy_only=False)
 
-    def vectors(self, weights: np.ndarray) -> np.ndarray:
-        """TF-IDF vectors of the items' pieces."""
-        out = np.zeros((len(self.pieces), len(weights)), np.float32)
-        for row, words in zip(out, self.pieces):
-            np.add.at(row, words, weights[words])
-        return out
+    def vectors(self, weights: np.ndarray) -> Iterator[np.ndarray]:
+        """TF-IDF vectors of the items' pieces, ``PIECES_AT_ONCE`` at a time."""
+        for at in range(0, len(self.pieces), PIECES_AT_ONCE):
+            pieces = self.pieces[at:at + PIECES_AT_ONCE]
+            out = np.zeros((len(pieces), len(weights)), np.float32)
+            for row, words in zip(out, pieces):
+                np.add.at(row, words, weights[words])
+            yield out
 
 
 def unit(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -177,10 +182,14 @@ def singular_vectors(docs: DataFrame, items: Items, weights: np.ndarray, rank: i
     the mixtures, tasks add up A'(A S); the eigenvectors of A'A follow from that
     sketch alone.
     """
-    own, _ = unit(items.vectors(weights))
-    random = np.random.default_rng(0)
-    mix = np.eye(len(own)) if len(own) <= rank else random.standard_normal((len(own), rank))
-    start, _ = np.linalg.qr(own.T.astype(np.float64) @ mix)
+    random, count = np.random.default_rng(0), len(items.pieces)
+    start = np.zeros((len(weights), min(count, rank)), np.float32)
+    for number, vectors in enumerate(items.vectors(weights)):
+        own, _ = unit(vectors)
+        mix = random.standard_normal((len(own), rank), np.float32) if count > rank else \
+            np.eye(len(own), count, number * PIECES_AT_ONCE, np.float32)
+        start += own.T @ mix
+    start, _ = np.linalg.qr(start.astype(np.float64))
     start = start.astype(np.float32)
     shape = start.shape
 
@@ -269,7 +278,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, rank: int = RANK, min_co
         return docs.sparkSession.createDataFrame([], schema)
     weights = term_weights(docs, items)
     basis = singular_vectors(docs, items, weights, rank)
-    directions, sizes = unit(items.vectors(weights) @ basis)
+    directions, sizes = unit(np.concatenate([v @ basis for v in items.vectors(weights)]))
 
     owner, terms = np.array(items.owner), len(items.terms)
     piece_sizes = np.array([len(p) for p in items.pieces])
@@ -282,18 +291,19 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, rank: int = RANK, min_co
         mapped, lengths = unit(mapped)
         best: dict[tuple[int, int], tuple[float, bool]] = {}
         step = max(1, COMPARED_BITS // terms)
-        for at in range(0, len(rows), step):
+        for at, low in product(range(0, len(rows), step), range(0, len(pieces), PIECES_AT_ONCE)):
+            some = slice(low, low + PIECES_AT_ONCE)
             # Other words turn a long passage away from an item that it holds; so its part along the item counts.
-            longer = np.maximum(lengths[at:at + step, None] / sizes, 1)
-            near, piece = np.nonzero(mapped[at:at + step] @ directions.T * longer >= min_cosine)
-            blocks = rows[at + near]
+            longer = np.maximum(lengths[at:at + step, None] / sizes[some], 1)
+            near, piece = np.nonzero(mapped[at:at + step] @ directions[some].T * longer >= min_cosine)
+            blocks, piece = rows[at + near], low + piece
             alike = found.held_words(blocks, pieces[piece], terms) >= MIN_SHARED * piece_sizes[piece]
             for block, item in np.unique(np.stack([blocks[alike], owner[piece[alike]]], axis=1), axis=0):
                 if best.get((int(found.text[block]), int(item))) == (1.0, True):
                     continue  # nothing can match better
                 size = len(items.words[item])
-                low = max(found.starts[block] - int(SLACK * size), found.text_starts[found.text[block]])
-                text = found.words[low:min(found.starts[block] + 2 * BLOCK_WORDS + int(SLACK * size), found.ends[block])]
+                begin = max(found.starts[block] - int(SLACK * size), found.text_starts[found.text[block]])
+                text = found.words[begin:min(found.starts[block] + 2 * BLOCK_WORDS + int(SLACK * size), found.ends[block])]
                 share, answer = matched(items, item, text)
                 if share >= COPY_SHARE or share >= REWORDED_SHARE and answer:
                     key = int(found.text[block]), int(item)

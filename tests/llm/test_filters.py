@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
-from itertools import product
+from itertools import islice, product
 
 import numpy as np
 import pyarrow as pa
@@ -147,6 +147,21 @@ def test_copies_of_long_items_are_found(spark):
     assert {(r.doc_id, r.item_id, r.share) for r in found} == {(i, 0, 1.0) for i in range(10)}
 
 
+def test_large_benchmarks_are_expanded_in_parts(spark):
+    stock = iter(words(300, 90000, 9000).split())
+
+    def some(count: int) -> str:
+        return " ".join(islice(stock, count))
+
+    items = [(i, some(30) + ".") for i in range(1500)]
+    known = contamination.Items(items)
+    assert max(v.nbytes for v in known.vectors(np.ones(len(known.terms), np.float32))) <= 4 * 256 * len(known.terms)
+    texts = [f"{some(100)} {items[7 * i][1]} {some(90)}" for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = contamination.leaked_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, 7 * i) for i in range(200)}
+
+
 def test_common_length_matches_the_table_method():
     pick = random.Random(3)
     for _ in range(200):
