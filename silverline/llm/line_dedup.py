@@ -8,8 +8,8 @@ substrings that could equal a segment there. Lines that share an entry are
 compared with a banded, bit-parallel edit distance.
 
 Lines that are close are one class, also through others. The first line of a
-class (by doc_id, then position) stays, all later ones go. Short lines are left
-alone, since they can repeat by chance.
+class (by doc_id, then position) stays, all later ones go. In short lines a few
+edits change much, so they only repeat if they are equal. Blank lines stay.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from silverline.llm.components import connected_components
 from silverline.session import run_folder, table_path
 
 MAX_EDITS = 2
+#: Shorter lines are close only to equal ones.
 MIN_CHARS = 25
 SLICE_BYTES = 1 << 22
 #: Listed lines that are compared together; the lines of one entry always are.
@@ -216,11 +217,11 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iter
 
 # ---------------------------------------------------------------- the operator
 
-def line_table(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Every line that takes part: its digest, doc_id and position."""
+def line_table(docs: DataFrame) -> DataFrame:
+    """Every line that is not blank: its digest, doc_id and position."""
 
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
-        owner, place, lines = long_lines(part["text"], min_chars)
+        owner, place, lines = long_lines(part["text"], 1)
         return pa.RecordBatch.from_arrays([pa.array(line_ids(lines)), part["doc_id"].take(pa.array(owner)), pa.array(place)],
                                           ["line", "doc_id", "place"])
 
@@ -283,7 +284,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text").filter("doc_id is not null")
     folder = run_folder(spark, "lines")
-    line_table(docs, min_chars).write.parquet(folder)
+    line_table(docs).write.parquet(folder)
     lines = spark.read.parquet(folder)
     classes = line_classes(docs, lines, max_edits, min_chars)
     # The lines' own table is grouped first, so that a very common line is one row in the joins.

@@ -125,13 +125,14 @@ def test_repeated_lines_match_brute_force(spark):
     lines = base + [edited(pick, b, pick.randint(0, 4)) for b in base for _ in range(5)]
     texts = {i: "\n".join(pick.choice(lines) if pick.random() < 0.6 else words(1000 * i + j, 9) for j in range(pick.randint(0, 6)))
              for i in range(60)}
-    texts |= {70: None, 71: "", 72: "short\nshort", 73: "\n\n"}
+    texts |= {70: None, 71: "", 72: "short\nshort", 73: "\n\n", 74: "other\nshort\nshore\n "}
     docs = spark.createDataFrame([(i, t, "k") for i, t in texts.items()], "doc_id long, text string, line string")
     found = {r.doc_id: r.repeated_lines for r in line_dedup.count_repeated_lines(docs).collect()}
-    long = [(i, j, line) for i, t in sorted(texts.items()) for j, line in enumerate((t or "").split("\n")) if len(line.strip()) >= 25]
-    near = groups_of(long, lambda a, b: abs(len(a[2]) - len(b[2])) <= 2 and edits(a[2], b[2]) <= 2)
+    full = [(i, j, line) for i, t in sorted(texts.items()) for j, line in enumerate((t or "").split("\n")) if line.strip()]
+    near = groups_of(full, lambda a, b: a[2] == b[2] or min(len(a[2].strip()), len(b[2].strip())) >= 25
+                     and abs(len(a[2]) - len(b[2])) <= 2 and edits(a[2], b[2]) <= 2)
     want = defaultdict(list)
-    for line in long:
+    for line in full:
         if near[line] != line:
             want[line[0]].append(line[1])
     assert found == {i: want[i] for i in texts}
