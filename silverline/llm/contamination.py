@@ -34,7 +34,7 @@ COMMON_SHARE = 0.01
 ALWAYS_SHARE = 0.5
 RANK = 256
 MIN_COSINE = 0.3
-#: Passages near a piece of an item are compared with the item if they have this part of the piece's words.
+#: Passages near a piece of an item are compared with the item if they have this part of the piece's distinct words.
 MIN_SHARED = 0.4
 #: Passages times benchmark words that are looked at together.
 COMPARED_BITS = 1 << 24
@@ -134,7 +134,7 @@ class Passages:
         return rows, both[rows], length[rows], terms, blocks
 
     def held_words(self, blocks: np.ndarray, pieces: np.ndarray, terms: int) -> np.ndarray:
-        """How many of a piece's words each passage has; ``pieces`` has a row of words each, filled up with ``terms``."""
+        """How many of a piece's distinct words each passage has; ``pieces`` has a row of them each, filled up with ``terms``."""
         if not len(blocks):
             return np.zeros(0, np.int64)
         first, last = blocks.min(), blocks.max() + 2
@@ -281,9 +281,10 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, rank: int = RANK, min_co
     directions, sizes = unit(np.concatenate([v @ basis for v in items.vectors(weights)]))
 
     owner, terms = np.array(items.owner), len(items.terms)
-    piece_sizes = np.array([len(p) for p in items.pieces])
+    distinct = [np.unique(p) for p in items.pieces]
+    piece_sizes = np.array([len(p) for p in distinct])
     pieces = np.full((len(piece_sizes), piece_sizes.max()), terms, np.int32)
-    pieces[np.arange(pieces.shape[1]) < piece_sizes[:, None]] = np.concatenate(items.pieces)
+    pieces[np.arange(pieces.shape[1]) < piece_sizes[:, None]] = np.concatenate(distinct)
 
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
         found = Passages(part["text"], items)
