@@ -5,14 +5,12 @@ from silverline.functions.columns import (
     date_and_hour,
     day_order,
     days_between,
-    difference,
     field_or_default,
     field_path,
     is_json_object,
     is_non_empty,
     json_decode,
     json_encode,
-    parse_timestamp,
     parse_utc_timestamp,
     rescale,
     round_ratio_half_up,
@@ -28,14 +26,12 @@ __all__ = [
     "date_and_hour",
     "day_order",
     "days_between",
-    "difference",
     "field_or_default",
     "field_path",
     "is_json_object",
     "is_non_empty",
     "json_decode",
     "json_encode",
-    "parse_timestamp",
     "parse_utc_timestamp",
     "rescale",
     "round_ratio_half_up",

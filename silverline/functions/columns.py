@@ -12,7 +12,7 @@ from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType, VariantType
 
 ColumnOrName = Column | str
 
@@ -37,17 +37,6 @@ def rescale(c: ColumnOrName, factor: float) -> Column:
     return _col(c) / F.lit(factor)
 
 
-def difference(a: ColumnOrName, b: ColumnOrName, scale: int | None = None) -> Column:
-    """``a - b``, optionally rounded half away from zero to ``scale`` places."""
-    d = _col(a) - _col(b)
-    return F.round(d, scale) if scale is not None else d
-
-
-def parse_timestamp(c: ColumnOrName, fmt: str) -> Column:
-    """Parse text with a pattern in the session time zone; bad text gives NULL."""
-    return F.try_to_timestamp(_col(c), F.lit(fmt))
-
-
 def parse_utc_timestamp(c: ColumnOrName, fmt: str) -> Column:
     """Parse zone-less text as a UTC instant, independent of the session zone.
 
@@ -132,17 +121,28 @@ def field_or_default(c: ColumnOrName, path: str, default) -> Column:
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def is_json_object(c: ColumnOrName) -> Column:
-    """True when UTF-8 bytes or text are exactly one JSON object; NULL gives False.
+def _enclosed(c: ColumnOrName, fields: list[StructField]) -> tuple[Column, Column]:
+    """Parse text as the first element of an array, before a last one that holds the text's checksum.
 
-    Parsers stop after the first complete value and ignore what follows. Text
-    that is one value still parses inside an array and inside an object; any
-    trailing text breaks at least one of the two.
+    Parsers stop after the first complete value and ignore what follows. Here the
+    array only has the object and its checksum if the text is exactly one value.
     """
     text = _col(c).cast("string")
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & in_array.isNotNull() & in_object.isNotNull(), F.lit(False))
+    check = F.crc32(text)
+    array = F.concat(F.lit("["), text, F.lit(',{"~end~":'), check.cast("string"), F.lit("}]"))
+    schema = ArrayType(StructType([*fields, StructField("~end~", LongType())]))
+    return F.from_json(array, schema, JSON_OPTIONS), check
+
+
+def _one_object(parsed: Column, check: Column) -> Column:
+    return (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))["~end~"] == check) & F.get(parsed, F.lit(0)).isNotNull()
+
+
+def is_json_object(c: ColumnOrName) -> Column:
+    """True when UTF-8 bytes or text are exactly one JSON object; NULL gives False."""
+    parsed, check = _enclosed(c, [])
+    ok = F.transform(F.array(parsed), lambda p: _one_object(p, check))
+    return F.coalesce(F.get(ok, F.lit(0)), F.lit(False))
 
 
 def _as_sent(t: DataType, texts: Collection[str], name: str = "") -> DataType:
@@ -174,9 +174,11 @@ def json_decode(c: ColumnOrName, schema: StructType | str, numbers_as_text: Coll
     exactly one JSON object gives NULL in every field.
     """
     target = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    text = _col(c).cast("string")
-    parsed = F.from_json(text, _as_sent(target, numbers_as_text), JSON_OPTIONS)
-    return F.when(is_json_object(text), _strings_only(parsed, target, numbers_as_text))
+    parsed, check = _enclosed(c, _as_sent(target, numbers_as_text).fields)
+    # The lambda's argument is parsed once, however many fields are taken from it.
+    taken = F.transform(F.array(parsed), lambda p: F.when(
+        _one_object(p, check), _strings_only(F.get(p, F.lit(0)), target, numbers_as_text)))
+    return F.get(taken, F.lit(0))
 
 
 def json_encode(columns: list[ColumnOrName] | Column, as_binary: bool = False) -> Column:

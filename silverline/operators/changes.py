@@ -1,8 +1,8 @@
 """Keyed upserts, change feeds, time travel and table constraints as DataFrame operators.
 
 A versioned table is kept as an append-only change log, one partition per
-version, holding ``insert``, ``update_preimage`` and ``update_postimage`` rows
-with ``_commit_version`` and ``_commit_timestamp``. Any past state is a
+version, holding ``insert``, ``update_preimage``, ``update_postimage`` and
+``delete`` rows with ``_commit_version`` and ``_commit_timestamp``. Any past state is a
 grouped "latest row per key" over the log, so nothing rewrites old files.
 
 Two ways to build the log:
@@ -21,13 +21,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+
+from silverline.operators.definition import define_table, read_parquet_if_there, required_columns, stored_definition
 
 INSERT = "insert"
 PRE = "update_preimage"
 POST = "update_postimage"
+DELETE = "delete"
 CHANGE_COLUMNS = ("_change_type", "_commit_version", "_commit_timestamp")
 
 
@@ -163,21 +166,23 @@ def change_feed(target: DataFrame, source: DataFrame, keys: Sequence[str],
 
 # -- a whole series of batches -----------------------------------------------
 
-def replay_changes(batches: DataFrame, version: str, keys: Sequence[str],
-                   value_columns: Sequence[str], at: Column | None = None) -> DataFrame:
+def replay_changes(batches: DataFrame, version: str, keys: Sequence[str], value_columns: Sequence[str],
+                   at: Column | None = None, base: DataFrame | None = None) -> DataFrame:
     """The change log of applying accepted batches in ascending ``version`` order.
 
     Every key of version V that was touched by an earlier version yields a
     pre-image (the values of that earlier version) and a post-image; a key seen
-    for the first time yields an insert. ``at`` gives the commit timestamp
-    (default: now).
+    for the first time yields an insert. ``base`` is the table before the first
+    batch (default: empty). ``at`` gives the commit timestamp (default: now).
     """
     at_col = F.current_timestamp() if at is None else at
     vals = F.struct(*[F.col(c) for c in value_columns])
     w = Window.partitionBy(*keys).orderBy("_commit_version")
-    staged = (batches.select(*keys, F.col(version).cast("long").alias("_commit_version"),
-                             vals.alias("_post"), at_col.alias("_commit_timestamp"))
-                     .withColumn("_pre", F.lag("_post").over(w)))
+    staged = batches.select(*keys, F.col(version).cast("long").alias("_commit_version"),
+                            vals.alias("_post"), at_col.alias("_commit_timestamp"))
+    if base is not None:  # its rows have no version and sort first
+        staged = staged.unionByName(base.select(*keys, vals.alias("_post")), allowMissingColumns=True)
+    staged = staged.withColumn("_pre", F.lag("_post").over(w)).filter(F.col("_commit_version").isNotNull())
     kinds = F.when(F.col("_pre").isNull(),
                    F.array(F.struct(F.col("_post").alias("v"), F.lit(INSERT).alias("k"))))\
              .otherwise(F.array(F.struct(F.col("_pre").alias("v"), F.lit(PRE).alias("k")),
@@ -196,30 +201,32 @@ def snapshot_as_of(changes: DataFrame, keys: Sequence[str], version: int,
                    value_columns: Sequence[str] | None = None) -> DataFrame:
     """The table as it stood at ``version``: per key, the latest post-image or insert.
 
-    A grouped ``max_by`` (not a window), so a key with a long history is
-    combined map-side.
+    Keys that were deleted last are gone. A grouped ``max_by`` (not a window), so
+    a key with a long history is combined map-side.
     """
     vals = value_columns or [c for c in changes.columns if c not in keys and c not in CHANGE_COLUMNS]
     live = changes.filter((F.col("_commit_version") <= F.lit(version)) & (F.col("_change_type") != PRE))
     latest = live.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in vals]), F.col("_commit_version")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in vals])
+        F.max_by(F.struct(*[F.col(c) for c in vals], (F.col("_change_type") == DELETE).alias("_gone")),
+                 F.col("_commit_version")).alias("_v"))
+    return latest.filter(~F.col("_v._gone")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in vals])
 
 
 def version_history(changes: DataFrame, version_col: str = "version") -> DataFrame:
-    """One row per version, newest first: operation, commit time, inserted and updated rows.
+    """One row per version, newest first: operation, commit time, inserted, updated and deleted rows.
 
     The first version is a ``write``; later ones are ``merge``.
     """
     h = changes.groupBy("_commit_version").agg(
         F.max("_commit_timestamp").alias("committed_at"),
         F.count_if(F.col("_change_type") == INSERT).alias("inserted_rows"),
-        F.count_if(F.col("_change_type") == POST).alias("updated_rows"))
+        F.count_if(F.col("_change_type") == POST).alias("updated_rows"),
+        F.count_if(F.col("_change_type") == DELETE).alias("deleted_rows"))
     first = F.min("_commit_version").over(Window.partitionBy(F.lit(0)))
     # One row per version: the window spans the version list, which is metadata-sized.
     return (h.withColumn("operation", F.when(F.col("_commit_version") == first, "write").otherwise("merge"))
              .select(F.col("_commit_version").cast("int").alias(version_col), "operation",
-                     "committed_at", "inserted_rows", "updated_rows")
+                     "committed_at", "inserted_rows", "updated_rows", "deleted_rows")
              .orderBy(F.desc(version_col)))
 
 
@@ -267,86 +274,75 @@ def changes_per_version(post_rows: DataFrame, version: str, keys: Sequence[str],
 
 # -- storage -------------------------------------------------------------------
 
-class VersionedTable:
-    """A keyed table kept as a change log partitioned by version, plus one state per version.
+LOAD = "load"
+WITHDRAW = "withdraw"
 
-    ``{root}/_change_log`` holds the change rows, one Parquet partition per
-    version, so a retried version replaces only itself. ``{root}/state/v=N``
-    holds the table after version N; a new version is always written to a new
-    folder, never over the state it was computed from. Past states are also
-    derivable from the log alone (``as_of``).
+
+class VersionedTable:
+    """A keyed table that stays readable at every version.
+
+    ``{root}/_definition`` names its columns and those that must be filled.
+    ``{root}/_change_log`` holds the change rows, one Parquet partition per version.
+    ``{root}/state/v=N`` holds the whole table after version N, the newest of a
+    load; it saves readers the log. ``{root}/_versions`` lists the finished versions
+    and the batch that each one loaded or withdrew. A load writes that list last, so
+    what a stopped load has left behind is never read, and repeating the load
+    replaces it. One job at a time may write.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str],
-                 value_columns: Sequence[str]):
+                 value_columns: Sequence[str], definition: StructType | None = None):
         self.spark = spark
         self.root = root
         self.keys = list(keys)
         self.value_columns = list(value_columns)
+        self.definition = define_table(spark, root, definition) if definition else stored_definition(spark, root)
         self.log_path = f"{root}/_change_log"
-        self.log_schema: StructType | None = None
+        self._finished: list[Row] | None = None
 
     def state_path(self, version: int) -> str:
         return f"{self.root}/state/v={version}"
 
-    def _write_log(self, changes: DataFrame) -> None:
-        self.log_schema = changes.schema
-        (changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("_commit_version").parquet(self.log_path))
+    # What is there.
 
-    def latest_version(self, before: int | None = None) -> int | None:
-        """The newest version in the log, or the newest one below ``before``."""
-        try:
-            log = self.log()
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-        if before is not None:
-            log = log.filter(F.col("_commit_version") < before)
-        return log.agg(F.max("_commit_version")).first()[0]
+    def finished(self) -> list[Row]:
+        """The finished versions, ascending, with the batch that each one loaded or withdrew."""
+        if self._finished is None:
+            known = read_parquet_if_there(self.spark, f"{self.root}/_versions", "version long, batch long, operation string")
+            self._finished = known.orderBy("version").collect()  # one row per version
+        return self._finished
 
     def versions(self) -> list[int]:
-        """All versions in the log, ascending."""
-        if self.latest_version() is None:
-            return []
-        return sorted(r[0] for r in self.log().select("_commit_version").distinct().collect())
-
-    def write_series(self, batches: DataFrame, version: str, at: Column | None = None) -> None:
-        """Apply accepted batches in ``version`` order in one pass; store the log and the latest state."""
-        self._write_log(replay_changes(batches, version, self.keys, self.value_columns, at))
-        latest = self.latest_version()
-        if latest is not None:
-            self.as_of(latest).write.mode("overwrite").parquet(self.state_path(latest))
-
-    def merge(self, batch: DataFrame, version: int, at: Column | str | None = None) -> None:
-        """Merge one arriving batch as ``version``; the first version is a plain write.
-
-        The merge starts from the newest earlier version, so repeating it, also
-        after a failure between its writes, gives the same log and state.
-        """
-        cols = [*self.keys, *self.value_columns]
-        previous = self.latest_version(before=version)
-        if previous is None:
-            current = self.spark.createDataFrame([], batch.select(*cols).schema)
-        else:
-            current = self.spark.read.parquet(self.state_path(previous)).select(*cols)
-        incoming = batch.select(*cols)
-        self._write_log(change_feed(current, incoming, self.keys, self.value_columns, version, at))
-        upsert(current, incoming, self.keys, self.value_columns) \
-            .write.mode("overwrite").parquet(self.state_path(version))
-
-    def log(self) -> DataFrame:
-        reader = self.spark.read
-        if self.log_schema is not None:
-            reader = reader.schema(self.log_schema)
-        return reader.parquet(self.log_path)
+        """All versions, ascending."""
+        return [r.version for r in self.finished()]
+
+    def latest_version(self) -> int | None:
+        return max(self.versions(), default=None)
+
+    def loaded_batches(self) -> dict[int, int]:
+        """The version of every batch that was loaded, also of those withdrawn since."""
+        return {r.batch: r.version for r in self.finished() if r.operation == LOAD}
+
+    def log(self, versions: Sequence[int] | None = None) -> DataFrame:
+        """The change rows of all finished versions, or of the given ones."""
+        if self.definition is None:
+            raise ValueError("the table is not defined yet")
+        rows = read_parquet_if_there(self.spark, self.log_path, StructType([
+            *[StructField(c, self.definition[c].dataType) for c in [*self.keys, *self.value_columns]],
+            StructField("_change_type", StringType()), StructField("_commit_timestamp", TimestampType()),
+            StructField("_commit_version", LongType())]))
+        return rows.filter(F.col("_commit_version").isin(list(self.versions() if versions is None else versions)))
 
     def current(self) -> DataFrame:
         latest = self.latest_version()
         if latest is None:
             raise ValueError("the table has no version yet")
-        return self.spark.read.parquet(self.state_path(latest))
+        try:
+            return self.spark.read.parquet(self.state_path(latest))
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.as_of(latest)
 
     def as_of(self, version: int) -> DataFrame:
         return snapshot_as_of(self.log(), self.keys, version, self.value_columns)
@@ -356,3 +352,102 @@ class VersionedTable:
 
     def history(self) -> DataFrame:
         return version_history(self.log())
+
+    # What changes it.
+
+    def load(self, batches: DataFrame, batch: str, numbers: Sequence[int], at: Column | None = None) -> None:
+        """Apply the batches ``numbers`` in ascending order, in one pass over them and the table.
+
+        Each batch becomes a version with its own number, or the next free one when
+        later versions exist. Keys must be unique within a batch. A NULL in a
+        required column fails the load; nothing of it is kept then.
+        """
+        last, given = self.latest_version(), {}
+        for number in sorted(numbers):
+            last = number if last is None else max(number, last + 1)
+            given[number] = last
+        if not given:
+            return
+        if self.definition is None:
+            schema = StructType([StructField(f.name, f.dataType, f.name not in self.keys)
+                                 for f in batches.select(*self.keys, *self.value_columns).schema])
+            self.definition = define_table(self.spark, self.root, schema)
+        version = F.col(batch)
+        if any(n != v for n, v in given.items()):
+            version = F.create_map(*[F.lit(int(x)) for pair in given.items() for x in pair])[version.cast("int")]
+        rows = guard_not_null(batches.filter(F.col(batch).isin(list(given))), required_columns(self.definition))
+        base = self.current() if self.versions() else None
+        changes = replay_changes(rows.withColumn("_version", version), "_version", self.keys, self.value_columns, at, base)
+        self._finish(changes, base, [(v, n, LOAD) for n, v in given.items()])
+
+    def merge(self, batch: DataFrame, version: int, at: Column | str | None = None) -> None:
+        """Merge one arriving batch as ``version``; a version that is there already stays as it is."""
+        if version in self.loaded_batches():
+            return
+        numbered = batch.withColumn("_batch", F.lit(version))
+        report = validate_batches(numbered, "_batch", self.keys, self.keys).first()
+        if report and not report.accepted:
+            raise ConstraintViolation("a key is missing, or more than one source row matches a target key")
+        self.load(numbered, "_batch", [version], F.lit(at).cast("timestamp") if isinstance(at, str) else at)
+
+    def withdrawal(self, batch: int) -> DataFrame:
+        """What the table would look like without ``batch``: keys, action and values.
+
+        Only keys that no later batch has set are affected. ``restore`` gives the
+        values of the latest earlier batch; ``remove`` the values that leave the
+        table, as no other batch has the key. Batches withdrawn before don't count.
+        A batch that was never loaded, or is withdrawn already, gives no rows.
+        """
+        loaded = self.loaded_batches()
+        gone = {r.batch for r in self.finished() if r.operation == WITHDRAW}
+        version = loaded.get(batch) if batch not in gone else None
+        counting = [v for b, v in loaded.items() if b not in gone] if version is not None else []
+        values = F.struct(*self.value_columns)
+        number = F.col("_commit_version")
+        per_key = self.log(counting).filter(F.col("_change_type") != PRE).groupBy(*self.keys).agg(
+            F.max(number).alias("newest"), F.max_by(values, number).alias("own"),
+            F.max_by(values, F.when(number < F.lit(version), number)).alias("earlier"))
+        return (per_key.filter(F.col("newest") == F.lit(version))
+                .withColumn("v", F.coalesce("earlier", "own"))
+                .select(*self.keys, F.when(F.col("earlier").isNull(), "remove").otherwise("restore").alias("action"),
+                        *[F.col(f"v.{c}").alias(c) for c in self.value_columns]))
+
+    def withdraw(self, batch: int) -> DataFrame:
+        """Take a loaded batch back and store the corrected table as a new version.
+
+        Returns what :meth:`withdrawal` found. Withdrawing a batch again changes nothing.
+        """
+        found = self.withdrawal(batch)
+        if batch not in self.loaded_batches() or (batch, WITHDRAW) in {(r.batch, r.operation) for r in self.finished()}:
+            return found
+        version = self.latest_version() + 1
+        path = f"{self.root}/withdrawn/v={version}"
+        found.write.mode("overwrite").parquet(path)
+        found = self.spark.read.parquet(path)
+        before = self.current()
+        now = F.struct(*[F.col(f"t.{c}").alias(c) for c in self.value_columns])
+        then = F.struct(*[F.col(f"w.{c}").alias(c) for c in self.value_columns])
+        kinds = F.when(F.col("w.action") == "remove", F.array(F.struct(now.alias("v"), F.lit(DELETE).alias("k")))) \
+                 .otherwise(F.array(F.struct(now.alias("v"), F.lit(PRE).alias("k")), F.struct(then.alias("v"), F.lit(POST).alias("k"))))
+        same_key = [F.col(f"w.{k}") == F.col(f"t.{k}") for k in self.keys]
+        changes = found.alias("w").join(before.alias("t"), same_key) \
+            .select(*[F.col(f"w.{k}").alias(k) for k in self.keys], F.explode(kinds).alias("x")) \
+            .select(*self.keys, *[F.col(f"x.v.{c}").alias(c) for c in self.value_columns], F.col("x.k").alias("_change_type"),
+                    F.lit(version).cast("long").alias("_commit_version"), F.current_timestamp().alias("_commit_timestamp"))
+        self._finish(changes, before, [(version, batch, WITHDRAW)])
+        return found
+
+    def _finish(self, changes: DataFrame, base: DataFrame | None, versions: list[tuple[int, int, str]]) -> None:
+        """Write the change rows, the table after them and, last, the list of finished versions."""
+        (changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("_commit_version").parquet(self.log_path))
+        numbers = [v for v, _, _ in versions]
+        after = self.log(numbers)
+        if base is not None:
+            after = after.unionByName(base.select(*self.keys, *self.value_columns, F.lit(INSERT).alias("_change_type"),
+                                                  F.lit(min(numbers) - 1).cast("long").alias("_commit_version")), allowMissingColumns=True)
+        snapshot_as_of(after, self.keys, max(numbers), self.value_columns) \
+            .write.mode("overwrite").parquet(self.state_path(max(numbers)))
+        self.spark.createDataFrame(versions, "version long, batch long, operation string").coalesce(1) \
+            .write.mode("append").parquet(f"{self.root}/_versions")
+        self._finished = None

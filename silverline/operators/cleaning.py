@@ -14,24 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, columns: Sequence[str] | Mapping[str, str]) -> DataFrame:
-    """Keep columns; a mapping renames ``source -> target`` (dotted sources lift nested fields)."""
-    if isinstance(columns, Mapping):
-        return df.select(*[F.col(src).alias(dst) for src, dst in columns.items()])
-    return df.select(*columns)
-
-
-def flatten(df: DataFrame, paths: Mapping[str, str] | str) -> DataFrame:
-    """Lift nested fields to top-level columns.
-
-    A mapping gives ``nested.path -> alias``; a plain struct column name lifts
-    all of its fields (``struct.*``).
-    """
-    if isinstance(paths, str):
-        return df.select(f"{paths}.*")
-    return df.select(*[F.col(p).alias(a) for p, a in paths.items()])
-
-
 def unpack_struct(df: DataFrame, struct: Column, keep: Sequence[str] = ()) -> DataFrame:
     """Columns ``keep`` plus every field of ``struct``, evaluating ``struct`` exactly once.
 

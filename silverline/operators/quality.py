@@ -20,19 +20,19 @@ MATCH_REGEX = "expect_column_values_to_match_regex"
 class Rule:
     """One expectation on a column.
 
-    ``unexpected`` counts offending rows; ``counted`` counts the rows the
-    percentage is taken over.
+    ``fails`` tells for a row whether it offends (never NULL); ``counted`` counts
+    the rows the percentage is taken over.
     """
 
     column: str
     expectation_type: str
-    unexpected: Column
+    fails: Column
     counted: Column
 
 
 def expect_not_null(column: str) -> Rule:
     """NULLs are unexpected; the percentage is over all rows."""
-    return Rule(column, NOT_NULL, F.count_if(F.col(column).isNull()), F.count(F.lit(1)))
+    return Rule(column, NOT_NULL, F.col(column).isNull(), F.count(F.lit(1)))
 
 
 def expect_regex(column: str, pattern: str, python_dollar: bool = True) -> Rule:
@@ -44,7 +44,7 @@ def expect_regex(column: str, pattern: str, python_dollar: bool = True) -> Rule:
     """
     java = f"(?d){pattern}" if python_dollar else pattern
     c = F.col(column)
-    return Rule(column, MATCH_REGEX, F.count_if(c.isNotNull() & ~c.rlike(java)), F.count(c))
+    return Rule(column, MATCH_REGEX, F.coalesce(~c.rlike(java), F.lit(False)), F.count(c))
 
 
 def quality_report(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -56,7 +56,7 @@ def quality_report(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """
     aggs = [F.count(F.lit(1)).alias("element_count")]
     for i, r in enumerate(rules):
-        aggs += [r.unexpected.alias(f"u{i}"), r.counted.alias(f"n{i}")]
+        aggs += [F.count_if(r.fails).alias(f"u{i}"), r.counted.alias(f"n{i}")]
     one = df.agg(*aggs)
     entries = [F.struct(F.lit(i).alias("rule_order"), F.lit(r.column).alias("column"),
                         F.lit(r.expectation_type).alias("expectation_type"),
@@ -72,3 +72,19 @@ def quality_report(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         F.col("element_count").cast("long").alias("element_count"),
         pct.alias("unexpected_percent"), (F.lit(100.0) - pct).alias("percent"))
         .orderBy("rule_order").drop("rule_order"))
+
+
+def load_checked(df: DataFrame, rules: Sequence[Rule], root: str) -> tuple[DataFrame, DataFrame]:
+    """Store the rows that pass every rule in a clean table, the others in a quarantine table.
+
+    One pass over the data replaces both tables together, so no row is in both or
+    in neither. Returns the stored tables; the quarantine has one more column,
+    ``failures``: per failed rule its column and the value as text.
+    """
+    failure = "struct<column: string, failed_value: string>"
+    tests = [F.when(r.fails, F.struct(F.lit(r.column), F.col(r.column).cast("string")).cast(failure)) for r in rules]
+    judged = df.withColumn("failures", F.filter(F.array(*tests), lambda x: x.isNotNull())) \
+               .withColumn("passed", F.size("failures") == 0)
+    judged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("passed").parquet(root)
+    stored = df.sparkSession.read.schema(judged.schema).parquet(root)
+    return stored.filter("passed").select(df.columns), stored.filter("not passed").drop("passed")

@@ -15,6 +15,7 @@ from silverline.operators.changes import (
     accepted_rows,
     changes_per_version,
     changes_since,
+    conform_schema,
     snapshot_as_of,
     states_per_version,
     validate_batches,
@@ -26,11 +27,12 @@ from silverline.sources.files import write_and_read_back
 KEYS = ["route_id", "vehicle_type"]
 VALUES = ["route_version", "count_vehicles", "timetables_id", "sum_delay", "mean_delay"]
 REQUIRED = ["batch", *KEYS, *VALUES]
+# The route table's schema: every column is required.
 ROUTE_TABLE = StructType([
-    StructField("route_id", LongType()), StructField("vehicle_type", StringType()),
-    StructField("route_version", IntegerType()), StructField("count_vehicles", IntegerType()),
-    StructField("timetables_id", LongType()), StructField("sum_delay", FloatType()),
-    StructField("mean_delay", FloatType())])
+    StructField("route_id", LongType(), False), StructField("vehicle_type", StringType(), False),
+    StructField("route_version", IntegerType(), False), StructField("count_vehicles", IntegerType(), False),
+    StructField("timetables_id", LongType(), False), StructField("sum_delay", FloatType(), False),
+    StructField("mean_delay", FloatType(), False)])
 
 
 def read_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,9 +41,11 @@ def read_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_routes(spark: SparkSession, batches: DataFrame, root: str) -> VersionedTable:
     """Validate the batches, apply the accepted ones, and return the versioned table."""
+    conform_schema(batches.drop("batch"), ROUTE_TABLE)
+    table = VersionedTable(spark, f"{root}/routes", KEYS, VALUES, ROUTE_TABLE)
     report = write_and_read_back(validate_batches(batches, "batch", KEYS, REQUIRED), f"{root}/batch_outcomes")
-    table = VersionedTable(spark, f"{root}/routes", KEYS, VALUES)
-    table.write_series(accepted_rows(batches, report, "batch"), "batch")
+    accepted = [r["batch"] for r in report.filter("accepted").select("batch").collect()]
+    table.load(accepted_rows(batches, report, "batch"), "batch", accepted)
     return table
 
 
@@ -120,11 +124,8 @@ def delay_trend(table: VersionedTable, versions: list[int]) -> DataFrame:
 
 def route_delay_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each route's vehicle count and mean delay moved with every accepted batch."""
-    root = run_folder(spark, "routes")
-    table = load_routes(spark, read_batches(spark, sf_dir), root)
-    outcomes = spark.read.parquet(f"{root}/batch_outcomes")
-    versions = sorted(r["batch"] for r in outcomes.filter("accepted").select("batch").collect())
-    return delay_trend(table, versions)
+    table = load_routes(spark, read_batches(spark, sf_dir), run_folder(spark, "routes"))
+    return delay_trend(table, table.versions())
 
 
 DELAY_TREND_SQL = f"""
@@ -164,11 +165,8 @@ def late_vehicle_types(table: VersionedTable, versions: list[int], minutes: floa
 
 def route_late_vehicle_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many routes of each vehicle type ran late after every accepted batch."""
-    root = run_folder(spark, "routes")
-    table = load_routes(spark, read_batches(spark, sf_dir), root)
-    outcomes = spark.read.parquet(f"{root}/batch_outcomes")
-    versions = sorted(r["batch"] for r in outcomes.filter("accepted").select("batch").collect())
-    return late_vehicle_types(table, versions)
+    table = load_routes(spark, read_batches(spark, sf_dir), run_folder(spark, "routes"))
+    return late_vehicle_types(table, table.versions())
 
 
 LATE_VEHICLE_TYPES_SQL = f"""

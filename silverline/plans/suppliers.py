@@ -1,4 +1,4 @@
-"""Supplier contact data: delivered CSV files and a validation report."""
+"""Supplier contact data: delivered CSV files, a validation report, checked loads and an anonymised export."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from silverline.operators.quality import expect_not_null, expect_regex, quality_report
-from silverline.session import table_path
-from silverline.sources.files import csv_scan_typed, csv_scan_untyped, write_and_read_back
+from silverline.operators.quality import expect_not_null, expect_regex, load_checked, quality_report
+from silverline.session import run_folder, table_path
+from silverline.sources.files import csv_export, csv_scan_typed, csv_scan_untyped, write_and_read_back
 
 SUPPLIERS = StructType([
     StructField("supplier_id", LongType()), StructField("supplier_name", StringType()),
@@ -102,3 +102,55 @@ SELECT lower(split_part(email, '@', -1)) AS domain, count(*) AS suppliers
 FROM e WHERE regexp_matches(email, '^[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\\.[a-zA-Z0-9-.]+$')
 GROUP BY 1
 """
+
+
+def supplier_clean_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the suppliers that pass every rule; list each failed value of the others for correction."""
+    suppliers = spark.read.parquet(table_path(sf_dir, "supplier_contacts"))
+    _, quarantine = load_checked(suppliers, supplier_rules(), f"{run_folder(spark, 'suppliers')}/checked")
+    return quarantine.select("supplier_id", F.inline("failures"))
+
+
+CLEAN_LOAD_SQL = """
+WITH e AS (
+  SELECT supplier_id, contact_email,
+         CASE WHEN suffix(contact_email, chr(10)) THEN left(contact_email, length(contact_email) - 1)
+              ELSE contact_email END AS email
+  FROM supplier_contacts)
+SELECT supplier_id, 'supplier_name' AS "column", CAST(NULL AS VARCHAR) AS failed_value
+FROM supplier_contacts WHERE supplier_name IS NULL
+UNION ALL SELECT supplier_id, 'address', NULL FROM supplier_contacts WHERE address IS NULL
+UNION ALL SELECT supplier_id, 'contact_email', contact_email FROM e
+WHERE NOT regexp_matches(email, '^[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\\.[a-zA-Z0-9-.]+$')
+"""
+
+
+PERSONAL_COLUMNS = ["supplier_name", "contact_email", "contact_phone", "address"]
+SECRET_SETTING = "spark.silverline.export.secret"
+#: For trial runs; anyone who knows the secret can test guesses against the export.
+TRIAL_SECRET = "salt-1"
+
+
+def anonymised(df: DataFrame, columns: list[str], secret: str) -> DataFrame:
+    """Replace the values of ``columns`` by the SHA-256 of the secret followed by the value; NULL stays.
+
+    Equal values have equal digests in all columns. The secret is a row of data, not
+    a literal, so that it shows in no plan and no event log.
+    """
+    key = df.sparkSession.createDataFrame([(secret,)], "k string").scalar()
+    return df.withColumns({c: F.sha2(F.concat(key, F.col(c)), 256) for c in columns})
+
+
+def supplier_anonymised_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Export suppliers as CSV without readable names or contact details, and read the export back.
+
+    The secret is taken from the setting ``spark.silverline.export.secret``.
+    """
+    suppliers = spark.read.parquet(table_path(sf_dir, "supplier_contacts")).select(SUPPLIERS.fieldNames())
+    folder = f"{run_folder(spark, 'supplier_export')}/suppliers"
+    csv_export(anonymised(suppliers, PERSONAL_COLUMNS, spark.conf.get(SECRET_SETTING, TRIAL_SECRET)), folder)
+    return csv_scan_typed(spark, folder, SUPPLIERS)
+
+
+ANONYMISED_SQL = "SELECT supplier_id, " + ", ".join(
+    f"sha256('{TRIAL_SECRET}' || {c}) AS {c}" for c in PERSONAL_COLUMNS) + " FROM supplier_contacts"

@@ -48,6 +48,7 @@ class TrafficLoad:
         self.root = root
         table_columns = batches.drop(*BATCH_COLUMNS)
         conform_schema(table_columns, TRAFFIC_TABLE)
+        self.table = VersionedTable(spark, f"{root}/traffic", KEYS, VALUES, TRAFFIC_TABLE)
         report = validate_batches(batches, "batch", KEYS, [f.name for f in TRAFFIC_TABLE.fields])
         self.outcomes = write_and_read_back(report.select(
             F.col("batch").cast("int"), "row_count", "null_rows", "repeated_keys", "accepted"),
@@ -55,9 +56,8 @@ class TrafficLoad:
         ok = accepted_rows(batches, self.outcomes, "batch")
         load_times = ok.groupBy("batch").agg(F.max("loaded_at").alias("_at"))
         timed = ok.join(load_times, "batch")
-        self.table = VersionedTable(spark, f"{root}/traffic", KEYS, VALUES)
-        self.table.write_series(timed, "batch", at=F.col("_at"))
         self.versions = sorted(r["batch"] for r in self.outcomes.filter("accepted").select("batch").collect())
+        self.table.load(timed, "batch", self.versions, at=F.col("_at"))
 
     def log(self) -> DataFrame:
         return self.table.log()
@@ -77,6 +77,15 @@ def traffic_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     return load.table.current().select(*KEYS, *VALUES)
 
 
+def traffic_batch_withdrawal(spark: SparkSession, sf_dir: str, batch: int = 5) -> DataFrame:
+    """Take one faulty batch back after all were loaded: the rows restored and those removed.
+
+    The corrected table is stored as a new version; earlier ones stay readable.
+    """
+    load = TrafficLoad(spark, read_batches(spark, sf_dir), run_folder(spark, "traffic"))
+    return load.table.withdraw(batch).select(*KEYS, "action", *VALUES)
+
+
 def traffic_snapshot_as_of(spark: SparkSession, sf_dir: str, version: int = 5) -> DataFrame:
     """The traffic table as it stood after batch ``version``."""
     load = TrafficLoad(spark, read_batches(spark, sf_dir), run_folder(spark, "traffic"))
@@ -158,6 +167,16 @@ WHERE rn = 1
 UPSERT_SQL = SNAPSHOT_SQL.replace("{version}", "2147483647")
 SNAPSHOT_AS_OF_SQL = SNAPSHOT_SQL.replace("{version}", "5")
 
+BATCH_WITHDRAWAL_SQL = f"""
+WITH a AS ({ACCEPTED_ROWS_SQL}),
+k AS (SELECT site_id, traffic_source, max(batch) AS newest,
+             max(batch) FILTER (batch < 5) AS earlier FROM a GROUP BY 1, 2)
+SELECT site_id, traffic_source, CASE WHEN earlier IS NULL THEN 'remove' ELSE 'restore' END AS action,
+       a.visits, a.avg_duration
+FROM k JOIN a USING (site_id, traffic_source)
+WHERE newest = 5 AND a.batch = coalesce(earlier, newest)
+"""
+
 NEW_KEYS_SQL = f"""
 WITH a AS ({ACCEPTED_ROWS_SQL}),
 f AS (SELECT site_id, traffic_source, min(batch) AS first_batch FROM a GROUP BY 1, 2)

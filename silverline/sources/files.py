@@ -79,15 +79,6 @@ def json_array_scan(spark: SparkSession, path: str | Sequence[str], schema: Sche
     return spark.read.schema(schema).option("multiLine", "true").json(path)
 
 
-def parquet_scan(spark: SparkSession, path: str | Sequence[str], schema: Schema | None = None,
-                 merge_schema: bool = False) -> DataFrame:
-    """A Parquet table; ``merge_schema`` unions the columns of files written over time."""
-    reader = spark.read.option("mergeSchema", str(merge_schema).lower())
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(*([path] if isinstance(path, str) else list(path)))
-
-
 def table_scan(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
     """Current rows of a table given by path (contains '/') or by catalog name."""
     if "/" in target or ":" in target:

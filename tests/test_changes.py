@@ -64,7 +64,7 @@ def _batches(spark):
 def test_replay_equals_sequential_merges(spark, tmp_path):
     batches = _batches(spark)
     replayed = CH.VersionedTable(spark, str(tmp_path / "replay"), KEYS, ["visits", "dur"])
-    replayed.write_series(batches, "batch", at=F.lit("2024-01-01").cast("timestamp"))
+    replayed.load(batches, "batch", [1, 2, 3], at=F.lit("2024-01-01").cast("timestamp"))
     merged = CH.VersionedTable(spark, str(tmp_path / "merge"), KEYS, ["visits", "dur"])
     for v in (1, 2, 3):
         merged.merge(batches.filter(F.col("batch") == v).drop("batch"), v, "2024-01-01 00:00:00")
@@ -77,7 +77,7 @@ def test_replay_equals_sequential_merges(spark, tmp_path):
 
 def test_snapshot_and_history(spark, tmp_path):
     table = CH.VersionedTable(spark, str(tmp_path / "t"), KEYS, ["visits", "dur"])
-    table.write_series(_batches(spark), "batch")
+    table.load(_batches(spark), "batch", [1, 2, 3])
     assert table.as_of(1).count() == 2 and table.as_of(2).count() == 3 and table.as_of(0).count() == 0
     hist = [(r.version, r.operation, r.inserted_rows, r.updated_rows) for r in table.history().collect()]
     assert hist == [(3, "merge", 1, 2), (2, "merge", 1, 1), (1, "write", 2, 0)]
@@ -104,9 +104,62 @@ def test_changes_per_version_with_a_single_version(spark):
 
 def test_states_per_version_matches_snapshots(spark, tmp_path):
     table = CH.VersionedTable(spark, str(tmp_path / "t"), KEYS, ["visits", "dur"])
-    table.write_series(_batches(spark), "batch")
+    table.load(_batches(spark), "batch", [1, 2, 3])
     posts = table.log().filter(F.col("_change_type") != "update_preimage")
     states = CH.states_per_version(posts, "_commit_version", KEYS, ["visits", "dur"], [1, 2, 3])
     for v in (1, 2, 3):
         got = states.filter(F.col("_commit_version") == v).drop("_commit_version")
         assert sorted(got.collect()) == sorted(table.as_of(v).collect())
+
+
+def stop_last_load(root):
+    """Leave the table as a load does that is stopped before it names its versions; returns the lost names."""
+    names = max((root / "_versions").glob("part-*"), key=lambda p: p.stat().st_mtime_ns)
+    names.unlink()
+
+
+def test_stopped_load_is_not_read_and_can_be_repeated(spark, tmp_path):
+    table = CH.VersionedTable(spark, str(tmp_path / "t"), KEYS, ["visits", "dur"])
+    at = F.lit("2024-01-01").cast("timestamp")
+    table.load(_batches(spark), "batch", [1], at)
+    first = sorted(table.log().collect())
+    table.load(_batches(spark), "batch", [2, 3], at)
+    want = [sorted(f.collect()) for f in (table.log(), table.current(), table.history())]
+    stop_last_load(tmp_path / "t")
+    again = CH.VersionedTable(spark, str(tmp_path / "t"), KEYS, ["visits", "dur"])
+    assert again.versions() == [1] and sorted(again.log().collect()) == first
+    assert sorted(again.current().collect()) == sorted(again.as_of(1).collect())
+    again.load(_batches(spark), "batch", [2, 3], at)
+    assert [sorted(f.collect()) for f in (again.log(), again.current(), again.history())] == want
+
+
+def test_withdrawn_batches_leave_the_table_as_if_never_delivered(spark, tmp_path):
+    table = CH.VersionedTable(spark, str(tmp_path / "t"), KEYS, ["visits", "dur"])
+    table.load(_batches(spark), "batch", [1, 2, 3])
+    found = {(r.site, r.src): (r.action, r.visits) for r in table.withdraw(3).collect()}
+    assert found == {(2, "a"): ("restore", 5), (3, "b"): ("restore", 1), (4, "c"): ("remove", 9)}
+    without = CH.VersionedTable(spark, str(tmp_path / "w"), KEYS, ["visits", "dur"])
+    without.load(_batches(spark), "batch", [1, 2])
+    assert sorted(table.current().collect()) == sorted(without.current().collect()) == sorted(table.as_of(4).collect())
+    assert table.as_of(3).count() == 4
+    assert table.withdraw(3).count() == 0 and table.versions() == [1, 2, 3, 4]
+    # Batch 1 set only one key that no later batch has.
+    assert [(r.site, r.action) for r in table.withdraw(1).collect()] == [(2, "remove")]
+    assert {r.site for r in table.current().collect()} == {1, 3}
+    # A batch whose number is taken by now gets the next free version.
+    table.load(spark.createDataFrame([(4, 9, "z", 1, 1.0)], "batch int, " + SCHEMA), "batch", [4])
+    assert table.loaded_batches()[4] == 6 and table.current().count() == 3
+
+
+def test_definition_refuses_missing_values(spark, tmp_path):
+    from pyspark.sql.types import StructType
+
+    required = StructType.fromDDL("site int not null, src string not null, visits int not null, dur double")
+    table = CH.VersionedTable(spark, str(tmp_path / "t"), KEYS, ["visits", "dur"], required)
+    bad = spark.createDataFrame([(1, 1, "a", None, 1.0)], "batch int, " + SCHEMA)
+    with pytest.raises(Exception, match="NULL in a required column"):
+        table.load(bad, "batch", [1])
+    again = CH.VersionedTable(spark, str(tmp_path / "t"), KEYS, ["visits", "dur"])
+    assert again.definition == required and again.versions() == []
+    with pytest.raises(CH.ConstraintViolation):
+        again.merge(spark.createDataFrame([(1, None, 2, 1.0)], SCHEMA), 1)

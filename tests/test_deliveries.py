@@ -20,15 +20,15 @@ def test_runs_load_each_accepted_batch_once(spark, sf_tiny):
 
 
 def test_stopped_run_is_repeated_and_odd_columns_are_rejected(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "t"), traffic.KEYS, traffic.VALUES)
+    table = VersionedTable(spark, str(tmp_path / "t"), traffic.KEYS, traffic.VALUES, traffic.TRAFFIC_TABLE)
     rows = [(1, 1, "ad", 5, 1.0), (1, 2, "ad", 6, 1.0), (2, 2, "ad", 7, 1.0), (2, 3, "ad", 8, 1.0)]
     batches = spark.createDataFrame(rows, "batch int, site_id long, traffic_source string, visits int, avg_duration float")
-    first = deliveries.load_delivery(table, traffic.TRAFFIC_TABLE, "traffic", batches, 1)
+    first = deliveries.load_delivery(table, "traffic", batches, 1)
     assert [(r.outcome, r.inserted_rows, r.updated_rows, r.table_rows) for r in first.collect()] == \
         [("loaded", 2, 0, 2), ("loaded", 1, 1, 3)]
     before = rows_of(table.current().collect())
-    again = deliveries.load_delivery(table, traffic.TRAFFIC_TABLE, "traffic", batches, 2)
+    again = deliveries.load_delivery(table, "traffic", batches, 2)
     assert [r.outcome for r in again.collect()] == ["skipped", "skipped"]
     odd = batches.filter("batch = 2").selectExpr("3 batch", "site_id", "traffic_source", "visits", "1 other")
-    assert deliveries.load_delivery(table, traffic.TRAFFIC_TABLE, "traffic", odd, 3).first().outcome == "rejected"
+    assert deliveries.load_delivery(table, "traffic", odd, 3).first().outcome == "rejected"
     assert rows_of(table.current().collect()) == before

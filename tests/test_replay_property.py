@@ -22,7 +22,7 @@ def test_replay_matches_sequential_model(spark, tmp_path_factory, batches):
     rows = [(v + 1, site, src, visits) for v, b in enumerate(batches) for (site, src), visits in b.items()]
     df = spark.createDataFrame(rows, "batch int, site int, src string, visits int")
     table = VersionedTable(spark, str(tmp_path_factory.mktemp("replay")), KEYS, VALUES)
-    table.write_series(df, "batch")
+    table.load(df, "batch", range(1, len(batches) + 1))
     state: dict = {}
     for v, b in enumerate(batches, start=1):
         inserted = sum(1 for k in b if k not in state)
