@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
 import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -16,6 +18,8 @@ from silverline.session import run_folder
 
 #: Text bytes that are worked on at once; one longer text makes a slice of its own.
 SLICE_BYTES = 1 << 24
+#: Spark hands Python batches of 64 MB unless told otherwise; with their copies that is much for a worker.
+BATCH_SETTING, BATCH_DEFAULT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b", 1 << 23
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
@@ -36,11 +40,13 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
 
 
 def importing(spark: SparkSession) -> SparkSession:
-    """Let this session's Python workers find the package where the driver found it.
+    """Prepare this session's Python workers: smaller batches, and the package where the driver found it.
 
     That serves sessions whose workers share the driver's disk; a cluster gets
     the package with ``--py-files`` or has it installed.
     """
+    if spark.conf.get(BATCH_SETTING) == BATCH_DEFAULT:
+        spark.conf.set(BATCH_SETTING, f"{BATCH_BYTES}b")
     folder = str(Path(__file__).resolve().parents[2])
     known = spark.sparkContext.environment.get("PYTHONPATH", "")
     if folder not in known.split(os.pathsep):
@@ -52,7 +58,19 @@ def map_batches(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterat
                 schema: str) -> DataFrame:
     """Apply ``task`` to the Arrow batches of each partition."""
     importing(df.sparkSession)
-    return df.mapInArrow(task, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        release_memory()
+
+    return df.mapInArrow(run, schema)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system; workers live on and would keep it from the next stage."""
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(AttributeError, OSError):  # only glibc has it
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def map_text(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | pa.Table | None],

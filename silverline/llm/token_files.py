@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from silverline.llm.arrow_text import map_batches, text_slices
-from silverline.llm.bpe import byte_symbols, gather
+from silverline.llm.bpe import byte_symbols, gather, merge_table
 from silverline.llm.word_codec import VOCABULARY, WordCodec, vocabulary_path
 from silverline.session import run_folder, table_path
 
@@ -166,21 +166,52 @@ def scaled_frequencies(counts: np.ndarray) -> np.ndarray:
 
 # ---------------------------------------------------------------- files
 
-def count_ids(docs: DataFrame, vocabulary: str, end_id: int) -> np.ndarray:
+def encode_in_order(docs: DataFrame, vocabulary: str, end_id: int, folder: str) -> DataFrame:
+    """Encode all documents once, in ascending doc_id order, and store their plain ids.
+
+    Each row holds a slice of the corpus: part (ascending), start (ids before it in
+    its part), doc_ids, n_tokens, checksums and ids, the latter in as few bytes as the
+    vocabulary allows.
+    """
+    kind = "<u2" if max(merge_table(vocabulary).size, end_id + 1) <= 1 << 16 else "<u4"
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = 0
+        for part in text_slices(batches, limit=SLICE_BYTES):
+            ids, counts = ended(*encoder(vocabulary).encode(part["text"]), end_id)
+            raw, ends = ids.astype("<u4"), np.cumsum(counts)
+            sums = [zlib.crc32(raw[b - n:b]) for b, n in zip(ends, counts)]
+            row = {"part": TaskContext.get().partitionId(), "start": before, "doc_ids": part["doc_id"].to_pylist(),
+                   "n_tokens": counts, "checksums": sums, "ids": ids.astype(kind).tobytes()}
+            yield pa.RecordBatch.from_arrays([pa.array([v]) for v in row.values()], list(row))
+            before += int(counts.sum())
+
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    map_batches(ordered, work, "part long, start long, doc_ids array<long>, n_tokens array<long>, checksums array<long>, ids binary") \
+        .write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder).withColumn("width", F.lit(int(kind[-1])))
+
+
+def plain_ids(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    for width, ids in zip(batch["width"].to_pylist(), batch["ids"]):
+        yield np.frombuffer(ids.as_buffer(), f"<u{width}").astype(np.int64)
+
+
+def count_ids(slices: DataFrame) -> np.ndarray:
     """How often each id occurs in the corpus, ends of documents included."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
-        for part in text_slices(batches, limit=SLICE_BYTES):
-            ids, sizes = encoder(vocabulary).encode(part["text"])
-            more = np.bincount(np.append(ids, np.full(len(sizes), end_id)), minlength=len(counts))
-            more[:len(counts)] += counts
-            counts = more
+        for batch in batches:
+            for ids in plain_ids(batch):
+                more = np.bincount(ids, minlength=len(counts))
+                more[:len(counts)] += counts
+                counts = more
         has = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(has), pa.array(counts[has])], ["id", "n"])
 
-    sums = map_batches(docs.select("text"), work, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
-    counts = np.zeros(max([end_id, *(r.id for r in sums)]) + 1, np.int64)
+    sums = map_batches(slices.select("ids", "width"), work, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    counts = np.zeros(max((r.id for r in sums), default=0) + 1, np.int64)
     for row in sums:  # one row per id of the vocabulary
         counts[row.id] = row.n
     return counts
@@ -193,25 +224,23 @@ def write_tokens(docs: DataFrame, vocabulary: str, folder: str, end_id: int = EN
     empty document, which has the end id alone; rows without a doc_id come first.
     """
     spark = docs.sparkSession
-    frequencies = scaled_frequencies(count_ids(docs, vocabulary, end_id))
+    slices = encode_in_order(docs, vocabulary, end_id, f"{run_folder(spark, 'token_ids')}/ids")
+    frequencies = scaled_frequencies(count_ids(slices))
     spark.createDataFrame([(frequencies.tolist(),)], "frequencies array<long>").write.parquet(f"{folder}/frequencies")
+    kept = ["part", "start", "doc_ids", "n_tokens", "checksums"]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, before = RangeCode(frequencies), 0
-        for part in text_slices(batches, limit=SLICE_BYTES):
-            ids, counts = ended(*encoder(vocabulary).encode(part["text"]), end_id)
-            states, stream, words = code.encode(ids, code.blocks(counts))
-            raw, ends = ids.astype("<u4"), np.cumsum(counts)
-            sums = [zlib.crc32(raw[b - n:b]) for b, n in zip(ends, counts)]
-            row = {"part": TaskContext.get().partitionId(), "start": before, "doc_ids": part["doc_id"].to_pylist(),
-                   "n_tokens": counts, "checksums": sums, "states": states.astype("<u8").tobytes(),
-                   "checkpoints": np.cumsum(words) - words, "stream": stream.astype("<u4").tobytes()}
-            yield pa.RecordBatch.from_arrays([pa.array([v]) for v in row.values()], list(row))
-            before += int(counts.sum())
-
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    map_batches(ordered, work, "part long, start long, doc_ids array<long>, n_tokens array<long>, checksums array<long>, "
-                               "states binary, checkpoints array<long>, stream binary") \
+        code = RangeCode(frequencies)
+        for batch in batches:
+            for row, ids in enumerate(plain_ids(batch)):
+                states, stream, words = code.encode(ids, code.blocks(batch["n_tokens"][row].values.to_numpy()))
+                made = {"states": states.astype("<u8").tobytes(), "checkpoints": np.cumsum(words) - words,
+                        "stream": stream.astype("<u4").tobytes()}
+                yield pa.RecordBatch.from_arrays([*(batch[c].slice(row, 1) for c in kept), *(pa.array([v]) for v in made.values())],
+                                                 [*kept, *made])
+
+    map_batches(slices, work, "part long, start long, doc_ids array<long>, n_tokens array<long>, checksums array<long>, "
+                              "states binary, checkpoints array<long>, stream binary") \
         .write.option("compression", "none").parquet(f"{folder}/blocks")
 
 
@@ -246,7 +275,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     sizes = blocks.groupBy("part").agg(F.sum(F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    return map_batches(blocks, work, "part long, doc_id long, start long, ids binary").join(offsets, "part") \
+    return map_batches(blocks, work, "part long, doc_id long, start long, ids binary").join(F.broadcast(offsets), "part") \
         .select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids")
 
 

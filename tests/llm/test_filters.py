@@ -215,3 +215,27 @@ def test_pipeline_keeps_clean_documents(spark, labelled, tmp_path):
     found = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert {i for i in found if i >= 1000} == {i for i, *_ in own}
     assert {i for i in found if i < 1000} == {i for i in range(160) if i % 4}
+
+
+def test_stages_tell_rows_with_odd_ids_apart(spark, tmp_path):
+    import corpus_pipeline
+
+    item = words(1, 40, 4000)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = [prose(i) for i in range(5)]
+    leak = texts[3] + "\n" + item
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[1]), (None, texts[2]), (None, leak), (2, leak), (3, texts[4])]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, given_id string")
+
+    def kept(stage, table=docs):
+        found = stage(spark, table, str(tmp_path))
+        assert found.columns == docs.columns
+        return sorted(((r.doc_id or 0, r.text) for r in found.collect()))
+
+    def want(*pairs):
+        return sorted((i or 0, t) for i, t in pairs)
+
+    assert kept(corpus_pipeline.drop_contaminated) == want(*(r for r in rows if r[1] != leak))
+    one = kept(corpus_pipeline.keep_one_of_each_group)
+    assert sorted(t for _, t in one) == sorted({t for _, t in rows})
+    assert kept(corpus_pipeline.drop_repeated_lines, docs.filter("doc_id = 1").distinct()) == want((1, texts[0]), (1, texts[1]))
