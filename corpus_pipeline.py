@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverline.llm.arrow_text import free_name
 from silverline.llm.contamination import leaked_items
 from silverline.llm.line_dedup import without_repeated_lines
 from silverline.llm.line_labels import fit_field, only_content
@@ -26,26 +27,45 @@ def keep_content(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return only_content(docs, fit_field(docs, labels))
 
 
+def with_own_ids(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Documents of which no two different ones share a doc_id; the given ids are in the column that is named second.
+
+    Rows without an id, and rows that repeat one, get a digest below zero in its place.
+    """
+    given = free_name(docs, "given_id")
+    docs = docs.withColumn(given, F.col("doc_id"))
+    odd = docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").select(F.col("doc_id").alias("odd_id"), F.lit(True).alias("odd"))
+    if odd.isEmpty():
+        return docs, given
+    digest = F.xxhash64("doc_id", "text").bitwiseOR(F.lit(-2**63))
+    marked = docs.join(odd, F.col("doc_id").eqNullSafe(F.col("odd_id")), "left")
+    return marked.withColumn("doc_id", F.when(F.col("odd"), digest).otherwise(F.col("doc_id"))).select(docs.columns), given
+
+
+def with_given_ids(docs: DataFrame, given: str) -> DataFrame:
+    return docs.withColumn("doc_id", F.col(given)).drop(given)
+
+
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take lines out that an earlier line repeats, exactly or nearly; documents with nothing left go."""
-    return without_repeated_lines(docs).filter("trim(text) <> ''")
+    own, given = with_own_ids(docs)
+    return with_given_ids(without_repeated_lines(own).filter("trim(text) <> ''"), given)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near-duplicates, and one row of it.
-
-    Rows without a doc_id belong to no group and stay.
-    """
-    later = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    first = docs.join(later, "doc_id", "left_anti").select(docs.columns)
-    return first.filter("doc_id is not null").dropDuplicates(["doc_id"]).union(first.filter("doc_id is null"))
+    """Keep the first document of every group of near-duplicates, and one row of it."""
+    own, given = with_own_ids(docs)
+    later = near_duplicates(own).filter("doc_id <> component_id").select("doc_id").distinct()
+    first = own.join(later, "doc_id", "left_anti").select(own.columns)
+    return with_given_ids(first.dropDuplicates(["doc_id"]), given)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain benchmark passages."""
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    leaked = leaked_items(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    own, given = with_own_ids(docs)
+    leaked = leaked_items(own, benchmark).select("doc_id").distinct()
+    return with_given_ids(own.join(leaked, "doc_id", "left_anti").select(own.columns), given)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -309,7 +309,7 @@ class VersionedTable:
         """The finished versions, ascending, with the batch that each one loaded or withdrew."""
         if self._finished is None:
             known = read_parquet_if_there(self.spark, f"{self.root}/_versions", "version long, batch long, operation string")
-            self._finished = known.orderBy("version").collect()  # one row per version
+            self._finished = sorted(known.collect())  # one row per version
         return self._finished
 
     def versions(self) -> list[int]:
@@ -337,8 +337,9 @@ class VersionedTable:
         latest = self.latest_version()
         if latest is None:
             raise ValueError("the table has no version yet")
+        columns = StructType([StructField(c, self.definition[c].dataType) for c in [*self.keys, *self.value_columns]])
         try:
-            return self.spark.read.parquet(self.state_path(latest))
+            return self.spark.read.schema(columns).parquet(self.state_path(latest))
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -448,6 +449,7 @@ class VersionedTable:
                                                   F.lit(min(numbers) - 1).cast("long").alias("_commit_version")), allowMissingColumns=True)
         snapshot_as_of(after, self.keys, max(numbers), self.value_columns) \
             .write.mode("overwrite").parquet(self.state_path(max(numbers)))
-        self.spark.createDataFrame(versions, "version long, batch long, operation string").coalesce(1) \
+        named = [Row(version=v, batch=b, operation=o) for v, b, o in versions]
+        self.spark.createDataFrame(named, "version long, batch long, operation string").coalesce(1) \
             .write.mode("append").parquet(f"{self.root}/_versions")
-        self._finished = None
+        self._finished = [*self.finished(), *named]

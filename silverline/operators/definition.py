@@ -28,12 +28,12 @@ def read_parquet_if_there(spark: SparkSession, path: str, schema: StructType | s
 def stored_definition(spark: SparkSession, root: str) -> StructType | None:
     """The definition of the table under ``root``; None when it has none yet."""
     try:
-        kept = spark.read.text(f"{root}/_definition").orderBy(F.desc("columns")).first()
+        kept = spark.read.text(f"{root}/_definition").collect()  # one row per number of columns
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    return StructType.fromJson(json.loads(kept["value"])) if kept else None
+    return StructType.fromJson(json.loads(max(kept, key=lambda r: r["columns"])["value"])) if kept else None
 
 
 def define_table(spark: SparkSession, root: str, schema: StructType) -> StructType:
