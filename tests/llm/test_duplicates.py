@@ -205,3 +205,24 @@ def test_close_pairs_of_very_different_lengths():
     lines = pa.array(["short line", "short line!", "x" * 3000, "x" * 2999 + "y"], pa.large_string())
     found = line_dedup.connect(np.zeros(4, np.int64), lines, 2)
     assert sorted(zip(*map(np.ndarray.tolist, found))) == [(0, 1), (2, 3)]
+
+
+def test_many_surroundings_give_the_ranges_that_few_do():
+    pick = random.Random(8)
+    base = bytes(pick.choices(b"abcdefgh", k=repeats.BEFORE + repeats.LENGTH))
+    before, after = [], []
+    for _ in range(60):  # near copies, some cut short by the ends of their texts
+        text = bytearray(base)
+        for _ in range(pick.choice([0, 1, 1, 2, 5])):
+            place = pick.randrange(len(text))
+            if not repeats.BEFORE <= place < repeats.BEFORE + repeats.ANCHOR:
+                text[place] = 120
+        before.append(bytes(text[pick.choice([0, 0, 100, 299]):repeats.BEFORE]))
+        after.append(bytes(text[repeats.BEFORE:pick.choice([700, 700, 600, 420])]))
+
+    def spans(found):
+        rows, low, high = found
+        return {int(r): (int(low[rows == r].min()), int(high[rows == r].max())) for r in set(rows)}
+
+    expected = spans(repeats.repeated_ranges(before, after, np.zeros(60, np.int64)))
+    assert expected and spans(repeats.repeated_strings(before, after)) == expected
