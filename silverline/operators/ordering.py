@@ -65,3 +65,20 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     numbered = ordered.join(F.broadcast(offsets), "_pid", "left")
     pos = (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + F.lit(1)).cast("int")
     return numbered.withColumn(name, pos).drop("_pid", "_local", "_offset")
+
+
+def share_scores(df: DataFrame, scores: dict[str, str], key: str, parts: int) -> DataFrame:
+    """Add whole-number scores from 1 to ``parts``: ``parts`` times the share of rows whose value is not higher, rounded up.
+
+    ``scores`` maps new columns to the columns that they judge, which have no NULL;
+    ``key`` names a row. Equal values have equal scores. A score rises at each of
+    ``parts - 1`` values, which are found by their positions in the sorted column.
+    """
+    rows = df.count()
+    wanted = [rows * part // parts + 1 for part in range(1, parts)]
+    for name, column in scores.items():
+        placed = with_position(df.select(column, key), [F.col(column), F.col(key)])  # the key spreads frequent values
+        limits = placed.filter(F.col("position").isin(wanted)).select("position", column).collect() if rows else []
+        values = dict(map(tuple, limits))
+        df = df.withColumn(name, sum((F.when(F.col(column) >= F.lit(values[p]), 1).otherwise(0) for p in wanted if p in values), F.lit(1)))
+    return df
