@@ -14,11 +14,10 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,17 +36,17 @@ SCALE_BITS = 20
 LOWEST = np.uint64(1 << 31)
 WORD = np.uint64(32)
 SCALE = np.uint64(SCALE_BITS)
-#: A worker stops remembering words at this many.
-MEMORY = 1 << 18
-SLICE_BYTES = 1 << 23
+#: A worker remembers at most this many chunks.
+MEMORY = 1 << 19
+SLICE_BYTES = 1 << 22
 
 
 # ---------------------------------------------------------------- ids
 
 class LibraryCodec(WordCodec):
-    """Encodes texts with the tokenizers library's merges, once for each distinct word of a slice.
+    """Encodes texts with the tokenizers library's merges, once for each distinct chunk of a slice.
 
-    The first words that a worker meets, the frequent ones among them, are
+    The first chunks that a worker meets, the frequent ones among them, are
     remembered for later slices.
     """
 
@@ -55,21 +54,26 @@ class LibraryCodec(WordCodec):
         super().__init__(vocabulary)
         self.merge = Tokenizer.from_file(vocabulary).model.tokenize
         self.symbols = dict(enumerate(byte_symbols()))
-        self.known, self.ids, self.sizes = pa.array([], pa.large_string()), np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self.known: dict[str, int] = {}
+        self.ids, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
-    def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        where = pc.index_in(words, self.known).fill_null(-1).to_numpy(zero_copy_only=False).copy()
+    def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        where = np.fromiter(map(self.known.get, chunks, repeat(-1)), np.int64, len(chunks))
         new = np.flatnonzero(where < 0)
-        fresh = words.take(pa.array(new))
-        found = [[token.id for token in self.merge(word.encode().decode("latin-1").translate(self.symbols))]
-                 for word in fresh.to_pylist()]
-        ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.int32))
-        sizes = np.append(self.sizes, np.fromiter(map(len, found), np.int64, len(found)))
-        where[new] = len(self.known) + np.arange(len(new))
-        if len(self.known) < MEMORY:
-            self.known, self.ids, self.sizes = pa.concat_arrays([self.known, fresh]), ids, sizes
+        fresh = [chunks[i] for i in new]
+        found, counts = super()._encode_chunks(fresh)
+        where[new] = len(self.sizes) + np.arange(len(new))
+        ids, sizes = np.append(self.ids, found), np.append(self.sizes, counts)
+        if len(sizes) <= MEMORY:
+            self.known.update(zip(fresh, where[new].tolist()))
+            self.ids, self.sizes = ids, sizes
         return gather(ids, sizes, where)
 
+    def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = [[token.id for token in self.merge(word.encode().decode("latin-1").translate(self.symbols))]
+                 for word in words.to_pylist()]
+        return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
+
 
 @lru_cache(maxsize=1)
 def encoder(vocabulary: str) -> LibraryCodec:

@@ -168,8 +168,14 @@ class WordCodec:
         chunks = pc.ascii_split_whitespace(texts)
         per_text = pc.list_value_length(chunks).to_numpy(zero_copy_only=False)
         chunks = chunks.flatten().dictionary_encode()
-        # White space never joins what stands beside it, so each distinct chunk is split once.
-        joined = unicodedata.normalize("NFC", "\n".join([*chunks.dictionary.to_pylist(), ""]))
+        # White space never joins what stands beside it, so each distinct chunk is encoded once.
+        ids, per_chunk = self._encode_chunks(chunks.dictionary.to_pylist())
+        ids, chunk_ids = gather(ids, per_chunk, chunks.indices.to_numpy())
+        return ids, np.diff(np.append(0, np.cumsum(chunk_ids))[np.append(0, np.cumsum(per_text))])
+
+    def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all chunks, which hold no white space, and the number of ids of each chunk."""
+        joined = unicodedata.normalize("NFC", "\n".join([*chunks, ""]))
         words = pa.array(self.words.findall(joined.replace("Σ", "σ").lower()), pa.large_string()).dictionary_encode()
         picks, distinct = words.indices.to_numpy(), words.dictionary
         line_end = pc.index(distinct, "\n").as_py()
@@ -177,9 +183,7 @@ class WordCodec:
         sizes = np.diff(ends, prepend=-1) - 1
         ids, counts = self._encode_distinct(distinct)
         ids, word_ids = gather(ids, counts, picks[picks != line_end])
-        per_chunk = np.diff(np.append(0, np.cumsum(word_ids))[np.append(0, np.cumsum(sizes))])
-        ids, chunk_ids = gather(ids, per_chunk, chunks.indices.to_numpy())
-        return ids, np.diff(np.append(0, np.cumsum(chunk_ids))[np.append(0, np.cumsum(per_text))])
+        return ids, np.diff(np.append(0, np.cumsum(word_ids))[np.append(0, np.cumsum(sizes))])
 
     def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, ends = string_bytes(words)
