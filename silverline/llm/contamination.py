@@ -182,14 +182,12 @@ def singular_vectors(docs: DataFrame, items: Items, weights: np.ndarray, rank: i
     the mixtures, tasks add up A'(A S); the eigenvectors of A'A follow from that
     sketch alone.
     """
-    random, count = np.random.default_rng(0), len(items.pieces)
-    start = np.zeros((len(weights), min(count, rank)), np.float32)
-    for number, vectors in enumerate(items.vectors(weights)):
+    random = np.random.default_rng(0)
+    start = np.zeros((len(weights), min(len(items.pieces), rank)))
+    for vectors in items.vectors(weights):
         own, _ = unit(vectors)
-        mix = random.standard_normal((len(own), rank), np.float32) if count > rank else \
-            np.eye(len(own), count, number * PIECES_AT_ONCE, np.float32)
-        start += own.T @ mix
-    start, _ = np.linalg.qr(start.astype(np.float64))
+        start += own.T @ random.standard_normal((len(own), start.shape[1]))
+    start, _ = np.linalg.qr(start)
     start = start.astype(np.float32)
     shape = start.shape
 

@@ -5,7 +5,9 @@ into one segment more than the edits allowed, so one segment of it must appear
 unchanged, and near its old place, in any line that close. Lines are listed under
 the digests of their segments and, for every length they could match, of the
 substrings that could equal a segment there. Lines that share an entry are
-compared with a banded, bit-parallel edit distance.
+compared with a banded, bit-parallel edit distance. Where very many lines share
+one, as filled-in forms do, they are listed again, now under all that two close
+lines have in common if they are cut into more segments.
 
 Lines that are close are one class, also through others. The first line of a
 class (by doc_id, then position) stays, all later ones go. In short lines a few
@@ -15,6 +17,7 @@ edits change much, so they only repeat if they are equal. Blank lines stay.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,10 @@ MIN_CHARS = 25
 SLICE_BYTES = 1 << 22
 #: Listed lines that are compared together; the lines of one entry always are.
 GROUP_ROWS = 20000
+#: Lines of an entry that more than this many share are cut into this many segments instead.
+CROWD = 2000
+FINE_PARTS = 8
+FINE_BYTES = 1 << 18
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -72,13 +79,17 @@ def line_ids(lines: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw)).view(np.int64)
 
 
-def segment_entries(lines: pa.Array, max_edits: int) -> tuple[np.ndarray, np.ndarray]:
-    """All entries of distinct lines: (line number, digest)."""
+def running_sums(lines: pa.Array) -> tuple[np.ndarray, ...]:
+    """Start and size of each line, and what the digest (sums[b] - sums[a]) * back[a] of characters a to b needs."""
     codes = np.frombuffer("".join(lines.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64)
     size = pc.utf8_length(lines).to_numpy(zero_copy_only=False).astype(np.int64)
-    start = np.cumsum(size) - size
     sums = np.append(np.uint64(0), np.cumsum((codes + np.uint64(1)) * powers(BASE, len(codes)), dtype=np.uint64))
-    back = powers(INVERSE, len(codes) + 1)
+    return np.cumsum(size) - size, size, sums, powers(INVERSE, len(codes) + 1)
+
+
+def segment_entries(lines: pa.Array, max_edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """All entries of distinct lines: (line number, digest)."""
+    start, size, sums, back = running_sums(lines)
     rows, digests, parts = [], [], max_edits + 1
     for shorter in range(max_edits + 1):  # the other line's length, from this one's down
         other = size - shorter
@@ -98,6 +109,41 @@ def segment_entries(lines: pa.Array, max_edits: int) -> tuple[np.ndarray, np.nda
     return np.concatenate(rows), np.concatenate(digests).view(np.int64)
 
 
+def unchanged_stretches(parts: int, max_edits: int, longer: int) -> set[tuple[tuple[int, int, int], ...]]:
+    """Where a line cut into ``parts`` segments can agree with one that has ``longer`` characters more.
+
+    At most ``max_edits`` segments hold edits. Each result lists the stretches
+    between them: first segment, end, and how far the other line has moved there.
+    """
+    found = set()
+    for changed in combinations(range(parts), max_edits):
+        for steps in product(range(-max_edits, max_edits + 1), repeat=max_edits):
+            if sum(steps) == longer and sum(map(abs, steps)) <= max_edits:
+                moved = [0, *np.cumsum(steps).tolist()]
+                stretches = zip([0, *(c + 1 for c in changed)], [*changed, parts], moved)
+                found.add(tuple(s for s in stretches if s[0] < s[1]))
+    return found
+
+
+def fine_entries(lines: pa.Array, max_edits: int, parts: int = FINE_PARTS) -> tuple[np.ndarray, np.ndarray]:
+    """Entries that each stand for all but ``max_edits`` of a line's segments: (line number, digest)."""
+    start, size, sums, back = running_sums(lines)
+    rows, digests = [], []
+    for shorter in range(max_edits + 1):
+        other = size - shorter
+        borders = [other * part // parts for part in range(parts + 1)]
+        for stretches in unchanged_stretches(parts, max_edits, shorter):
+            ok = np.flatnonzero((other > 0) & np.all([(borders[a] + moved >= 0) & (borders[b] + moved <= size)
+                                                      for a, b, moved in stretches], axis=0))
+            value = other[ok].astype(np.uint64)
+            for a, b, moved in stretches:
+                first, last = (start[ok] + borders[x][ok] + moved for x in (a, b))
+                value = mixed(value + (sums[last] - sums[first]) * back[first], a * parts + b)
+            rows.append(ok)
+            digests.append(value)
+    return np.concatenate(rows), np.concatenate(digests).view(np.int64)
+
+
 def within_edits(patterns: np.ndarray, sizes: np.ndarray, texts: np.ndarray, lengths: np.ndarray,
                  max_edits: int) -> np.ndarray:
     """Whether each pattern is within ``max_edits`` edits of its text.
@@ -228,18 +274,36 @@ def line_table(docs: DataFrame) -> DataFrame:
     return map_text(docs.select("doc_id", "text"), work, "line long, doc_id long, place long", limit=SLICE_BYTES)
 
 
-def shared_entries(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """The entries (key) that different lines share, with those lines."""
+def shared_entries(entries: DataFrame) -> DataFrame:
+    """The entries (key, line) that different lines share, each key's lines being numbered."""
+    inside = Window.partitionBy("key").orderBy("line")
+    beside = entries.select("key", "line", F.dense_rank().over(inside).alias("number"),
+                            F.lag("line").over(inside).alias("before"), F.lead("line").over(inside).alias("after"))
+    shared = beside.filter("before <> line or after <> line").select("key", "line", "number")
+    folder = run_folder(entries.sparkSession, "line_entries")
+    shared.write.parquet(folder)
+    return entries.sparkSession.read.parquet(folder)
+
+
+def coarse_table(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """The entries of all lines of at least ``min_chars`` characters: key, line."""
 
     def listed(part: pa.RecordBatch) -> pa.RecordBatch:
         lines = long_lines(part["text"], min_chars)[2].dictionary_encode().dictionary
         rows, keys = segment_entries(lines, max_edits)
         return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(line_ids(lines)[rows])], ["key", "line"])
 
-    entries = map_text(docs.select("text"), listed, "key long, line long", limit=SLICE_BYTES)
-    inside = Window.partitionBy("key").orderBy("line")
-    beside = entries.select("key", "line", F.lag("line").over(inside).alias("before"), F.lead("line").over(inside).alias("after"))
-    return beside.filter("before <> line or after <> line").select("key", "line")
+    return map_text(docs.select("text"), listed, "key long, line long", limit=SLICE_BYTES)
+
+
+def fine_table(texts: DataFrame, max_edits: int) -> DataFrame:
+    """The finer entries of some lines (line, text): key, line."""
+
+    def listed(part: pa.RecordBatch) -> pa.RecordBatch:
+        rows, keys = fine_entries(part["text"], max_edits)
+        return pa.RecordBatch.from_arrays([pa.array(keys), part["line"].take(pa.array(rows))], ["key", "line"])
+
+    return map_text(texts, listed, "key long, line long", limit=FINE_BYTES)
 
 
 def line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -256,15 +320,8 @@ def line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
     return map_text(docs.join(wanted, "doc_id"), pick, "line long, text string", limit=SLICE_BYTES)
 
 
-def line_classes(docs: DataFrame, lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """The class of every line that is close to a different one: columns node (a line's digest), component."""
-    spark = docs.sparkSession
-    folder = run_folder(spark, "line_entries")
-    shared_entries(docs, max_edits, min_chars).write.parquet(folder)
-    entries = spark.read.parquet(folder)
-    first = lines.join(entries.select("line").distinct(), "line", "left_semi") \
-                 .groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("at")).select("line", "at.*")
-    listed = entries.join(line_texts(docs, first), "line")
+def close_lines(entries: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+    """Links (a, b) that connect all close lines of each entry."""
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "key", GROUP_ROWS):
@@ -272,8 +329,29 @@ def line_classes(docs: DataFrame, lines: DataFrame, max_edits: int = MAX_EDITS,
             a, b = connect(table["key"].to_numpy(), table["text"].combine_chunks(), max_edits)
             yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
 
-    together = listed.repartition("key").sortWithinPartitions("key")
-    return connected_components(map_batches(together, links, "a long, b long"))
+    together = entries.select("key", "line").join(texts, "line").repartition("key").sortWithinPartitions("key")
+    return map_batches(together, links, "a long, b long")
+
+
+def line_classes(docs: DataFrame, lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+    """The class of every line that is close to a different one: columns node (a line's digest), component."""
+    spark = docs.sparkSession
+    entries = shared_entries(coarse_table(docs, max_edits, min_chars))
+
+    def texts_of(listed: DataFrame) -> DataFrame:
+        first = lines.join(listed.select("line").distinct(), "line", "left_semi") \
+                     .groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("at")).select("line", "at.*")
+        return line_texts(docs, first)
+
+    crowded = entries.filter(F.col("number") == CROWD + 1).select("key").distinct()
+    if crowded.isEmpty():
+        return connected_components(close_lines(entries, texts_of(entries), max_edits))
+    folder = run_folder(spark, "crowded_lines")
+    texts_of(entries.join(crowded, "key", "left_semi")).write.parquet(folder)
+    crowd = spark.read.parquet(folder)
+    entries = entries.join(crowded, "key", "left_anti")
+    finer = close_lines(shared_entries(fine_table(crowd, max_edits)), crowd, max_edits)
+    return connected_components(close_lines(entries, texts_of(entries), max_edits).union(finer))
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:

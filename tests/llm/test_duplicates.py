@@ -144,6 +144,26 @@ def test_repeated_lines_match_brute_force(spark):
         assert left[i].line == "k"
 
 
+def test_close_lines_share_a_fine_entry():
+    pick = random.Random(8)
+    for number in range(300):
+        line = words(number, 12)[:pick.randint(9, 60)]
+        other = edited(pick, line, pick.randint(0, 1)) if pick.random() < 0.5 else line[pick.randint(0, 2):]
+        rows, keys = line_dedup.fine_entries(pa.array([line, other]), 2)
+        assert set(keys[rows == 0]) & set(keys[rows == 1]), (line, other)
+
+
+def test_crowded_entries_lose_no_close_line(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CROWD", 10)
+    pick = random.Random(5)
+    lines = ["This form was filled in by " + words(i, 6) for i in range(80)]
+    lines += [edited(pick, line, pick.randint(1, 3)) for line in lines]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    near = groups_of(list(range(len(lines))), lambda a, b: edits(lines[a], lines[b]) <= 2)
+    found = {r.doc_id for r in line_dedup.repeated_lines(docs).collect()}
+    assert found == {i for i, first in near.items() if i != first} and len(found) > 40
+
+
 def test_repeated_rows_and_missing_ids_keep_their_lines(spark):
     line = "a line that is long enough to take part"
     docs = spark.createDataFrame([(1, line), (1, line), (None, line), (2, line)], "doc_id long, text string")
