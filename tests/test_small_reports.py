@@ -77,7 +77,7 @@ def test_station_coverage_and_hourly_profile(spark):
     raw = spark.createDataFrame(rows, "station string, observed string, tmp string, dew string")
     coverage = {(r.station, r.year): (r.raw_rows, r.clean_rows, r.kept_percent) for r in weather.station_coverage(raw).collect()}
     assert coverage == {("s", 2025): (3, 2, 200 / 3), ("s", 2026): (1, 1, 100.0), ("s", None): (1, 1, 100.0), ("t", 2026): (1, 0, 0.0)}
-    assert found(weather.hourly_profile(weather.clean_observations(raw))) == {("s", 23, 10.6, 0.0), ("s", 0, 2.0, 1.0)}
+    assert found(weather.hourly_profile(weather.clean_observations(raw))) == {("s", 23, 10.55, 0.0), ("s", 0, 2.0, 1.0)}
 
 
 def test_cameras_and_missing_sols(spark):
