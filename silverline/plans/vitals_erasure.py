@@ -8,7 +8,7 @@ from pyspark.sql.types import FloatType, IntegerType, LongType, StringType, Stru
 
 from silverline.operators.definition import read_parquet_if_there
 from silverline.plans.vitals import READING_COLUMNS, READINGS_SQL, decode_readings, vitals_stream
-from silverline.session import run_folder, scan_partitions
+from silverline.session import run_folder, scan_partitions, stream_path
 from silverline.streaming.streams import stream_tables
 
 READINGS = StructType([
@@ -92,7 +92,7 @@ def vitals_patient_erasure(spark: SparkSession, sf_dir: str, patient_id: str = "
     partitions = scan_partitions(spark)
 
     def messages() -> DataFrame:
-        stream = vitals_stream(spark, sf_dir.rstrip("/"), file_glob="vitals_messages.parquet")
+        stream = vitals_stream(spark, stream_path(sf_dir, "vitals_messages"))
         return stream.repartition(partitions) if partitions else stream
 
     table.ingest(messages())
