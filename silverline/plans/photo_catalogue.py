@@ -18,7 +18,7 @@ from silverline.operators.changes import evolve_schema
 from silverline.operators.cleaning import unpack_struct
 from silverline.operators.definition import add_columns, define_table, read_parquet_if_there
 from silverline.plans.photos import BRONZE, BRONZE_FIELDS, MESSAGE_LOG, PHOTO_RECORD, TOPIC
-from silverline.session import run_folder, scan_partitions
+from silverline.session import run_folder, scan_partitions, stream_path
 from silverline.sources.messages import message_stream
 from silverline.streaming.streams import stream_tables
 
@@ -88,7 +88,7 @@ class PhotoCatalogue:
 
 def photo_catalogue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The catalogue after taking in every photo message."""
-    stream = message_stream(spark, sf_dir.rstrip("/"), topic=TOPIC, schema=MESSAGE_LOG, file_glob="photo_messages.parquet",
+    stream = message_stream(spark, stream_path(sf_dir, "photo_messages"), topic=TOPIC, schema=MESSAGE_LOG,
                             max_files_per_trigger=1000)
     partitions = scan_partitions(spark)
     catalogue = PhotoCatalogue(spark, run_folder(spark, "photo_catalogue"))

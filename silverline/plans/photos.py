@@ -35,7 +35,7 @@ from silverline.operators.aggregates import (
 )
 from silverline.operators.cleaning import unpack_struct
 from silverline.operators.ordering import top_k
-from silverline.session import run_folder, scan_partitions, spread, table_path
+from silverline.session import run_folder, scan_partitions, spread, stream_path, table_path
 from silverline.sources.files import csv_export, write_and_read_back
 from silverline.sources.messages import message_stream
 from silverline.streaming.streams import (
@@ -220,8 +220,7 @@ class PhotoLayers:
 
 def _layers_from_log(spark: SparkSession, sf_dir: str, job: str) -> tuple[PhotoLayers, DataFrame]:
     layers = PhotoLayers(run_folder(spark, job))
-    layers.run_all(spark, sf_dir.rstrip("/"), file_glob="photo_messages.parquet",
-                   decode_partitions=scan_partitions(spark))
+    layers.run_all(spark, stream_path(sf_dir, "photo_messages"), decode_partitions=scan_partitions(spark))
     return layers, read_message_log(spark, sf_dir)
 
 
@@ -236,16 +235,14 @@ def photo_camera_sol_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def photo_bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the message log into the append-only bronze table; return the stored rows."""
     layers = PhotoLayers(run_folder(spark, "photo_bronze"))
-    layers.run_bronze(spark, sf_dir.rstrip("/"), file_glob="photo_messages.parquet",
-                      decode_partitions=scan_partitions(spark))
+    layers.run_bronze(spark, stream_path(sf_dir, "photo_messages"), decode_partitions=scan_partitions(spark))
     return layers.table(spark, layers.bronze).select(*BRONZE.fieldNames())
 
 
 def photo_silver_refine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run bronze, then refine it incrementally into silver; return the silver rows."""
     layers = PhotoLayers(run_folder(spark, "photo_silver"))
-    layers.run_bronze(spark, sf_dir.rstrip("/"), file_glob="photo_messages.parquet",
-                      decode_partitions=scan_partitions(spark))
+    layers.run_bronze(spark, stream_path(sf_dir, "photo_messages"), decode_partitions=scan_partitions(spark))
     layers.run_silver(spark)
     return layers.table(spark, layers.silver).select(*SILVER.fieldNames())
 
