@@ -28,6 +28,15 @@ def test_kmeans_is_a_fixed_point(spark, data_root):
     assert np.all(own <= d.min(axis=1) * (1 + 1e-6) + 1e-12)
 
 
+def test_kmeans_settles_in_few_passes(spark):
+    x = np.random.default_rng(8).normal(size=(4000, 16))  # without clusters, centres wander for many steps
+    df = spark.createDataFrame([(row.tolist(),) for row in x], "v array<double>")
+    out = kmeans_cluster(df, "v", 3, 1, max_iter=20, refine_steps=12).toPandas()
+    x, c = np.array(out.v.tolist()), out.cluster.to_numpy()
+    far = np.array([((x - x[c == k].mean(axis=0)) ** 2).sum(axis=1) for k in range(3)])
+    assert (far.argmin(axis=0) == c).all()
+
+
 def test_pca_matches_numpy(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(60, 5)) * [5, 3, 1, 0.5, 0.1] + 10
