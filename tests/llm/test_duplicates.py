@@ -246,3 +246,31 @@ def test_many_surroundings_give_the_ranges_that_few_do():
 
     expected = spans(repeats.repeated_ranges(before, after, np.zeros(60, np.int64)))
     assert expected and spans(repeats.repeated_strings(before, after)) == expected
+
+
+def test_suffix_arrays_stay_small_however_many_copies_differ(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    anchors, before, after = [], [], []
+    for anchor in range(12):  # made-up near copies: each has two bytes of its own
+        text = rng.integers(97, 123, repeats.BEFORE + repeats.LENGTH).astype(np.uint8)
+        for _ in range(50):
+            copy = text.copy()
+            copy[[rng.integers(repeats.BEFORE), rng.integers(repeats.LENGTH, len(copy))]] = rng.integers(65, 91, 2)
+            anchors.append(anchor)
+            before.append(copy[:repeats.BEFORE].tobytes())
+            after.append(copy[repeats.BEFORE:].tobytes())
+    batch = pa.RecordBatch.from_pydict({"anchor": pa.array(anchors, pa.int64()), "around": pa.array(range(len(anchors)), pa.int64()),
+                                        "before": before, "after": after})
+    sizes, build = [], repeats.suffix_array
+    monkeypatch.setattr(repeats, "suffix_array", lambda symbols: sizes.append(len(symbols)) or build(symbols))
+    monkeypatch.setattr(repeats, "map_batches", lambda df, task, schema: task)
+    monkeypatch.setattr(repeats, "SYMBOLS", 10000, raising=False)
+    found = pa.Table.from_batches(repeats.partial_copies(spark.createDataFrame([], "anchor long"))(iter([batch])))
+    assert len(sizes) > 1 and max(sizes) < 20000
+    expected = pa.table(dict(zip(("around", "low", "high"), repeats.repeated_ranges(before, after, np.array(anchors)))))
+    assert spans_of(found) == spans_of(expected) != []
+
+
+def spans_of(table: pa.Table) -> list[tuple]:
+    spans = table.group_by("around").aggregate([("low", "min"), ("high", "max")]).select(["around", "low_min", "high_max"])
+    return sorted(tuple(row.values()) for row in spans.to_pylist())
