@@ -119,13 +119,15 @@ def kmeans_cluster(df: DataFrame, features: str, k: int = 3, seed: int = 1, max_
     cluster. Raises an error when a cluster is empty or when ``refine_steps``
     passes over the rows are not enough. Cluster numbers are arbitrary.
     """
-    data = df.select(features, _vector(features).alias("_features")).persist(StorageLevel.MEMORY_AND_DISK)
+    data = df.select(features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features").fit(data)
+        # MLlib keeps the vectors in memory only if its input is not stored; else every step unpacks them again.
+        vectors = data.select(_vector(features).alias("_features"))
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features").fit(vectors)
         centres = np.array(model.clusterCenters())
         if len(centres) < k:
             raise ValueError(f"k-means found only {len(centres)} clusters that have rows, not {k}")
-        centres = _settled_centres(data.select(features), centres, refine_steps)
+        centres = _settled_centres(data, centres, refine_steps)
         return df.withColumn(output, _nearest(features, centres.tolist()).cast("int"))
     finally:
         data.unpersist()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
 
 from silverline.operators.ml import complete_vectors, kmeans_cluster, pca_project
 from silverline.plans.embeddings import embedding_cluster_map, read_vectors
@@ -37,6 +38,19 @@ def test_kmeans_settles_in_few_passes(spark):
     assert (far.argmin(axis=0) == c).all()
 
 
+def test_kmeans_steps_do_not_unpack_the_vectors_again(spark, monkeypatch):
+    stored, fit = [], KMeans.fit
+
+    def noted(self, data):
+        stored.append(data.storageLevel.useMemory or data.storageLevel.useDisk)
+        return fit(self, data)
+
+    monkeypatch.setattr(KMeans, "fit", noted)
+    df = spark.createDataFrame([([float(i), 0.0],) for i in (0, 1, 10, 11, 20, 21)], "v array<double>")
+    assert kmeans_cluster(df, "v", 3, 1).select("cluster").distinct().count() == 3
+    assert stored == [False]  # MLlib keeps its own unpacked vectors only then
+
+
 def test_pca_matches_numpy(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(60, 5)) * [5, 3, 1, 0.5, 0.1] + 10
