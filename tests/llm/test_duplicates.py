@@ -221,6 +221,22 @@ def test_passages_of_equal_rows_go_both_times(spark):
     assert repeats.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_phrases_written_over_and_over_give_few_entries(spark):
+    phrases = ["again and ", "-", "Read on. ", words(3, 12) + " "]
+    texts = [words(20 + i, 40 * (i % 3)) + phrase * (6000 // len(phrase)) + words(40 + i, 30 * (i % 2))
+             for i, phrase in enumerate([*phrases, *phrases[:2]])]
+    for text in texts:
+        data = np.frombuffer(text.encode(), np.uint8)
+        assert len(repeats.anchors(data, np.array([0, len(data)]))[0]) < 1000
+    data = np.frombuffer(texts[0].encode(), np.uint8)
+    assert len(repeats.anchors(data, np.array([0, len(data)]))[0]) < 100
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.without_repeats(docs).collect()}
+    assert found == dict(enumerate(cut([t.encode() for t in texts])))
+    alone = repeats.without_repeats(docs.filter("doc_id = 1")).first()
+    assert (alone.n_removed, alone.n_spans, bytes(alone.kept)) == cut([texts[1].encode()])[0]
+
+
 def test_close_pairs_of_very_different_lengths():
     lines = pa.array(["short line", "short line!", "x" * 3000, "x" * 2999 + "y"], pa.large_string())
     found = line_dedup.connect(np.zeros(4, np.int64), lines, 2)
