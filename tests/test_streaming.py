@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from silverline.plans import photo_replies, photos, vitals
 from silverline.session import table_path
+from silverline.streaming.streams import stream_tables
 from tests.conftest import rows_of
 
 
@@ -126,3 +128,17 @@ def test_bronze_gains_a_new_field_and_keeps_old_rows(spark, sf_tiny, tmp_path):
     assert bronze.filter(F.col("sample_type").isNotNull()).count() == tagged_later
     layers.run_silver(spark)
     assert layers.table(spark, layers.silver).count() == photos.batch_silver(spark, sf_tiny).count()
+
+
+@pytest.mark.parametrize("names", [["all"], ["all", "again"]])
+def test_a_micro_batch_is_only_cached_for_several_tables(spark, tmp_path, monkeypatch, names):
+    source = str(tmp_path / "in")
+    spark.range(20).write.parquet(source)
+    stream = spark.readStream.schema("id long").parquet(source)
+    cached = []
+    keep = type(stream).persist
+    monkeypatch.setattr(type(stream), "persist", lambda df, *level: cached.append(df) or keep(df, *level))
+    stream_tables(stream, lambda batch: {f"{tmp_path}/{name}": batch for name in names}, str(tmp_path / "checkpoint"))
+    assert len(cached) == (len(names) > 1)
+    for name in names:
+        assert sorted(r.id for r in spark.read.parquet(f"{tmp_path}/{name}").collect()) == list(range(20))
