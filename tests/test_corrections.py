@@ -180,3 +180,19 @@ def test_catalogue_keeps_the_latest_record_and_grows_a_column(spark, tmp_path):
     assert again == want
     assert {i: (r["sol"], r["sample_type"]) for i, r in want.items()} == {1: (10, None), 2: (8, "full"), 3: (1, None)}
     assert want[1]["first_published_at"] == START + dt.timedelta(minutes=1)
+
+
+def test_catalogue_reduces_arrivals_once(spark, tmp_path, monkeypatch):
+    source = str(tmp_path / "in")
+    table = photo_catalogue.PhotoCatalogue(spark, str(tmp_path / "t"))
+    reduced = []
+    newest = photo_catalogue.newest_records
+    monkeypatch.setattr(photo_catalogue, "newest_records", lambda records: reduced.append(records) or newest(records))
+    # Made-up messages: copies of one photo, within an arrival and across two.
+    for times, sols in enumerate(((4, 6, 5), (2, 9)), 1):
+        sent = [message(sol, 1, sol) for sol in sols] * 2
+        spark.createDataFrame(sent, photo_catalogue.MESSAGE_LOG).write.mode("append").parquet(source)
+        table.refresh(spark.readStream.schema(photo_catalogue.MESSAGE_LOG).parquet(source))
+        found = [(r.id, r.sol, r.first_published_at) for r in table.current().collect()]
+        assert found == [(1, max(sols), START + dt.timedelta(minutes=min(sols)))]
+        assert len(reduced) == times
