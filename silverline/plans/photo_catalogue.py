photo_catalogue: merge new messages without scanning them twice

Symptom: each refresh scanned all new arrivals only to learn the newest micro-batch and whether they bring the new column.
Evidence: over 1,400,000 messages that scan read 1.39 of 5.56 million rows; the merge reads the same rows right after it.
Fix: the merge notes both while it reads. Its result is stored under its first micro-batch, which is known beforehand; catalogues stored earlier are still read.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 930 -> 776 s, shuffle 2.15 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 1.78 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4452 -> 3438 s, shuffle 12.87 -> 6.51 GB, spill 3.37 -> 0.00 GB, read 21.58 -> 10.79 GB, longest task 66 -> 60 s, peak JVM execution memory of a task 738 -> 872 MB; with hot keys, at 1 GB of input CPU 917 -> 751 s, shuffle 2.15 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 1.78 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -9,7 +9,7 @@ only later messages carry is added when it first arrives.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
@@ -48,24 +48,27 @@ def newest_records(records: DataFrame) -> DataFrame:
 class PhotoCatalogue:
     """The stored catalogue under ``root``.
 
-    ``arrivals`` holds the decoded micro-batches, ``state/v=N`` the catalogue after
-    merging those up to N, and ``merged`` lists the finished merges. The list is
-    written last, so a merge that stopped midway is not read and gets replaced.
+    ``arrivals`` holds the decoded micro-batches, ``state/v=N`` the catalogue after the
+    merge that began with micro-batch N, and ``merged`` lists the finished merges: the
+    last micro-batch and the N of each. The list is written last, so a merge that
+    stopped midway is not read and gets replaced.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self.columns = define_table(spark, root, CATALOGUE)
 
-    def _merged(self) -> int | None:
-        return read_parquet_if_there(self.spark, f"{self.root}/merged", "epoch long").agg(F.max("epoch")).first()[0]
+    def _merged(self) -> Row | None:
+        """The last finished merge. Those listed without ``state`` are stored under their last micro-batch."""
+        done = read_parquet_if_there(self.spark, f"{self.root}/merged", "epoch long, state long")
+        return done.agg(F.max(F.struct("epoch", F.coalesce("state", "epoch").alias("state")))).first()[0]
 
     def current(self) -> DataFrame:
         """The catalogue as of the last finished merge; photos stored before a column was added have NULL there."""
         last = self._merged()
         if last is None:
             return self.spark.createDataFrame([], self.columns)
-        return self.spark.read.schema(self.columns).parquet(f"{self.root}/state/v={last}")
+        return self.spark.read.schema(self.columns).parquet(f"{self.root}/state/v={last.state}")
 
     def refresh(self, messages: DataFrame) -> None:
         """Take in the messages of a stream that arrived since the last run."""
@@ -73,17 +76,20 @@ class PhotoCatalogue:
         stream_tables(photo_records(messages), lambda batch: {arrivals: batch},
                       f"{self.root}/_checkpoints/arrivals")
         last = self._merged()
+        begin = 0 if last is None else last.epoch + 1
         new = read_parquet_if_there(self.spark, arrivals, StructType([*ARRIVAL.fields, StructField("epoch", LongType())]))
-        new = new.filter(F.col("epoch") > F.lit(-1 if last is None else last))
-        found = new.agg(F.max("epoch").alias("epoch"), F.count(ADDED_LATER).alias("added")).first()
-        if found.epoch is None:
+        new = new.filter(F.col("epoch") >= begin)
+        if new.isEmpty():
             return
-        before = self.current()
-        if found.added:
+        # Noted while the merge reads the rows, so that they are not read once more for it.
+        seen = Observation()
+        noted = new.observe(seen, F.max("epoch").alias("epoch"), F.count(ADDED_LATER).alias("added"))
+        merged = newest_records(evolve_schema(self.current(), noted.drop("epoch")))
+        merged.write.mode("overwrite").parquet(f"{self.root}/state/v={begin}")
+        if seen.get["added"]:
             self.columns = add_columns(self.spark, self.root, [ARRIVAL[ADDED_LATER]])
-        merged = newest_records(evolve_schema(before, new.select(self.columns.names)))
-        merged.write.mode("overwrite").parquet(f"{self.root}/state/v={found.epoch}")
-        self.spark.range(found.epoch, found.epoch + 1, 1, 1).toDF("epoch").write.mode("append").parquet(f"{self.root}/merged")
+        done = self.spark.createDataFrame([(seen.get["epoch"], begin)], "epoch long, state long")
+        done.coalesce(1).write.mode("append").parquet(f"{self.root}/merged")
 
 
 def photo_catalogue(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+import os
 import random
 
 import pytest
@@ -196,3 +197,21 @@ def test_catalogue_reduces_arrivals_once(spark, tmp_path, monkeypatch):
         found = [(r.id, r.sol, r.first_published_at) for r in table.current().collect()]
         assert found == [(1, max(sols), START + dt.timedelta(minutes=min(sols)))]
         assert len(reduced) == times
+
+
+def test_catalogue_goes_on_from_merges_listed_without_their_folder(spark, tmp_path):
+    source, root = str(tmp_path / "in"), str(tmp_path / "t")
+    table = photo_catalogue.PhotoCatalogue(spark, root)
+    # A made-up catalogue after micro-batches 0 to 3, and a later micro-batch whose merge was stopped.
+    old = [(photo, 1, photo, START, START) for photo in (1, 2)]
+    stored = spark.createDataFrame(old, "id long, sol int, msg_offset long, first_published_at timestamp, published_at timestamp")
+    stored.write.parquet(f"{root}/state/v=3")
+    spark.range(3, 4).toDF("epoch").write.parquet(f"{root}/merged")
+    assert sorted((r.id, r.sol) for r in table.current().collect()) == [(1, 1), (2, 1)]
+    stored.filter("id = 2").withColumns({"sol": F.lit(8), "msg_offset": F.lit(9).cast("long")}).write.parquet(f"{root}/arrivals/epoch=5")
+    os.makedirs(source)
+    for _ in range(2):
+        table.refresh(spark.readStream.schema(photo_catalogue.MESSAGE_LOG).parquet(source))
+        assert sorted((r.id, r.sol) for r in table.current().collect()) == [(1, 1), (2, 8)]
+    merges = spark.read.schema("epoch long, state long").parquet(f"{root}/merged").sort("epoch")
+    assert [tuple(r) for r in merges.collect()] == [(3, None), (5, 4)]
