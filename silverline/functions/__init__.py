@@ -9,6 +9,7 @@ from silverline.functions.columns import (
     field_path,
     is_json_object,
     is_non_empty,
+    joined_text,
     json_decode,
     json_encode,
     parse_utc_timestamp,
@@ -30,6 +31,7 @@ __all__ = [
     "field_path",
     "is_json_object",
     "is_non_empty",
+    "joined_text",
     "json_decode",
     "json_encode",
     "parse_utc_timestamp",

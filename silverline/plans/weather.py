@@ -28,6 +28,8 @@ RAW_COLUMNS = ["station", "observed", "source", "latitude", "longitude", "elevat
                "report_type", "call_sign", "quality_control", "wnd", "cig", "vis", "tmp", "dew", "slp"]
 MISSING = 9999
 MEASURES = ["tmp", "dew"]
+#: What reports of the measures over time take from a reading.
+MEASURED = ["station", "observed", *MEASURES]
 WEEKDAY_COLUMNS = ["day_of_week", "day_order", "tmp_mean", "tmp_max", "tmp_min",
                    "dew_mean", "dew_max", "dew_min", "temp_dew_ratio"]
 
@@ -41,12 +43,14 @@ def read_for_cleaning(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread(read_readings(spark, sf_dir), "station", "observed")
 
 
-def clean_observations(raw: DataFrame) -> DataFrame:
+def clean_observations(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Parse time and measures, null the missing-value code, drop incomplete and
     repeated rows, then convert tenths to degrees.
 
     Repeated rows are judged after the flags are stripped, so rows differing
-    only in a measure's quality flag collapse.
+    only in a measure's quality flag collapse. ``columns`` names those that are
+    needed, the measures among them; the result has the same rows, and less is
+    shuffled to find the repeated ones.
     """
     parsed = raw.withColumns({
         "observed": parse_utc_timestamp("observed", "yyyy-MM-dd'T'HH:mm:ss"),
@@ -54,7 +58,7 @@ def clean_observations(raw: DataFrame) -> DataFrame:
         "dew": to_number_or_null(strip_suffix("dew", 2)),
     })
     valid = drop_nulls(sentinel_to_null(parsed, MEASURES, float(MISSING)), MEASURES)
-    unique = dedup_rows(valid)
+    unique = dedup_rows(valid, columns)
     scaled = unique.withColumns({m: rescale(m, 10.0) for m in MEASURES})
     return scaled.withColumn("temp_dew_diff", F.col("tmp") - F.col("dew"))
 

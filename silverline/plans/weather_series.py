@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from silverline.functions import utc_date
 from silverline.operators.aggregates import exact_mean
-from silverline.plans.weather import CLEAN_OBSERVATIONS_SQL, MEASURES, clean_observations, read_for_cleaning
+from silverline.plans.weather import CLEAN_OBSERVATIONS_SQL, MEASURED, MEASURES, clean_observations, read_for_cleaning
 
 #: Gaps of at most this many hours are filled.
 LONGEST_GAP = 24
@@ -41,7 +41,7 @@ def hourly_series(clean: DataFrame, longest_gap: int = LONGEST_GAP) -> DataFrame
 
 def weather_hourly_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each station's readings as an hourly series, gaps of up to a day filled."""
-    return hourly_series(clean_observations(read_for_cleaning(spark, sf_dir)))
+    return hourly_series(clean_observations(read_for_cleaning(spark, sf_dir), MEASURED))
 
 
 HOURLY_SERIES_SQL = f"""

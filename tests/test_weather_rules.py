@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from silverline.plans import weather
+from silverline.plans import weather, weather_series
 
 COLUMNS = weather.RAW_COLUMNS
 
@@ -55,3 +56,20 @@ def test_weekday_report_has_every_day(spark):
     station = weather.weekday_report(weather.clean_observations(raw), by=["station"])
     assert station.count() == 7 and station.filter(F.col("tmp_mean").isNotNull()).count() == 2
     assert dt.date(2024, 1, 7).isoweekday() == 7
+
+
+@pytest.mark.parametrize("job", [weather_series.weather_hourly_series])
+def test_reports_shuffle_only_what_they_need(spark, sf_tiny, capsys, job):
+    job(spark, sf_tiny).explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("station_name" in line for line in exchanges)
+
+
+def test_readings_that_differ_in_any_column_count(spark):
+    # Made-up readings: copies of one, and others that differ from it in a single column, once by a missing value.
+    first = _row("2024-01-01T06:00:00", "+0100,1", "+0050,1")
+    others = [tuple(v if c == other else x for c, x in zip(COLUMNS, first)) for other in ("source", "wnd", "vis") for v in ("y", "", None)]
+    raw = spark.createDataFrame([first, first, *others, *others, _row("not-a-date", "+0100,1", "+0050,1")], ", ".join(f"{c} string" for c in COLUMNS))
+    narrow = weather.clean_observations(raw, weather.MEASURED)
+    assert narrow.count() == weather.clean_observations(raw).count() == 11
+    assert [(r.readings, r.tmp, r.dew) for r in weather_series.hourly_series(narrow).collect()] == [(10, 10.0, 5.0)]
