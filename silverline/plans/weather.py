weather_station_weekday_report: shuffle four columns of a reading, not sixteen

Symptom: the report shuffled every column of every reading to find repeated ones, and then used four of them.
Evidence: over 800,000 readings that shuffle wrote 77 of the query's 78 MB, and its tasks took up to 55 MB of memory.
Fix: cleaning is told which columns the report needs, so the other texts are compared as one joined text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 239 -> 261 s, shuffle 0.79 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 235 -> 185 MB; at 6 GB of input CPU 836 -> 852 s, shuffle 4.85 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 34 -> 45 s, peak JVM execution memory of a task 805 -> 604 MB; with hot keys, at 1 GB of input CPU 239 -> 239 s, shuffle 0.79 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 235 -> 185 MB.

@@ -104,7 +104,7 @@ def weather_weekday_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def weather_station_weekday_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The weekday report per station, seven rows for every station."""
-    return weekday_report(clean_observations(read_for_cleaning(spark, sf_dir)), by=["station"])
+    return weekday_report(clean_observations(read_for_cleaning(spark, sf_dir), MEASURED), by=["station"])
 
 
 def weather_sentinel_count(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def test_weekday_report_has_every_day(spark):
     assert dt.date(2024, 1, 7).isoweekday() == 7
 
 
-@pytest.mark.parametrize("job", [weather_series.weather_hourly_series])
+@pytest.mark.parametrize("job", [weather_series.weather_hourly_series, weather.weather_station_weekday_report])
 def test_reports_shuffle_only_what_they_need(spark, sf_tiny, capsys, job):
     job(spark, sf_tiny).explain()
     exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
@@ -72,4 +72,7 @@ def test_readings_that_differ_in_any_column_count(spark):
     raw = spark.createDataFrame([first, first, *others, *others, _row("not-a-date", "+0100,1", "+0050,1")], ", ".join(f"{c} string" for c in COLUMNS))
     narrow = weather.clean_observations(raw, weather.MEASURED)
     assert narrow.count() == weather.clean_observations(raw).count() == 11
+    report = [weather.weekday_report(clean, by=["station"]).sort("day_order").collect()
+              for clean in (narrow, weather.clean_observations(raw))]
+    assert report[0] == report[1] and report[0][0].tmp_mean == 10.0
     assert [(r.readings, r.tmp, r.dew) for r in weather_series.hourly_series(narrow).collect()] == [(10, 10.0, 5.0)]
